@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketflow.schemas import AUTOMOBILES, PEOPLE_COLUMNS, TICKET_ENVELOPE, TICKET_FIELDS
+from ticketflow.schemas import AUTOMOBILE_COLUMNS, AUTOMOBILES, PEOPLE_COLUMNS, TICKET_ENVELOPE, TICKET_FIELDS
 
 # File-name globs of the three kinds of landed file.
 TICKET_FILES = "*speeding_tickets_*.json"
@@ -95,12 +95,32 @@ def _of_kind(files: DataFrame, glob: str) -> DataFrame:
 # ---------------------------------------------------------------- tickets
 
 
-def ticket_elements(files: DataFrame) -> DataFrame:
-    """(file_name, first_arrived_at, pos, t) with one typed struct ``t`` per envelope element."""
-    env = F.from_json("body", TICKET_ENVELOPE, {"mode": "PERMISSIVE"})
-    return files.select(
-        "file_name", "first_arrived_at", F.posexplode(env["speeding_tickets"]).alias("pos", "t")
+def ticket_elements(files: DataFrame, with_faults: bool = False) -> DataFrame:
+    """(file_name, first_arrived_at, t[, _fault]) with one typed struct ``t`` per envelope element.
+
+    With ``with_faults`` the body is parsed a second time with the typed
+    fields read as text, and ``_fault`` marks elements where a field has text
+    but no typed value, that is a value of the wrong JSON type.
+    """
+    typed = F.from_json("body", TICKET_ENVELOPE, {"mode": "PERMISSIVE"})["speeding_tickets"]
+    if not with_faults:
+        return files.select("file_name", "first_arrived_at", F.explode(typed).alias("t"))
+    as_text = T.StructType(
+        [T.StructField("speeding_tickets", T.ArrayType(T.StructType(
+            [T.StructField(f, T.StringType()) for f in TYPED_TICKET_FIELDS])))]
+    )
+    text = F.from_json("body", as_text, {"mode": "PERMISSIVE"})["speeding_tickets"]
+    pairs = files.select(
+        "file_name", "first_arrived_at", F.explode(F.arrays_zip(typed.alias("t"), text.alias("s"))).alias("p")
     )
+    fault = F.lit(False)
+    for f in TYPED_TICKET_FIELDS:
+        fault = fault | (F.col("p.s")[f].isNotNull() & F.col("p.t")[f].isNull())
+    return pairs.select("file_name", "first_arrived_at", F.col("p.t").alias("t"), fault.alias("_fault"))
+
+
+def _ticket_columns() -> list[Column]:
+    return [F.col("t")[f.name].alias(f.name) for f in TICKET_FIELDS]
 
 
 def read_tickets_json(landing: DataFrame) -> DataFrame:
@@ -111,7 +131,7 @@ def read_tickets_json(landing: DataFrame) -> DataFrame:
     gives no rows.
     """
     files = _of_kind(first_deliveries(landing), TICKET_FILES)
-    return ticket_elements(files).select(*[F.col("t")[f.name].alias(f.name) for f in TICKET_FIELDS], "file_name")
+    return ticket_elements(files).select(*_ticket_columns(), "file_name")
 
 
 def landed_tickets(landing: DataFrame) -> DataFrame:
@@ -121,31 +141,12 @@ def landed_tickets(landing: DataFrame) -> DataFrame:
     """
     files = _of_kind(first_deliveries(landing), TICKET_FILES)
     return ticket_elements(files).select(
-        *[F.col("t")[f.name].alias(f.name) for f in TICKET_FIELDS],
+        *_ticket_columns(),
         F.col("file_name").alias("source_file"),
         F.col("first_arrived_at").alias("loaded_at"),
     )
 
 
-def _ticket_type_faults(files: DataFrame) -> DataFrame:
-    """Per ticket file, elements holding a value of the wrong JSON type.
-
-    The body is parsed twice, once typed and once with every field read as
-    text; a field that has text but no typed value held the wrong type.
-    """
-    as_text = T.StructType(
-        [T.StructField("speeding_tickets", T.ArrayType(T.StructType(
-            [T.StructField(f, T.StringType()) for f in TYPED_TICKET_FIELDS])))]
-    )
-    typed = F.from_json("body", TICKET_ENVELOPE)["speeding_tickets"]
-    text = F.from_json("body", as_text)["speeding_tickets"]
-    pairs = files.select("file_name", F.explode(F.arrays_zip(typed.alias("t"), text.alias("s"))).alias("p"))
-    bad = F.lit(False)
-    for f in TYPED_TICKET_FIELDS:
-        bad = bad | (F.col("p.s")[f].isNotNull() & F.col("p.t")[f].isNull())
-    return pairs.filter(bad).groupBy("file_name").agg(F.count(F.lit(1)).alias("bad_records"))
-
-
 # ---------------------------------------------------------------- people
 
 
@@ -175,50 +176,46 @@ def _field_count(line: Column) -> Column:
     return F.size(F.split(F.regexp_replace(line, r'"[^"]*"', ""), r"\|", -1))
 
 
-def read_people_csv(landing: DataFrame) -> DataFrame:
-    """One row per non-empty line after the header of each people file, with its ``file_name``.
+def people_records(files: DataFrame) -> DataFrame:
+    """Parsed people lines with ``file_name``, ``first_arrived_at`` and a ``_fault`` flag.
 
     Header names lose their quotes and surrounding spaces and map values to
-    columns by name. Values are kept exactly as quoted. ``date_of_birth`` is
-    null unless it is a real ``yyyy-MM-dd`` date; a short line keeps its
-    leading fields and the rest are null.
+    columns by name. ``_fault`` marks a line whose field count is not nine or
+    whose non-empty birth date is not a real ``yyyy-MM-dd`` date.
     """
-    files = _of_kind(first_deliveries(landing), PEOPLE_FILES)
     width = len(PEOPLE_COLUMNS)
     positional = ", ".join(f"_c{i} string" for i in range(width))
     parsed = people_lines(files).select(
-        "file_name", "header", F.from_csv("line", positional, PEOPLE_CSV_OPTIONS).alias("v")
+        "file_name", "first_arrived_at", "line", "header",
+        F.from_csv("line", positional, PEOPLE_CSV_OPTIONS).alias("v"),
     )
     values = F.map_from_arrays(
         F.slice("header", 1, width),
         F.slice(F.array(*[F.col("v")[f"_c{i}"] for i in range(width)]), 1, F.size("header")),
     )
-    named = parsed.select("file_name", values.alias("m"))
-    dob = F.col("m")["date_of_birth"]
+    named = parsed.select("file_name", "first_arrived_at", "line", values.alias("m"))
+    dob_text = F.col("m")["date_of_birth"]
+    dob = F.when(dob_text.rlike(ISO_DATE), F.try_to_date(dob_text, "yyyy-MM-dd"))
+    bad_date = dob_text.isNotNull() & (dob_text != "") & dob.isNull()
+    fault = (_field_count(F.col("line")) != width) | bad_date
     return named.select(
         *[F.col("m")[c].alias(c) for c in PEOPLE_COLUMNS[:-1]],
-        F.when(dob.rlike(ISO_DATE), F.try_to_date(dob, F.lit("yyyy-MM-dd"))).alias("date_of_birth"),
+        dob.alias("date_of_birth"),
         "file_name",
+        "first_arrived_at",
+        fault.alias("_fault"),
     )
 
 
-def _people_faults(files: DataFrame) -> DataFrame:
-    """Per people file, lines with a field count other than nine or an unreadable birth date."""
-    width = len(PEOPLE_COLUMNS)
-    positional = ", ".join(f"_c{i} string" for i in range(width))
-    lines = people_lines(files).select(
-        "file_name", "line", F.from_csv("line", positional, PEOPLE_CSV_OPTIONS).alias("v"), "header"
-    )
-    dob = F.element_at(
-        F.map_from_arrays(F.slice("header", 1, width),
-                          F.slice(F.array(*[F.col("v")[f"_c{i}"] for i in range(width)]), 1, F.size("header"))),
-        F.lit("date_of_birth"),
-    )
-    bad_date = (dob.isNotNull() & (dob != "")) & ~F.coalesce(
-        dob.rlike(ISO_DATE) & F.try_to_date(dob, F.lit("yyyy-MM-dd")).isNotNull(), F.lit(False)
-    )
-    bad = (_field_count(F.col("line")) != width) | bad_date
-    return lines.filter(bad).groupBy("file_name").agg(F.count(F.lit(1)).alias("bad_records"))
+def read_people_csv(landing: DataFrame) -> DataFrame:
+    """One row per non-empty line after the header of each people file, with its ``file_name``.
+
+    Values are kept exactly as quoted. ``date_of_birth`` is null unless it is
+    a real ``yyyy-MM-dd`` date; a short line keeps its leading fields and the
+    rest are null.
+    """
+    files = _of_kind(first_deliveries(landing), PEOPLE_FILES)
+    return people_records(files).select(*PEOPLE_COLUMNS, "file_name")
 
 
 # ---------------------------------------------------------------- automobiles
@@ -228,42 +225,37 @@ _XML_TEXT_SCHEMA = "automobile array<struct<{}>>".format(
 )
 
 
-def automobile_elements(files: DataFrame) -> DataFrame:
-    """(file_name, first_arrived_at, a) with one struct of element texts per ``<automobile>``."""
-    doc = F.from_xml("body", _XML_TEXT_SCHEMA, XML_OPTIONS)
-    return files.select("file_name", "first_arrived_at", F.explode(doc["automobile"]).alias("a"))
-
-
-def _year(text: Column) -> Column:
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
-
+def automobile_records(files: DataFrame) -> DataFrame:
+    """Parsed ``<automobile>`` elements with ``file_name``, ``first_arrived_at`` and ``_fault``.
 
-def read_automobiles_xml(landing: DataFrame) -> DataFrame:
-    """One row per ``<automobile>`` element of each vehicle file, with its ``file_name``.
-
-    Element text is entity-decoded and trimmed; a missing element is null, and
-    a year that is not a whole number is null while the row stays.
+    Element text is entity-decoded and trimmed; a missing element is null.
+    ``_fault`` marks a year that is present but not a whole number; that year
+    reads as null while the row stays.
     """
-    files = _of_kind(first_deliveries(landing), AUTOMOBILE_FILES)
+    doc = F.from_xml("body", _XML_TEXT_SCHEMA, XML_OPTIONS)
+    elements = files.select("file_name", "first_arrived_at", F.explode(doc["automobile"]).alias("a"))
     a = F.col("a")
-    return automobile_elements(files).select(
+    year = a["year"]
+    return elements.select(
         a["person_id"].alias("person_id"),
         a["license_plate"].alias("license_plate"),
         a["vin"].alias("vin"),
         a["color"].alias("color"),
-        _year(a["year"]).alias("year"),
+        F.when(year.rlike(WHOLE_NUMBER), year.try_cast("bigint")).alias("year"),
         "file_name",
+        "first_arrived_at",
+        (year.isNotNull() & ~year.rlike(WHOLE_NUMBER)).alias("_fault"),
     )
 
 
-def _automobile_faults(files: DataFrame) -> DataFrame:
-    year = F.col("a")["year"]
-    return (
-        automobile_elements(files)
-        .filter(year.isNotNull() & ~year.rlike(WHOLE_NUMBER))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("bad_records"))
-    )
+def read_automobiles_xml(landing: DataFrame) -> DataFrame:
+    """One row per ``<automobile>`` element of each vehicle file, with its ``file_name``.
+
+    Plates stay text: ``007123`` keeps its zeros and characters such as ``•``
+    are kept.
+    """
+    files = _of_kind(first_deliveries(landing), AUTOMOBILE_FILES)
+    return automobile_records(files).select(*AUTOMOBILE_COLUMNS, "file_name")
 
 
 # ---------------------------------------------------------------- quarantine
@@ -279,18 +271,37 @@ def quarantine_bad_records(landing: DataFrame) -> DataFrame:
     a whole number). Missing keys, extra keys and empty arrays are not faults.
     """
     files = first_deliveries(landing)
-    kind = file_kind("file_name")
-    no_kind = files.filter(kind.isNull()).select(
+    no_kind = files.filter(file_kind("file_name").isNull()).select(
         "file_name", F.lit("no_kind").alias("reason"), F.lit(None).cast("long").alias("bad_records")
     )
     tickets = _of_kind(files, TICKET_FILES)
     unreadable = tickets.filter(F.try_parse_json("body").isNull()).select(
         "file_name", F.lit("unreadable_file").alias("reason"), F.lit(None).cast("long").alias("bad_records")
     )
-    bad = (
-        _ticket_type_faults(tickets)
-        .unionByName(_people_faults(_of_kind(files, PEOPLE_FILES)))
-        .unionByName(_automobile_faults(_of_kind(files, AUTOMOBILE_FILES)))
+    faults = (
+        ticket_elements(tickets, with_faults=True).select("file_name", "_fault")
+        .unionByName(people_records(_of_kind(files, PEOPLE_FILES)).select("file_name", "_fault"))
+        .unionByName(automobile_records(_of_kind(files, AUTOMOBILE_FILES)).select("file_name", "_fault"))
+        .filter("_fault")
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("bad_records"))
         .select("file_name", F.lit("bad_record").alias("reason"), "bad_records")
     )
-    return no_kind.unionByName(unreadable).unionByName(bad)
+    return no_kind.unionByName(unreadable).unionByName(faults)
+
+
+def clean_records(landing: DataFrame) -> dict[str, DataFrame]:
+    """The three loaders' rows without the records ``quarantine_bad_records`` counts as bad."""
+    files = first_deliveries(landing)
+    tickets = (
+        ticket_elements(_of_kind(files, TICKET_FILES), with_faults=True)
+        .filter(~F.col("_fault"))
+        .select(*_ticket_columns(), "file_name")
+    )
+    people = people_records(_of_kind(files, PEOPLE_FILES)).filter(~F.col("_fault")).select(*PEOPLE_COLUMNS, "file_name")
+    autos = (
+        automobile_records(_of_kind(files, AUTOMOBILE_FILES))
+        .filter(~F.col("_fault"))
+        .select(*AUTOMOBILE_COLUMNS, "file_name")
+    )
+    return {"tickets": tickets, "people": people, "automobiles": autos}
