@@ -1,0 +1,39 @@
+"""Per-batch sink folders and change logs for ``foreachBatch`` writers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> None:
+    """Write one micro-batch to ``sink_dir/batch_id=N``.
+
+    A micro-batch replayed after a restart has the same id and content, so
+    overwriting its folder keeps the sink exactly-once.
+    """
+    df.write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/batch_id={batch_id}")
+
+
+def _has_batches(spark: SparkSession, sink_dir: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(sink_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(path))
+
+
+def read_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
+    """Every row written by ``write_batch`` under ``sink_dir``, with its ``batch_id``."""
+    if not _has_batches(spark, sink_dir):
+        return spark.createDataFrame([], f"{schema}, batch_id int")
+    return spark.read.schema(f"{schema}, batch_id int").parquet(sink_dir)
+
+
+def latest_changes(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The last written values of each key in a change log of updated rows.
+
+    ``max_by`` over the batch id is an aggregate that combines map-side; it
+    needs no window over a key's history.
+    """
+    latest = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("_last")
+    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col("_last")[v].alias(v) for v in values])
