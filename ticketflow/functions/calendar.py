@@ -7,8 +7,8 @@ all in UTC. Anything else, or a layout that names no real date and time such as
 
 The text is matched once against a fixed-width pattern and its digits are cut
 out by position, so the calendar parts come straight from the text. They never
-depend on the session time zone, and the event time is built in UTC with
-``try_make_timestamp``, which returns null for impossible dates.
+depend on the session time zone, and the event time is built as seconds since
+the UTC epoch.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted ticket time layouts: a date, optionally followed by " HH:mm:ss" or
-# "THH:mm:ss".
+# Accepted ticket time layouts: yyyy-MM-dd, optionally followed by " HH:mm:ss"
+# or "THH:mm:ss".
 TICKET_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
 
 # English three-letter month names, January first.
@@ -76,23 +76,48 @@ class EventTime:
         return self.year * 12 + self.month - 1
 
 
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
 def event_time_parts(text: Column | str = "ticket_time") -> EventTime:
-    """Parse ticket time text into a UTC event time and its calendar parts."""
+    """Parse ticket time text into a UTC event time and its calendar parts.
+
+    The text must match a layout exactly; the date and clock fields are then
+    checked with integer arithmetic (month 1-12, day within the month, leap
+    years, hour below 24, minute and second below 60). No exception is raised
+    or caught for bad text, so the check stays cheap inside generated code,
+    and the timestamp is only assembled where a caller uses ``ts``.
+    """
     s = F.col(text) if isinstance(text, str) else text
-    ok = s.rlike(TICKET_TIME_PATTERN)
-    has_clock = F.length(s) == 19
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(s, start, length).cast("int")
-
-    y, mo, d = part(1, 4), part(6, 2), part(9, 2)
-    h = F.when(has_clock, part(12, 2)).otherwise(F.lit(0))
-    mi = F.when(has_clock, part(15, 2)).otherwise(F.lit(0))
-    sec = F.when(has_clock, part(18, 2)).otherwise(F.lit(0))
-    ts = F.when(ok, F.try_make_timestamp(y, mo, d, h, mi, sec, F.lit("UTC")))
-    valid = ts.isNotNull()
+
+    def num(start: int, length: int) -> Column:
+        return F.substring(s, start, length).try_cast("int")
+
+    clock = F.length(s) == 19
+    y, mo, d = num(1, 4), num(6, 2), num(9, 2)
+    h = F.when(clock, num(12, 2)).otherwise(F.lit(0))
+    mi = F.when(clock, num(15, 2)).otherwise(F.lit(0))
+    sec = F.when(clock, num(18, 2)).otherwise(F.lit(0))
+    # The layout test comes first (one regular expression); only then are the
+    # fields read, so the numeric reads only ever see digits and never fail.
+    layout = s.rlike(TICKET_TIME_PATTERN)
+    fields = F.coalesce(
+        mo.between(1, 12) & (d >= 1) & (d <= _days_in_month(y, mo)) & (h < 24) & (mi < 60) & (sec < 60),
+        F.lit(False),
+    )
+    valid = layout & fields
+    seconds = (
+        F.unix_date(F.make_date(y, mo, d)).cast("long") * F.lit(86400)
+        + h.cast("long") * F.lit(3600) + mi.cast("long") * F.lit(60) + sec.cast("long")
+    )
     return EventTime(
-        ts=ts,
+        ts=F.when(valid, F.timestamp_seconds(seconds)),
         year=F.when(valid, y),
         month=F.when(valid, mo),
         day=F.when(valid, d),

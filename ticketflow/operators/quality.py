@@ -28,10 +28,19 @@ MIN_YEAR = 2020
 
 @dataclass(frozen=True)
 class Rule:
-    """A validation rule: ``fires`` is true on rows that fail it."""
+    """A validation rule: ``fires`` is true on rows that fail it.
+
+    Rules that test the same derived value can share one evaluation of it: a
+    rule may carry ``entry`` (its label, or a partner's, or null) and
+    ``check`` (true when it and its partners pass), and a partner covered that
+    way is marked ``folded``. ``fires`` always states the rule on its own.
+    """
 
     label: str
     fires: Column
+    entry: Column | None = None
+    check: Column | None = None
+    folded: bool = False
 
 
 def ticket_rules(as_of: dt.date = DEFAULT_AS_OF, min_year: int = MIN_YEAR) -> list[Rule]:
@@ -42,15 +51,23 @@ def ticket_rules(as_of: dt.date = DEFAULT_AS_OF, min_year: int = MIN_YEAR) -> li
     so a later date within the ``as_of`` year passes.
     """
     ev = event_time_parts("ticket_time")
+    before, future = "Invalid year (before 2020)", "Invalid future date"
+    if min_year != MIN_YEAR:
+        before = f"Invalid year (before {min_year})"
+    lo, hi = min_year, as_of.year
+    # Both date rules read the year once: -1 before the window, 0 inside, 1 after.
+    side = F.coalesce(F.signum(F.floor((ev.year - F.lit(lo)) / F.lit(hi - lo + 1))).cast("int"), F.lit(0))
+    in_window = F.coalesce(F.abs(ev.year * 2 - F.lit(lo + hi)) <= F.lit(hi - lo), F.lit(True))
     return [
         Rule("Missing ticket ID", F.col("id").isNull()),
         Rule("Missing license plate", F.col("license_plate").isNull()),
         Rule("Missing officer ID", F.col("officer_id").isNull()),
         Rule("Missing speed limit", F.col("speed_limit").isNull()),
         Rule("Missing timestamp", F.col("ticket_time").isNull()),
-        Rule("Invalid year (before 2020)" if min_year == MIN_YEAR else f"Invalid year (before {min_year})",
-             ev.year < F.lit(min_year)),
-        Rule("Invalid future date", ev.year > F.lit(as_of.year)),
+        Rule(before, ev.year < F.lit(lo),
+             entry=F.element_at(F.array(F.lit(before), F.lit(None).cast("string"), F.lit(future)), side + 2),
+             check=in_window),
+        Rule(future, ev.year > F.lit(hi), folded=True),
         Rule("Missing school zone indicator", F.col("school_zone_ind").isNull()),
         Rule("Missing work zone indicator", F.col("work_zone_ind").isNull()),
     ]
@@ -76,15 +93,25 @@ def _fires(rule: Rule) -> Column:
 
 
 def error_labels(rules: list[Rule]) -> Column:
-    """``array<string>`` of the labels of every firing rule, in rule order."""
-    return F.array_compact(F.array(*[F.when(_fires(r), F.lit(r.label)) for r in rules]))
+    """``array<string>`` of the labels of every firing rule, in rule order.
+
+    Passing rules give null entries, which are removed with ``array_except``
+    (labels are distinct, so nothing else is lost). Unlike ``array_compact``,
+    which is a lambda function evaluated row by row outside generated code,
+    ``array_except`` keeps the whole rule evaluation in generated code.
+    """
+    entries = F.array(*[
+        r.entry if r.entry is not None else F.when(_fires(r), F.lit(r.label)) for r in rules if not r.folded
+    ])
+    return F.array_except(entries, F.array(F.lit(None).cast("string")))
 
 
 def passes(rules: list[Rule]) -> Column:
     """True on rows where no rule fires; never null."""
     cond = F.lit(True)
     for r in rules:
-        cond = cond & ~_fires(r)
+        if not r.folded:
+            cond = cond & (r.check if r.check is not None else ~_fires(r))
     return cond
 
 
