@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted ticket time layouts: yyyy-MM-dd, optionally followed by " HH:mm:ss"
@@ -76,52 +76,88 @@ class EventTime:
         return self.year * 12 + self.month - 1
 
 
-def _days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
+def _sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def event_time_parts(text: Column | str = "ticket_time") -> EventTime:
-    """Parse ticket time text into a UTC event time and its calendar parts.
+def _parse_sql(text: str, layout: str | None = None) -> dict[str, str]:
+    """Spark SQL expressions for the event time and its parts, from one text column.
 
     The text must match a layout exactly; the date and clock fields are then
     checked with integer arithmetic (month 1-12, day within the month, leap
-    years, hour below 24, minute and second below 60). No exception is raised
-    or caught for bad text, so the check stays cheap inside generated code,
-    and the timestamp is only assembled where a caller uses ``ts``.
+    years, hour below 24, minute and second below 60). The fields are read
+    only where the layout test passed, so every cast sees digits and none can
+    fail. The expressions are SQL text so that building them costs one call
+    into the JVM rather than one per function.
     """
-    s = F.col(text) if isinstance(text, str) else text
+    t = f"`{text}`"
+    ok = layout if layout is not None else f"{t} RLIKE {_sql_string(TICKET_TIME_PATTERN)}"
 
-    def num(start: int, length: int) -> Column:
-        return F.substring(s, start, length).try_cast("int")
+    def num(start: int, length: int) -> str:
+        return f"CAST(substring({t}, {start}, {length}) AS INT)"
 
-    clock = F.length(s) == 19
     y, mo, d = num(1, 4), num(6, 2), num(9, 2)
-    h = F.when(clock, num(12, 2)).otherwise(F.lit(0))
-    mi = F.when(clock, num(15, 2)).otherwise(F.lit(0))
-    sec = F.when(clock, num(18, 2)).otherwise(F.lit(0))
-    # The layout test comes first (one regular expression); only then are the
-    # fields read, so the numeric reads only ever see digits and never fail.
-    layout = s.rlike(TICKET_TIME_PATTERN)
-    fields = F.coalesce(
-        mo.between(1, 12) & (d >= 1) & (d <= _days_in_month(y, mo)) & (h < 24) & (mi < 60) & (sec < 60),
-        F.lit(False),
-    )
-    valid = layout & fields
-    seconds = (
-        F.unix_date(F.make_date(y, mo, d)).cast("long") * F.lit(86400)
-        + h.cast("long") * F.lit(3600) + mi.cast("long") * F.lit(60) + sec.cast("long")
+    clock = f"length({t}) = 19"
+    h, mi, sec = (f"(CASE WHEN {clock} THEN {num(a, 2)} ELSE 0 END)" for a in (12, 15, 18))
+    leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
+    days = f"(CASE WHEN {mo} = 2 THEN (CASE WHEN {leap} THEN 29 ELSE 28 END) WHEN {mo} IN (4, 6, 9, 11) THEN 30 ELSE 31 END)"
+    fields = f"{mo} BETWEEN 1 AND 12 AND {d} >= 1 AND {d} <= {days} AND {h} < 24 AND {mi} < 60 AND {sec} < 60"
+    valid = f"(CASE WHEN {ok} THEN ({fields}) ELSE false END)"
+    seconds = f"CAST(unix_date(make_date({y}, {mo}, {d})) AS BIGINT) * 86400 + {h} * 3600 + {mi} * 60 + {sec}"
+    return {
+        "ts": f"CASE WHEN {valid} THEN timestamp_seconds({seconds}) END",
+        "year": f"CASE WHEN {valid} THEN {y} END",
+        "month": f"CASE WHEN {valid} THEN {mo} END",
+        "day": f"CASE WHEN {valid} THEN {d} END",
+        "hour": f"CASE WHEN {valid} THEN {h} END",
+    }
+
+
+def event_time_parts(text: str = "ticket_time", layout: str | None = None) -> EventTime:
+    """Parse ticket time text into a UTC event time and its calendar parts.
+
+    ``layout`` may name a boolean column that already holds the layout test.
+    """
+    sql = _parse_sql(text, layout)
+    return EventTime(**{k: F.expr(v) for k, v in sql.items()})
+
+
+EVENT_COLUMNS = ["event_time", "event_year", "event_month", "event_day", "event_hour"]
+
+
+def with_event_fields(df: DataFrame, text: str = "ticket_time") -> DataFrame:
+    """Add ``event_time``, ``event_year``, ``event_month``, ``event_day`` and ``event_hour``.
+
+    The layout test runs once per row inside a one-row generator. Catalyst
+    substitutes a projected expression into every filter and projection that
+    uses it, so a test written as a plain column would run again for each
+    calendar part and each rule; predicates on a generator's output stay above
+    it, so here it runs once. The cheap integer checks on top of it may be
+    repeated. A DataFrame that already has the columns is returned unchanged.
+    """
+    if all(c in df.columns for c in EVENT_COLUMNS):
+        return df
+    flagged = df.selectExpr("*", f"inline(array(struct(`{text}` RLIKE {_sql_string(TICKET_TIME_PATTERN)} AS _layout)))")
+    sql = _parse_sql(text, layout="_layout")
+    return flagged.selectExpr(
+        *[f"`{c}`" for c in df.columns],
+        f"{sql['ts']} AS event_time",
+        f"{sql['year']} AS event_year",
+        f"{sql['month']} AS event_month",
+        f"{sql['day']} AS event_day",
+        f"{sql['hour']} AS event_hour",
     )
+
+
+def event_fields() -> EventTime:
+    """The event time and parts as columns added by ``with_event_fields``."""
     return EventTime(
-        ts=F.when(valid, F.timestamp_seconds(seconds)),
-        year=F.when(valid, y),
-        month=F.when(valid, mo),
-        day=F.when(valid, d),
-        hour=F.when(valid, h),
+        ts=F.col("event_time"),
+        year=F.col("event_year"),
+        month=F.col("event_month"),
+        day=F.col("event_day"),
+        hour=F.col("event_hour"),
     )
 
 

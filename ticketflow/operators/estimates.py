@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketflow.functions.calendar import event_time_parts, utc_date
+from ticketflow.functions.calendar import event_fields, utc_date, with_event_fields
 
 # Relative standard deviation of the HyperLogLog++ sketches. 0.02 uses 4096
 # registers (about 3 KB per group) and keeps a 10% error beyond five standard
@@ -26,7 +26,8 @@ QUANTILE_ACCURACY = 1000
 
 def approx_distinct_plates_per_month(valid: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per event (year, month): exact valid tickets and estimated distinct plates."""
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     return (
         valid.select(ev.year.alias("year"), ev.month.alias("month"), "license_plate")
         .filter(F.col("year").isNotNull())
@@ -59,7 +60,8 @@ def approx_reading_quantiles(valid: DataFrame, accuracy: int = QUANTILE_ACCURACY
 
 def approx_load_latency_quantiles(tickets: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per UTC load month: median and 95th percentile seconds from ticket time to load."""
-    ev = event_time_parts("ticket_time")
+    tickets = with_event_fields(tickets)
+    ev = event_fields()
     latency = F.floor((F.unix_micros("loaded_at") - F.unix_micros(ev.ts)) / F.lit(1_000_000)).cast("long")
     load_day = utc_date("loaded_at")
     q = F.percentile_approx("latency_seconds", [0.5, 0.95], accuracy)
@@ -83,7 +85,8 @@ def monthly_trend_fit(valid: DataFrame, base_year: int = 2020) -> DataFrame:
     which equals 1 - residual / total sum of squares for a fitted line with an
     intercept. All are null below two points; ``r2`` is null for flat counts.
     """
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     monthly = (
         valid.select(ev.year.alias("year"), ev.month.alias("month"))
         .filter(F.col("year").isNotNull())
@@ -117,7 +120,8 @@ def officer_count_anomalies(valid: DataFrame, threshold: float = 3.0) -> DataFra
     and population deviation are a window per officer id over that officer's
     months only, so a window partition holds at most one row per month.
     """
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     monthly = (
         valid.select("officer_id", ev.year.alias("year"), ev.month.alias("month"))
         .filter(F.col("year").isNotNull())

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketflow.functions.calendar import event_time_parts
+from ticketflow.functions.calendar import event_fields, with_event_fields
 from ticketflow.functions.fees import DEFAULT_FEES, FeeSchedule, fee
 from ticketflow.operators.ranking import rank_by_value, top_k
 
@@ -115,7 +115,8 @@ def fees_per_vehicle(valid: DataFrame, automobiles: DataFrame) -> DataFrame:
 
 def fees_by_month(valid: DataFrame) -> DataFrame:
     """Valid tickets and fees per (year, month); one null group for unreadable times."""
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     return (
         valid.select(ev.year.alias("year"), ev.month.alias("month"), fee().alias("fee"))
         .groupBy("year", "month")
@@ -130,7 +131,8 @@ def cumulative_fees_per_owner(valid: DataFrame, automobiles: DataFrame, people:
     running total is a window per owner over that owner's months only, so a
     window partition holds at most one row per month.
     """
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     per_plate_month = (
         valid.select("license_plate", ev.year.alias("year"), ev.month.alias("month"), fee().alias("fee"))
         .filter(F.col("year").isNotNull())
@@ -157,7 +159,8 @@ def cumulative_fees_per_owner(valid: DataFrame, automobiles: DataFrame, people:
 
 def repeat_offender_plates(valid: DataFrame, min_tickets: int = 10) -> DataFrame:
     """Plates with at least ``min_tickets`` valid tickets, with first and last event times."""
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     return (
         valid.select("license_plate", ev.ts.alias("event_time"))
         .groupBy("license_plate")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.functions.calendar import event_time_parts
+from ticketflow.functions.calendar import event_fields, with_event_fields
 from ticketflow.operators.integrity import officers
 from ticketflow.operators.ranking import rank_by_value, top_k
 
@@ -57,7 +57,8 @@ def officer_ranking(counts: DataFrame) -> DataFrame:
 
 def officer_year_counts(valid: DataFrame, people: DataFrame) -> DataFrame:
     """(year, officer_id, ticket_count) pairs per event year, officer ids of officer rows only."""
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     per_id = (
         valid.select("officer_id", ev.year.alias("year"))
         .filter(F.col("year").isNotNull())
@@ -86,7 +87,8 @@ def top_officer_per_year(valid: DataFrame, people: DataFrame) -> DataFrame:
 
 def officer_monthly_counts(valid: DataFrame, people: DataFrame) -> DataFrame:
     """Pairs per (officer_id, year, month); null year and month for unreadable times."""
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     per_id = (
         valid.select("officer_id", ev.year.alias("year"), ev.month.alias("month"))
         .groupBy("officer_id", "year", "month")

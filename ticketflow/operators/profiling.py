@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.functions.calendar import event_time_parts, utc_date
+from ticketflow.functions.calendar import event_fields, utc_date, with_event_fields
 from ticketflow.functions.numeric import percent
 
 # Seven days, the delay after which a loaded ticket counts as late.
@@ -63,7 +63,8 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def late_arrivals(tickets: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC load date: loaded rows, rows loaded late, rows without a readable time, and the largest lag."""
-    ev = event_time_parts("ticket_time")
+    tickets = with_event_fields(tickets)
+    ev = event_fields()
     lag_micros = F.unix_micros("loaded_at") - F.unix_micros(ev.ts)
     rows = tickets.select(utc_date("loaded_at").alias("load_date"), lag_micros.alias("_lag"), ev.ts.alias("_ts"))
     return rows.groupBy("load_date").agg(
@@ -82,7 +83,8 @@ def load_audit(tickets: DataFrame) -> DataFrame:
     Both levels combine map-side, so a large file never gathers its rows in
     one task before they are reduced.
     """
-    ev = event_time_parts("ticket_time")
+    tickets = with_event_fields(tickets)
+    ev = event_fields()
     per_id = (
         tickets.select(
             "source_file", "loaded_at", "id",

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.functions.calendar import event_time_parts
+from ticketflow.functions.calendar import EVENT_COLUMNS, event_fields, with_event_fields
 from ticketflow.functions.numeric import percent
 
 # The date that "future" is judged against, unless a caller passes another.
@@ -50,7 +50,7 @@ def ticket_rules(as_of: dt.date = DEFAULT_AS_OF, min_year: int = MIN_YEAR) -> li
     rule; an empty ``ticket_time`` text is not null. "Future" compares years,
     so a later date within the ``as_of`` year passes.
     """
-    ev = event_time_parts("ticket_time")
+    ev = event_fields()
     before, future = "Invalid year (before 2020)", "Invalid future date"
     if min_year != MIN_YEAR:
         before = f"Invalid year (before {min_year})"
@@ -79,7 +79,7 @@ def strict_ticket_rules(as_of: dt.date = DEFAULT_AS_OF) -> list[Rule]:
     Rule 10 fires when the reading is missing or not above zero, rule 11 when
     a ticket time is present but cannot be read.
     """
-    ev = event_time_parts("ticket_time")
+    ev = event_fields()
     reading = F.col("recorded_mph_over_limit")
     return ticket_rules(as_of) + [
         Rule("Invalid speed reading", reading.isNull() | (reading <= 0)),
@@ -115,27 +115,40 @@ def passes(rules: list[Rule]) -> Column:
     return cond
 
 
-def validate(tickets: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+def _with_fields(tickets: DataFrame) -> tuple[DataFrame, list[str]]:
+    added = [c for c in EVENT_COLUMNS if c not in tickets.columns]
+    return with_event_fields(tickets), added
+
+
+def validate(tickets: DataFrame, rules: list[Rule] | None = None, keep_event_fields: bool = False) -> DataFrame:
     """Add ``validation_errors`` and ``is_valid`` to every ticket row.
 
-    Repeated rows stay; the input columns are unchanged.
+    Repeated rows stay; the input columns are unchanged. The rules read the
+    event fields of ``with_event_fields``; they are added for the check and
+    dropped again unless ``keep_event_fields`` is set, so that later
+    operators can reuse them.
     """
     rules = ticket_rules() if rules is None else rules
-    return tickets.withColumn("validation_errors", error_labels(rules)).withColumn(
+    t, added = _with_fields(tickets)
+    out = t.withColumn("validation_errors", error_labels(rules)).withColumn(
         "is_valid", F.size("validation_errors") == 0
     )
+    return out if keep_event_fields else out.drop(*added)
 
 
-def valid_tickets(tickets: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Rows on which no rule fires, repeats kept, columns unchanged."""
+def valid_tickets(tickets: DataFrame, rules: list[Rule] | None = None, keep_event_fields: bool = False) -> DataFrame:
+    """Rows on which no rule fires, repeats kept, columns unchanged (plus event fields if kept)."""
     rules = ticket_rules() if rules is None else rules
-    return tickets.filter(passes(rules))
+    t, added = _with_fields(tickets)
+    out = t.filter(passes(rules))
+    return out if keep_event_fields else out.drop(*added)
 
 
 def invalid_tickets(tickets: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """Rows on which at least one rule fires, with their ``validation_errors``."""
     rules = ticket_rules() if rules is None else rules
-    return tickets.filter(~passes(rules)).withColumn("validation_errors", error_labels(rules))
+    t, added = _with_fields(tickets)
+    return t.filter(~passes(rules)).withColumn("validation_errors", error_labels(rules)).drop(*added)
 
 
 def quality_summary(validated: DataFrame) -> DataFrame:
@@ -188,9 +201,9 @@ def invalid_sample(validated: DataFrame, n: int = 5) -> DataFrame:
 
 def unparseable_times(tickets: DataFrame) -> DataFrame:
     """Distinct non-null ticket time texts that give no event time, with row counts."""
-    ev = event_time_parts("ticket_time")
+    tickets = with_event_fields(tickets)
     return (
-        tickets.filter(F.col("ticket_time").isNotNull() & ev.ts.isNull())
+        tickets.filter(F.col("ticket_time").isNotNull() & F.col("event_time").isNull())
         .groupBy("ticket_time")
         .agg(F.count(F.lit(1)).alias("ticket_count"))
     )

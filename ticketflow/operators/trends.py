@@ -15,14 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.functions.calendar import MONTH_NAMES, event_time_parts, name_of
+from ticketflow.functions.calendar import MONTH_NAMES, event_fields, name_of, with_event_fields
 from ticketflow.functions.numeric import percent
 from ticketflow.operators.ranking import top_k
 
 
 def calendar_parts(tickets: DataFrame) -> DataFrame:
     """Every ticket row with event time, year, month, year-month key and month name."""
-    ev = event_time_parts("ticket_time")
+    tickets = with_event_fields(tickets)
+    ev = event_fields()
     return tickets.select(
         "id",
         "ticket_time",
@@ -36,7 +37,8 @@ def calendar_parts(tickets: DataFrame) -> DataFrame:
 
 def monthly_counts(valid: DataFrame) -> DataFrame:
     """(year, month, ticket_count); one null group for unreadable times."""
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     return (
         valid.select(ev.year.alias("year"), ev.month.alias("month"))
         .groupBy("year", "month")
@@ -84,45 +86,55 @@ def top_months(valid: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def _change(current: DataFrame, previous: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
-    joined = current.join(previous, keys, "left")
+def _change(counts: DataFrame, keys: list[str], period: str) -> DataFrame:
+    """Each period's count against the period before, in one pass without a join.
+
+    Every period row is emitted twice: as itself and, shifted one period on,
+    as the previous count of the next period. One aggregate on the period
+    position then lines each count up with its predecessor; rows that exist
+    only as a shifted copy are dropped.
+    """
+    shifted = counts.select(
+        *keys, period, "ticket_count",
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift"),
+    )
+    lined = shifted.groupBy((F.col(period) + F.col("_shift")).alias(period)).agg(
+        *[F.max(F.when(F.col("_shift") == 0, F.col(k))).alias(k) for k in keys],
+        F.max(F.when(F.col("_shift") == 0, F.col("ticket_count"))).alias("ticket_count"),
+        F.max(F.when(F.col("_shift") == 1, F.col("ticket_count"))).alias("prev_count"),
+    )
     change = F.col("ticket_count") - F.col("prev_count")
-    return joined.select(
-        *carry,
-        "ticket_count",
-        "prev_count",
+    return lined.filter(F.col("ticket_count").isNotNull()).select(
+        *keys, "ticket_count", "prev_count",
         change.alias("change"),
         percent(change, F.col("prev_count")).alias("change_pct"),
     )
 
 
 def yearly_change(valid: DataFrame) -> DataFrame:
-    """Each event year's count against the year before's (null when that year has none).
-
-    The previous period is found by a join on ``year - 1`` rather than by a
-    window with no partition, which would gather every row in one task.
-    """
+    """Each event year's count against the year before's (null when that year has none)."""
     yearly = (
         monthly_counts(valid)
         .filter(F.col("year").isNotNull())
         .groupBy("year")
         .agg(F.sum("ticket_count").alias("ticket_count"))
+        .withColumn("_pos", F.col("year"))
     )
-    previous = yearly.select((F.col("year") + 1).alias("year"), F.col("ticket_count").alias("prev_count"))
-    return _change(yearly, previous, ["year"], ["year"])
+    return _change(yearly, ["year"], "_pos")
 
 
 def monthly_change(valid: DataFrame) -> DataFrame:
     """Each month's count against the preceding calendar month's.
 
-    January follows December of the year before; the join key is the month's
-    position on a continuous month axis.
+    January follows December of the year before: periods are positions on a
+    continuous month axis.
     """
-    monthly = monthly_counts(valid).filter(F.col("year").isNotNull())
-    idx = F.col("year") * 12 + F.col("month") - 1
-    current = monthly.withColumn("_idx", idx)
-    previous = monthly.select((idx + 1).alias("_idx"), F.col("ticket_count").alias("prev_count"))
-    return _change(current, previous, ["_idx"], ["year", "month"])
+    monthly = (
+        monthly_counts(valid)
+        .filter(F.col("year").isNotNull())
+        .withColumn("_pos", F.col("year") * 12 + F.col("month") - 1)
+    )
+    return _change(monthly, ["year", "month"], "_pos")
 
 
 def trend_rollup(valid: DataFrame) -> DataFrame:
@@ -149,7 +161,8 @@ def trend_rollup(valid: DataFrame) -> DataFrame:
 
 def daily_ticket_counts(valid: DataFrame) -> DataFrame:
     """Valid tickets per UTC calendar date; one null row for unreadable times."""
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     return (
         valid.select(ev.date.alias("ticket_date"))
         .groupBy("ticket_date")
@@ -159,13 +172,15 @@ def daily_ticket_counts(valid: DataFrame) -> DataFrame:
 
 def hour_of_day_profile(valid: DataFrame) -> DataFrame:
     """Valid tickets per hour 0-23 (date-only times count at hour 0)."""
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     return valid.select(ev.hour.alias("hour")).groupBy("hour").agg(F.count(F.lit(1)).alias("ticket_count"))
 
 
 def weekday_profile(valid: DataFrame) -> DataFrame:
     """Valid tickets per ISO weekday, 1 (Mon) to 7 (Sun)."""
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     return (
         valid.select(ev.weekday_num.alias("weekday_num"), ev.weekday_name.alias("weekday"))
         .groupBy("weekday_num", "weekday")

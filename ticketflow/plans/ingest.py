@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.functions.calendar import event_time_parts
+from ticketflow.functions.calendar import event_fields, with_event_fields
 from ticketflow.functions.fees import fee
 from ticketflow.operators import fees, merge, quality
 from ticketflow.operators.quality import DEFAULT_AS_OF
@@ -212,7 +212,8 @@ def enriched(valid: DataFrame, automobiles: DataFrame, people: DataFrame) -> Dat
     A ticket pairs with every (register row, owner row) of its plate; a ticket
     without one appears once with null owner columns.
     """
-    ev = event_time_parts("ticket_time")
+    valid = with_event_fields(valid)
+    ev = event_fields()
     t = valid.select(
         "id", "license_plate", "officer_id", "recorded_mph_over_limit", "speed_limit",
         ev.ts.alias("event_time"), ev.year.alias("year"), ev.month.alias("month"), fee().alias("fee"),

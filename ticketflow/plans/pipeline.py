@@ -40,7 +40,8 @@ def run_ticket_report(
 ) -> DataFrame:
     """Validate, check keys, keep valid tickets, answer the questions and write everything."""
     spark = tickets.sparkSession
-    validated = quality.validate(tickets.select(*REPORT_TICKET_COLUMNS), quality.ticket_rules(as_of))
+    validated = quality.validate(tickets.select(*REPORT_TICKET_COLUMNS), quality.ticket_rules(as_of),
+                                 keep_event_fields=True)
     validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = validated.filter(F.col("is_valid"))

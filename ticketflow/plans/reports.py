@@ -17,7 +17,9 @@ from ticketflow.sources.tables import load_table
 
 
 def _valid(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return quality.valid_tickets(load_table(spark, tables_dir, "tickets"), quality.ticket_rules(as_of))
+    """Valid tickets with their event fields kept, so reports reuse the parsed times."""
+    return quality.valid_tickets(load_table(spark, tables_dir, "tickets"), quality.ticket_rules(as_of),
+                                 keep_event_fields=True)
 
 
 def _validated(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -292,4 +294,4 @@ def officer_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return estimates.audit_sample(_valid(spark, tables_dir))
+    return estimates.audit_sample(quality.valid_tickets(load_table(spark, tables_dir, "tickets")))
