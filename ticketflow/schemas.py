@@ -60,3 +60,22 @@ AUTOMOBILE_COLUMNS = [f.name for f in AUTOMOBILES]
 
 # The people register marks issuing officers with exactly this profession.
 OFFICER_ROLE = "Police Officer"
+
+# Raw file drops: one row per delivered file with its whole text.
+LANDING_FILES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+TICKETS = T.StructType(TICKET_FIELDS.fields + TICKET_LOAD_FIELDS.fields)
+
+# Declared schemas of the stored tables, by table name.
+STORED_TABLES = {
+    "tickets": TICKETS,
+    "people": PEOPLE,
+    "automobiles": AUTOMOBILES,
+    "landing_files": LANDING_FILES,
+}

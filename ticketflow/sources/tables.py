@@ -6,14 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketflow.schemas import STORED_TABLES
+
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``.
 
-    Parquet keeps its schema, so nothing is inferred, and later filters and
-    column choices reach the scan.
+    The four stored tables are read with their declared schema, so planning
+    reads no file footer to learn it; other tables keep the schema stored in
+    Parquet. Later filters and column choices reach the scan either way.
     """
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = STORED_TABLES.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
