@@ -150,13 +150,13 @@ def trend_rollup(valid: DataFrame) -> DataFrame:
         .agg(F.sum("ticket_count").alias("ticket_count"))
         .select(F.lit("year").alias("level"), "year", F.lit(None).cast("int").alias("month"), "ticket_count")
     )
-    total = monthly.agg(F.sum("ticket_count").alias("ticket_count")).select(
+    total = monthly.agg(F.coalesce(F.sum("ticket_count"), F.lit(0)).cast("long").alias("ticket_count")).select(
         F.lit("total").alias("level"),
         F.lit(None).cast("int").alias("year"),
         F.lit(None).cast("int").alias("month"),
         "ticket_count",
     )
-    return by_month.unionByName(by_year).unionByName(total.filter(F.col("ticket_count").isNotNull()))
+    return by_month.unionByName(by_year).unionByName(total)
 
 
 def daily_ticket_counts(valid: DataFrame) -> DataFrame:
