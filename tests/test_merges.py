@@ -82,3 +82,18 @@ def test_incremental_load_resumes_after_a_stop(spark, tmp_path):
     assert loaded["20240101000000_speeding_tickets_1.json"] == dt.datetime(2024, 1, 1)
     assert ingest.load_new_ticket_files(landing, table, 2) == 0
     assert [c for c in ingest.read_incremental_tickets(spark, table).columns] == TICKET_COLUMNS
+
+
+def test_corrections_list_changed_fields(spark):
+    rows = [
+        ("A", "P1", "O1", 1, True, 30, "2024-01-01", False, "f1", D1),
+        ("A", "P1", "O1", 1, True, 30, "2024-01-01", False, "f2", D2),
+        ("B", "P2", "O1", 1, True, 30, "2024-01-01", False, "f1", D1),
+        ("B", "P2", "O1", None, True, 35, "2024-01-01", False, "f2", D2),
+        ("C", "P3", "O1", 1, True, 30, "2024-01-01", False, "f1", D1),
+        (None, "P4", "O1", 1, True, 30, "2024-01-01", False, "f1", D1),
+        (None, "P5", "O1", 1, True, 30, "2024-01-01", False, "f1", D1),
+    ]
+    got = {r.id: (r.versions, r.first_loaded_at, r.last_loaded_at, r.changed_fields)
+           for r in versions.ticket_corrections(spark.createDataFrame(rows, TICKETS)).collect()}
+    assert got == {"B": (2, D1, D2, ["recorded_mph_over_limit", "speed_limit"])}

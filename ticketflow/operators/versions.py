@@ -49,3 +49,37 @@ def latest_ticket_versions(tickets: DataFrame) -> DataFrame:
     cannot be matched and all stay.
     """
     return latest_per_key(tickets, "id", ["loaded_at", "source_file"])
+
+
+# Ticket fields a correction can change (the id identifies the ticket).
+CORRECTABLE_FIELDS = [
+    "license_plate", "officer_id", "recorded_mph_over_limit", "school_zone_ind",
+    "speed_limit", "ticket_time", "work_zone_ind",
+]
+
+
+def ticket_corrections(tickets: DataFrame) -> DataFrame:
+    """Ticket ids stored in more than one version, with the fields that differ.
+
+    A version is a distinct combination of the ticket fields; re-sent copies
+    with equal fields are one version. A field changed when it takes more
+    than one value among the versions, a null counting as a value. Versions
+    are found by one aggregate per (id, fields), so repeats collapse map-side,
+    and each id's versions are then summarised by a second aggregate.
+    """
+    versions = (
+        tickets.filter(F.col("id").isNotNull())
+        .groupBy("id", *CORRECTABLE_FIELDS)
+        .agg(F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
+    )
+    n = F.count(F.lit(1))
+    aggs = [n.alias("versions"), F.min("_first").alias("first_loaded_at"), F.max("_last").alias("last_loaded_at")]
+    for i, c in enumerate(CORRECTABLE_FIELDS):
+        differs = (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < n))
+        aggs.append(F.coalesce(differs, F.lit(False)).alias(f"_c{i}"))
+    summary = versions.groupBy("id").agg(*aggs).filter(F.col("versions") > 1)
+    changed = F.array(*[F.when(F.col(f"_c{i}"), F.lit(c)) for i, c in enumerate(CORRECTABLE_FIELDS)])
+    return summary.select(
+        "id", "versions", "first_loaded_at", "last_loaded_at",
+        F.array_except(changed, F.array(F.lit(None).cast("string"))).alias("changed_fields"),
+    )

@@ -71,6 +71,11 @@ def latest_ticket_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.latest_ticket_versions(load_table(spark, tables_dir, "tickets"))
 
 
+def ticket_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket ids that came back with changed values, and which fields changed."""
+    return versions.ticket_corrections(load_table(spark, tables_dir, "tickets"))
+
+
 # ------------------------------------------------------------ integrity and register checks
 
 
