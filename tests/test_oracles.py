@@ -2,14 +2,14 @@
 
 import pytest
 
-from ticketflow.plans import ingest, pipeline, reports
+from ticketflow.plans import ingest, reporting, reports
 from tests import oracle
 
 NAMES = sorted(p.stem for p in oracle.SQL_DIR.glob("*.sql"))
 
 
 def job(name):
-    for module in (reports, pipeline, ingest):
+    for module in (reports, reporting, ingest):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

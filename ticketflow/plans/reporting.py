@@ -23,6 +23,7 @@ from ticketflow.operators import integrity, quality
 from ticketflow.operators.quality import DEFAULT_AS_OF
 from ticketflow.operators.report import answers
 from ticketflow.plans.workspace import new_work_dir
+from ticketflow.sources import files as delivered
 from ticketflow.sources import landing as landed
 from ticketflow.sources.tables import load_table
 
@@ -93,3 +94,17 @@ def landing_ticket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report as the project runs it: from the landed files of ``tables_dir``."""
     out_dir = new_work_dir(spark, "landing_ticket_report")
     return run_landing_ticket_report(load_table(spark, tables_dir, "landing_files"), out_dir)
+
+
+def run_folder_ticket_report(spark: SparkSession, folder: str, out_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The report over a folder of delivered files, read with Spark's CSV, JSON and XML readers.
+
+    The three parsed tables are written under ``out_dir/tables`` first, so the
+    files are parsed once for all the report's outputs.
+    """
+    tables = delivered.load_folder(spark, folder)
+    parsed = {"tickets": tables.tickets.drop("source_file"), "people": tables.people, "automobiles": tables.automobiles}
+    for name, df in parsed.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/tables/{name}")
+    read = {name: spark.read.parquet(f"{out_dir}/tables/{name}") for name in parsed}
+    return run_ticket_report(read["tickets"], read["people"], read["automobiles"], out_dir, as_of)

@@ -11,6 +11,14 @@ from ticketflow.sources.landing import (
     read_people_csv,
     read_tickets_json,
 )
+from ticketflow.sources.files import (
+    clean_headers,
+    flatten_tickets,
+    load_folder,
+    read_automobile_files,
+    read_people_files,
+    read_ticket_files,
+)
 from ticketflow.sources.tables import TicketTables, load_table, load_tables
 
 __all__ = [
@@ -18,6 +26,12 @@ __all__ = [
     "PEOPLE_FILES",
     "TICKET_FILES",
     "TicketTables",
+    "clean_headers",
+    "flatten_tickets",
+    "load_folder",
+    "read_automobile_files",
+    "read_people_files",
+    "read_ticket_files",
     "file_kind",
     "first_deliveries",
     "load_table",
