@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,18 +248,15 @@ def enriched_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_quarantine_invalid(tickets: DataFrame, out_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Write valid rows to ``out_dir/clean`` and invalid rows with labels to ``out_dir/quarantine``.
 
-    The tickets are validated once and the result persisted for the two
-    writes, so each row lands in exactly one table from a single evaluation.
+    The two tables come from two passes over the tickets with complementary
+    filters, so each row lands in exactly one of them. Reading the source
+    twice costs less than caching every ticket column between the writes.
     """
     spark = tickets.sparkSession
-    validated = quality.validate(tickets.select(*TICKET_COLUMNS), quality.ticket_rules(as_of))
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        validated.filter("is_valid").select(*TICKET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean")
-        validated.filter("NOT is_valid").select(*TICKET_COLUMNS, "validation_errors").write.mode(
-            "overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        validated.unpersist()
+    rules = quality.ticket_rules(as_of)
+    quality.valid_tickets(tickets, rules).select(*TICKET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    quality.invalid_tickets(tickets, rules).select(*TICKET_COLUMNS, "validation_errors").write.mode(
+        "overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
