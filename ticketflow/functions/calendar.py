@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketflow.functions.sqltext import sql_string
+
 # Accepted ticket time layouts: yyyy-MM-dd, optionally followed by " HH:mm:ss"
 # or "THH:mm:ss".
 TICKET_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
@@ -76,23 +78,19 @@ class EventTime:
         return self.year * 12 + self.month - 1
 
 
-def _sql_string(value: str) -> str:
-    """``value`` as a Spark SQL string literal (backslashes and quotes escaped)."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _parse_sql(text: str, layout: str | None = None) -> dict[str, str]:
+def _parse_sql(text: str, layout: str | None = None, valid: str | None = None) -> dict[str, str]:
     """Spark SQL expressions for the event time and its parts, from one text column.
 
     The text must match a layout exactly; the date and clock fields are then
     checked with integer arithmetic (month 1-12, day within the month, leap
     years, hour below 24, minute and second below 60). The fields are read
     only where the layout test passed, so every cast sees digits and none can
-    fail. The expressions are SQL text so that building them costs one call
-    into the JVM rather than one per function.
+    fail. ``layout`` and ``valid`` may name columns that already hold the
+    layout test and the full check. The expressions are SQL text so that
+    building them costs one call into the JVM rather than one per function.
     """
     t = f"`{text}`"
-    ok = layout if layout is not None else f"{t} RLIKE {_sql_string(TICKET_TIME_PATTERN)}"
+    ok = layout if layout is not None else f"{t} RLIKE {sql_string(TICKET_TIME_PATTERN)}"
 
     def num(start: int, length: int) -> str:
         return f"CAST(substring({t}, {start}, {length}) AS INT)"
@@ -103,14 +101,16 @@ def _parse_sql(text: str, layout: str | None = None) -> dict[str, str]:
     leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
     days = f"(CASE WHEN {mo} = 2 THEN (CASE WHEN {leap} THEN 29 ELSE 28 END) WHEN {mo} IN (4, 6, 9, 11) THEN 30 ELSE 31 END)"
     fields = f"{mo} BETWEEN 1 AND 12 AND {d} >= 1 AND {d} <= {days} AND {h} < 24 AND {mi} < 60 AND {sec} < 60"
-    valid = f"(CASE WHEN {ok} THEN ({fields}) ELSE false END)"
+    check = f"(CASE WHEN {ok} THEN ({fields}) ELSE false END)"
+    v = valid if valid is not None else check
     seconds = f"CAST(unix_date(make_date({y}, {mo}, {d})) AS BIGINT) * 86400 + {h} * 3600 + {mi} * 60 + {sec}"
     return {
-        "ts": f"CASE WHEN {valid} THEN timestamp_seconds({seconds}) END",
-        "year": f"CASE WHEN {valid} THEN {y} END",
-        "month": f"CASE WHEN {valid} THEN {mo} END",
-        "day": f"CASE WHEN {valid} THEN {d} END",
-        "hour": f"CASE WHEN {valid} THEN {h} END",
+        "valid": check,
+        "ts": f"CASE WHEN {v} THEN timestamp_seconds({seconds}) END",
+        "year": f"CASE WHEN {v} THEN {y} END",
+        "month": f"CASE WHEN {v} THEN {mo} END",
+        "day": f"CASE WHEN {v} THEN {d} END",
+        "hour": f"CASE WHEN {v} THEN {h} END",
     }
 
 
@@ -120,7 +120,7 @@ def event_time_parts(text: str = "ticket_time", layout: str | None = None) -> Ev
     ``layout`` may name a boolean column that already holds the layout test.
     """
     sql = _parse_sql(text, layout)
-    return EventTime(**{k: F.expr(v) for k, v in sql.items()})
+    return EventTime(**{k: F.expr(v) for k, v in sql.items() if k != "valid"})
 
 
 EVENT_COLUMNS = ["event_time", "event_year", "event_month", "event_day", "event_hour"]
@@ -138,9 +138,10 @@ def with_event_fields(df: DataFrame, text: str = "ticket_time") -> DataFrame:
     """
     if all(c in df.columns for c in EVENT_COLUMNS):
         return df
-    flagged = df.selectExpr("*", f"inline(array(struct(`{text}` RLIKE {_sql_string(TICKET_TIME_PATTERN)} AS _layout)))")
-    sql = _parse_sql(text, layout="_layout")
-    return flagged.selectExpr(
+    flagged = df.selectExpr("*", f"inline(array(struct(`{text}` RLIKE {sql_string(TICKET_TIME_PATTERN)} AS _layout)))")
+    checked = flagged.selectExpr("*", f"{_parse_sql(text, layout='_layout')['valid']} AS _valid")
+    sql = _parse_sql(text, layout="_layout", valid="_valid")
+    return checked.selectExpr(
         *[f"`{c}`" for c in df.columns],
         f"{sql['ts']} AS event_time",
         f"{sql['year']} AS event_year",

@@ -25,22 +25,26 @@ class FeeSchedule:
 DEFAULT_FEES = FeeSchedule()
 
 
-def fee(
-    school_zone: Column | str = "school_zone_ind",
-    work_zone: Column | str = "work_zone_ind",
-    schedule: FeeSchedule = DEFAULT_FEES,
-) -> Column:
-    """Integer fee for a ticket.
+def fee_sql(school_zone: str = "school_zone_ind", work_zone: str = "work_zone_ind",
+            schedule: FeeSchedule = DEFAULT_FEES) -> str:
+    """The fee as Spark SQL text.
 
     The null test comes first: in SQL ``true OR null`` is true, so testing the
     zones first would price a half-known ticket.
     """
-    s = F.col(school_zone) if isinstance(school_zone, str) else school_zone
-    w = F.col(work_zone) if isinstance(work_zone, str) else work_zone
+    s, w = f"`{school_zone}`", f"`{work_zone}`"
     return (
-        F.when(s.isNull() | w.isNull(), F.lit(schedule.unknown))
-        .when(s & w, F.lit(schedule.both))
-        .when(s | w, F.lit(schedule.one))
-        .otherwise(F.lit(schedule.neither))
-        .cast("int")
+        f"CAST(CASE WHEN {s} IS NULL OR {w} IS NULL THEN {schedule.unknown} "
+        f"WHEN {s} AND {w} THEN {schedule.both} "
+        f"WHEN {s} OR {w} THEN {schedule.one} "
+        f"ELSE {schedule.neither} END AS INT)"
     )
+
+
+def fee(
+    school_zone: str = "school_zone_ind",
+    work_zone: str = "work_zone_ind",
+    schedule: FeeSchedule = DEFAULT_FEES,
+) -> Column:
+    """Integer fee for a ticket, from the names of its two zone flag columns."""
+    return F.expr(fee_sql(school_zone, work_zone, schedule))

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.functions.calendar import EVENT_COLUMNS, event_fields, with_event_fields
+from ticketflow.functions.calendar import EVENT_COLUMNS, with_event_fields
+from ticketflow.functions.sqltext import sql_string
 from ticketflow.functions.numeric import percent
 
 # The date that "future" is judged against, unless a caller passes another.
@@ -28,18 +29,20 @@ MIN_YEAR = 2020
 
 @dataclass(frozen=True)
 class Rule:
-    """A validation rule: ``fires`` is true on rows that fail it.
+    """A validation rule: ``fires`` is a Spark SQL condition, true on rows that fail it.
 
     Rules that test the same derived value can share one evaluation of it: a
-    rule may carry ``entry`` (its label, or a partner's, or null) and
-    ``check`` (true when it and its partners pass), and a partner covered that
-    way is marked ``folded``. ``fires`` always states the rule on its own.
+    rule may carry ``entry`` (SQL giving its label, a partner's, or null) and
+    ``check`` (SQL, true when it and its partners pass), and a partner covered
+    that way is marked ``folded``. ``fires`` always states the rule on its own.
+    Conditions may use the ticket columns and the event fields added by
+    ``with_event_fields``.
     """
 
     label: str
-    fires: Column
-    entry: Column | None = None
-    check: Column | None = None
+    fires: str
+    entry: str | None = None
+    check: str | None = None
     folded: bool = False
 
 
@@ -50,26 +53,24 @@ def ticket_rules(as_of: dt.date = DEFAULT_AS_OF, min_year: int = MIN_YEAR) -> li
     rule; an empty ``ticket_time`` text is not null. "Future" compares years,
     so a later date within the ``as_of`` year passes.
     """
-    ev = event_fields()
     before, future = "Invalid year (before 2020)", "Invalid future date"
     if min_year != MIN_YEAR:
         before = f"Invalid year (before {min_year})"
     lo, hi = min_year, as_of.year
     # Both date rules read the year once: -1 before the window, 0 inside, 1 after.
-    side = F.coalesce(F.signum(F.floor((ev.year - F.lit(lo)) / F.lit(hi - lo + 1))).cast("int"), F.lit(0))
-    in_window = F.coalesce(F.abs(ev.year * 2 - F.lit(lo + hi)) <= F.lit(hi - lo), F.lit(True))
+    side = f"coalesce(CAST(signum(floor((event_year - {lo}) / {hi - lo + 1})) AS INT), 0)"
     return [
-        Rule("Missing ticket ID", F.col("id").isNull()),
-        Rule("Missing license plate", F.col("license_plate").isNull()),
-        Rule("Missing officer ID", F.col("officer_id").isNull()),
-        Rule("Missing speed limit", F.col("speed_limit").isNull()),
-        Rule("Missing timestamp", F.col("ticket_time").isNull()),
-        Rule(before, ev.year < F.lit(lo),
-             entry=F.element_at(F.array(F.lit(before), F.lit(None).cast("string"), F.lit(future)), side + 2),
-             check=in_window),
-        Rule(future, ev.year > F.lit(hi), folded=True),
-        Rule("Missing school zone indicator", F.col("school_zone_ind").isNull()),
-        Rule("Missing work zone indicator", F.col("work_zone_ind").isNull()),
+        Rule("Missing ticket ID", "id IS NULL"),
+        Rule("Missing license plate", "license_plate IS NULL"),
+        Rule("Missing officer ID", "officer_id IS NULL"),
+        Rule("Missing speed limit", "speed_limit IS NULL"),
+        Rule("Missing timestamp", "ticket_time IS NULL"),
+        Rule(before, f"event_year < {lo}",
+             entry=f"element_at(array({sql_string(before)}, CAST(NULL AS STRING), {sql_string(future)}), {side} + 2)",
+             check=f"coalesce(abs(event_year * 2 - {lo + hi}) <= {hi - lo}, true)"),
+        Rule(future, f"event_year > {hi}", folded=True),
+        Rule("Missing school zone indicator", "school_zone_ind IS NULL"),
+        Rule("Missing work zone indicator", "work_zone_ind IS NULL"),
     ]
 
 
@@ -79,17 +80,15 @@ def strict_ticket_rules(as_of: dt.date = DEFAULT_AS_OF) -> list[Rule]:
     Rule 10 fires when the reading is missing or not above zero, rule 11 when
     a ticket time is present but cannot be read.
     """
-    ev = event_fields()
-    reading = F.col("recorded_mph_over_limit")
     return ticket_rules(as_of) + [
-        Rule("Invalid speed reading", reading.isNull() | (reading <= 0)),
-        Rule("Invalid timestamp", F.col("ticket_time").isNotNull() & ev.ts.isNull()),
+        Rule("Invalid speed reading", "recorded_mph_over_limit IS NULL OR recorded_mph_over_limit <= 0"),
+        Rule("Invalid timestamp", "ticket_time IS NOT NULL AND event_time IS NULL"),
     ]
 
 
-def _fires(rule: Rule) -> Column:
+def _fires(rule: Rule) -> str:
     # A comparison against a null year is null; that rule does not fire.
-    return F.coalesce(rule.fires, F.lit(False))
+    return f"coalesce(({rule.fires}), false)"
 
 
 def error_labels(rules: list[Rule]) -> Column:
@@ -100,19 +99,17 @@ def error_labels(rules: list[Rule]) -> Column:
     which is a lambda function evaluated row by row outside generated code,
     ``array_except`` keeps the whole rule evaluation in generated code.
     """
-    entries = F.array(*[
-        r.entry if r.entry is not None else F.when(_fires(r), F.lit(r.label)) for r in rules if not r.folded
-    ])
-    return F.array_except(entries, F.array(F.lit(None).cast("string")))
+    entries = [
+        r.entry if r.entry is not None else f"CASE WHEN {_fires(r)} THEN {sql_string(r.label)} END"
+        for r in rules if not r.folded
+    ]
+    return F.expr(f"array_except(array({', '.join(entries)}), array(CAST(NULL AS STRING)))")
 
 
 def passes(rules: list[Rule]) -> Column:
     """True on rows where no rule fires; never null."""
-    cond = F.lit(True)
-    for r in rules:
-        if not r.folded:
-            cond = cond & (r.check if r.check is not None else ~_fires(r))
-    return cond
+    checks = [r.check if r.check is not None else f"NOT {_fires(r)}" for r in rules if not r.folded]
+    return F.expr(" AND ".join(f"({c})" for c in checks) or "true")
 
 
 def _with_fields(tickets: DataFrame) -> tuple[DataFrame, list[str]]:
