@@ -17,7 +17,7 @@ from ticketflow.functions.calendar import event_fields, with_event_fields
 from ticketflow.functions.fees import fee
 from ticketflow.operators import fees, merge, quality
 from ticketflow.operators.quality import DEFAULT_AS_OF
-from ticketflow.plans.workspace import new_work_dir
+from ticketflow.plans.workspace import new_work_dir, write_tables
 from ticketflow.sources import landing as landed
 from ticketflow.sources.tables import load_table
 from ticketflow.schemas import TICKET_COLUMNS
@@ -61,8 +61,7 @@ def run_ingest(landing: DataFrame, out_dir: str) -> DataFrame:
         "people": landed.read_people_csv(landing),
         "automobiles": landed.read_automobiles_xml(landing),
     }
-    for name, df in parsed.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    write_tables({f"{out_dir}/{name}": df for name, df in parsed.items()})
     counts = None
     for name in parsed:
         c = spark.read.parquet(f"{out_dir}/{name}").groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
@@ -79,9 +78,9 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_quarantine(landing: DataFrame, out_dir: str) -> DataFrame:
     """Write the quarantine list and the clean tables without the faulty records."""
     spark = landing.sparkSession
-    landed.quarantine_bad_records(landing).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    for name, df in landed.clean_records(landing).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
+    outputs = {f"{out_dir}/quarantine": landed.quarantine_bad_records(landing)}
+    outputs.update({f"{out_dir}/clean/{name}": df for name, df in landed.clean_records(landing).items()})
+    write_tables(outputs)
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
@@ -147,8 +146,7 @@ def load_new_ticket_files(landing: DataFrame, table_dir: str, max_files: int | N
             F.col("file_name").alias("source_file"),
             F.col("first_arrived_at").alias("loaded_at"),
         )
-        batch_files.select("file_name", "first_arrived_at").write.mode("overwrite").parquet(f"{batch}/files")
-        rows.write.mode("overwrite").parquet(f"{batch}/tickets")
+        write_tables({f"{batch}/files": batch_files.select("file_name", "first_arrived_at"), f"{batch}/tickets": rows})
         # The batch-level marker is written last; until it exists the batch does not count.
         fs, marker = _hadoop_fs(spark, f"{batch}/_SUCCESS")
         fs.create(marker, True).close()
@@ -254,9 +252,10 @@ def run_quarantine_invalid(tickets: DataFrame, out_dir: str, as_of: dt.date = DE
     """
     spark = tickets.sparkSession
     rules = quality.ticket_rules(as_of)
-    quality.valid_tickets(tickets, rules).select(*TICKET_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean")
-    quality.invalid_tickets(tickets, rules).select(*TICKET_COLUMNS, "validation_errors").write.mode(
-        "overwrite").parquet(f"{out_dir}/quarantine")
+    write_tables({
+        f"{out_dir}/clean": quality.valid_tickets(tickets, rules).select(*TICKET_COLUMNS),
+        f"{out_dir}/quarantine": quality.invalid_tickets(tickets, rules).select(*TICKET_COLUMNS, "validation_errors"),
+    })
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 

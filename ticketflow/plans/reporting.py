@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ticketflow.operators import integrity, quality
 from ticketflow.operators.quality import DEFAULT_AS_OF
 from ticketflow.operators.report import answers
-from ticketflow.plans.workspace import new_work_dir
+from ticketflow.plans.workspace import new_work_dir, write_tables
 from ticketflow.sources import files as delivered
 from ticketflow.sources import landing as landed
 from ticketflow.sources.tables import load_table
@@ -53,8 +53,7 @@ def run_ticket_report(
             "plate_integrity": integrity.plate_integrity(validated, automobiles),
             "answers": answers(valid, people, automobiles),
         }
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        write_tables({f"{out_dir}/{name}": df for name, df in outputs.items()})
     finally:
         validated.unpersist()
     return spark.read.parquet(f"{out_dir}/answers")
@@ -84,8 +83,7 @@ def run_landing_ticket_report(landing: DataFrame, out_dir: str, as_of: dt.date =
         "people": landed.read_people_csv(landing),
         "automobiles": landed.read_automobiles_xml(landing),
     }
-    for name, df in parsed.items():
-        df.drop("file_name").write.mode("overwrite").parquet(f"{out_dir}/tables/{name}")
+    write_tables({f"{out_dir}/tables/{name}": df.drop("file_name") for name, df in parsed.items()})
     tables = {name: spark.read.parquet(f"{out_dir}/tables/{name}") for name in parsed}
     return run_ticket_report(tables["tickets"], tables["people"], tables["automobiles"], out_dir, as_of)
 
@@ -104,7 +102,6 @@ def run_folder_ticket_report(spark: SparkSession, folder: str, out_dir: str, as_
     """
     tables = delivered.load_folder(spark, folder)
     parsed = {"tickets": tables.tickets.drop("source_file"), "people": tables.people, "automobiles": tables.automobiles}
-    for name, df in parsed.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/tables/{name}")
+    write_tables({f"{out_dir}/tables/{name}": df for name, df in parsed.items()})
     read = {name: spark.read.parquet(f"{out_dir}/tables/{name}") for name in parsed}
     return run_ticket_report(read["tickets"], read["people"], read["automobiles"], out_dir, as_of)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def write_tables(outputs: dict[str, DataFrame], mode: str = "overwrite") -> None:
+    """Write independent DataFrames as Parquet, submitting the jobs concurrently.
+
+    Keys are output paths. Each write is its own Spark job; submitting them
+    together lets the scheduler fill slots that one job alone leaves idle.
+    Any failed write raises once all writes have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not outputs:
+        return
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = [pool.submit(df.write.mode(mode).parquet, path) for path, df in outputs.items()]
+    for f in futures:
+        f.result()
