@@ -20,7 +20,7 @@ from ticketflow.operators.quality import DEFAULT_AS_OF
 from ticketflow.plans.workspace import new_work_dir, write_tables
 from ticketflow.sources import landing as landed
 from ticketflow.sources.tables import load_table
-from ticketflow.schemas import TICKET_COLUMNS
+from ticketflow.schemas import TICKET_COLUMNS, TICKETS
 
 # ------------------------------------------------------------ parsing landed files
 
@@ -90,6 +90,9 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ incremental ticket loading
 
+# Each batch folder lists the file names it loaded, with their first arrival.
+LOADED_FILES = "file_name string, first_arrived_at timestamp"
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -128,7 +131,7 @@ def load_new_ticket_files(landing: DataFrame, table_dir: str, max_files: int | N
     batches = committed_batches(spark, table_dir)
     files = landed._of_kind(landed.first_deliveries(landing), landed.TICKET_FILES)
     if batches:
-        done = spark.read.parquet(*[f"{b}/files" for b in batches]).select("file_name").distinct()
+        done = spark.read.schema(LOADED_FILES).parquet(*[f"{b}/files" for b in batches]).select("file_name").distinct()
         files = files.join(done, "file_name", "left_anti")
     if max_files is not None:
         # The earliest arrivals among the new names; only names and times are ordered.
@@ -156,8 +159,9 @@ def load_new_ticket_files(landing: DataFrame, table_dir: str, max_files: int | N
 
 
 def read_incremental_tickets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The incrementally loaded ticket table: the tickets of every committed batch."""
     batches = committed_batches(spark, table_dir)
-    return spark.read.parquet(*[f"{b}/tickets" for b in batches]).select(*TICKET_COLUMNS)
+    return spark.read.schema(TICKETS).parquet(*[f"{b}/tickets" for b in batches]).select(*TICKET_COLUMNS)
 
 
 def incremental_ticket_ingest(spark: SparkSession, tables_dir: str, files_per_run: int = 3) -> DataFrame:
