@@ -26,14 +26,17 @@ from ticketflow.schemas import TICKET_COLUMNS, TICKETS
 
 
 def read_tickets_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flat row per ticket element of each landed ticket file."""
     return landed.read_tickets_json(load_table(spark, tables_dir, "landing_files"))
 
 
 def read_people_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per person line of each landed people file."""
     return landed.read_people_csv(load_table(spark, tables_dir, "landing_files"))
 
 
 def read_automobiles_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per automobile element of each landed vehicle file."""
     return landed.read_automobiles_xml(load_table(spark, tables_dir, "landing_files"))
 
 
@@ -72,6 +75,7 @@ def run_ingest(landing: DataFrame, out_dir: str) -> DataFrame:
 
 
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route every landed file to its loader, write the three tables and return a per-file manifest."""
     return run_ingest(load_table(spark, tables_dir, "landing_files"), new_work_dir(spark, "ingest"))
 
 
@@ -85,6 +89,7 @@ def run_quarantine(landing: DataFrame, out_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files and records the loaders cannot read cleanly, with reason and count."""
     return run_quarantine(load_table(spark, tables_dir, "landing_files"), new_work_dir(spark, "quarantine"))
 
 
@@ -179,6 +184,7 @@ def incremental_ticket_ingest(spark: SparkSession, tables_dir: str, files_per_ru
 
 
 def upsert_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ticket table merged with the landed ticket files, latest version per ticket id."""
     out = new_work_dir(spark, "tickets_merged")
     merged = merge.upsert_tickets(
         load_table(spark, tables_dir, "tickets"), landed.landed_tickets(load_table(spark, tables_dir, "landing_files"))
@@ -188,6 +194,7 @@ def upsert_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The people register merged with the landed people files, latest record per person id."""
     out = new_work_dir(spark, "people_merged")
     files = landed._of_kind(landed.first_deliveries(load_table(spark, tables_dir, "landing_files")), landed.PEOPLE_FILES)
     merged = merge.upsert_people(load_table(spark, tables_dir, "people"), landed.people_records(files))
@@ -196,6 +203,7 @@ def upsert_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_automobiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vehicle register with re-delivered plates replaced by their latest landed row."""
     out = new_work_dir(spark, "automobiles_merged")
     files = landed._of_kind(
         landed.first_deliveries(load_table(spark, tables_dir, "landing_files")), landed.AUTOMOBILE_FILES
@@ -241,6 +249,7 @@ def run_enriched(tickets: DataFrame, automobiles: DataFrame, people: DataFrame,
 
 
 def enriched_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid tickets with event time, calendar parts, fee and owner, written partitioned by year and month."""
     return run_enriched(
         load_table(spark, tables_dir, "tickets"), load_table(spark, tables_dir, "automobiles"),
         load_table(spark, tables_dir, "people"), new_work_dir(spark, "enriched_tickets"),
@@ -264,4 +273,5 @@ def run_quarantine_invalid(tickets: DataFrame, out_dir: str, as_of: dt.date = DE
 
 
 def quarantine_invalid_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid tickets written to a clean table, invalid ones with labels to a quarantine table."""
     return run_quarantine_invalid(load_table(spark, tables_dir, "tickets"), new_work_dir(spark, "ticket_split"))
