@@ -21,7 +21,10 @@ def odd(data_dir):
 def test_people_csv_round_trip(spark, odd, tmp_path):
     people = spark.read.parquet(f"{odd}/people.parquet")
     out = tmp_path / "delivery" / "20240101000000_people_1.csv"
-    people.coalesce(1).write.options(sep="|", header=True, quoteAll=True, escape='"').csv(str(out))
+    # The CSV writer trims values unless told not to; names here end in spaces on purpose.
+    people.coalesce(1).write.options(
+        sep="|", header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(str(out))
     got = files.read_people_files(spark, f"{out}/*.csv").select(*PEOPLE_COLUMNS)
     # With every field quoted, a null text value is written as "" and reads back as empty text,
     # since quoted values are kept exactly; a null birth date reads back as null.
