@@ -9,6 +9,7 @@ their output folder as an argument.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def run_ingest(landing: DataFrame, out_dir: str) -> DataFrame:
         c = spark.read.parquet(f"{out_dir}/{name}").groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
         counts = c if counts is None else counts.unionByName(c)
     files = landed.first_deliveries(landing).select("file_name", "first_arrived_at", "deliveries")
-    manifest(files, counts).write.mode("overwrite").parquet(f"{out_dir}/manifest")
+    manifest(files, counts).write.parquet(f"{out_dir}/manifest")
     return spark.read.parquet(f"{out_dir}/manifest")
 
 
@@ -106,9 +107,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Batch folders of ``table_dir`` whose write finished (they hold ``_SUCCESS``).
+    """Batch folders of ``table_dir`` whose write finished (they hold ``_SUCCESS``), in load order.
 
-    Only folder names are listed, one per run, never table data.
+    Only folder names are listed, one per run, never table data. A folder
+    left by a run that stopped before committing has no marker and is
+    ignored; it is never removed.
     """
     fs, root = _hadoop_fs(spark, table_dir)
     if not fs.exists(root):
@@ -128,8 +131,9 @@ def load_new_ticket_files(landing: DataFrame, table_dir: str, max_files: int | N
     A run takes the earliest-arriving ``max_files`` new file names (all when
     ``None``), skipping names whose tickets are already in a committed batch,
     and writes them as one new batch folder. A batch counts only once its
-    write has committed, so a run that stops midway leaves nothing behind:
-    the next run writes the same batch again. Unreadable files add no rows
+    write has committed, so a run that stops midway leaves only an
+    uncommitted folder, which readers ignore; the next run loads the same
+    files into a new folder. Unreadable files add no rows
     but are still recorded as loaded in the batch's file list.
     """
     spark = landing.sparkSession
@@ -143,7 +147,8 @@ def load_new_ticket_files(landing: DataFrame, table_dir: str, max_files: int | N
         first = files.select("file_name", "first_arrived_at").orderBy("first_arrived_at", "file_name").limit(max_files)
         files = files.join(first.select("file_name"), "file_name", "left_semi")
     batch_files = files
-    batch = f"{table_dir.rstrip('/')}/batch={len(batches):06d}"
+    # Each attempt gets a new folder, so a retry never touches what an earlier attempt left.
+    batch = f"{table_dir.rstrip('/')}/batch={len(batches):06d}-{uuid.uuid4().hex}"
     batch_files = batch_files.cache()
     try:
         n = batch_files.count()
@@ -189,7 +194,7 @@ def upsert_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = merge.upsert_tickets(
         load_table(spark, tables_dir, "tickets"), landed.landed_tickets(load_table(spark, tables_dir, "landing_files"))
     )
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -198,7 +203,7 @@ def upsert_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "people_merged")
     files = landed._of_kind(landed.first_deliveries(load_table(spark, tables_dir, "landing_files")), landed.PEOPLE_FILES)
     merged = merge.upsert_people(load_table(spark, tables_dir, "people"), landed.people_records(files))
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -209,7 +214,7 @@ def upsert_automobiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         landed.first_deliveries(load_table(spark, tables_dir, "landing_files")), landed.AUTOMOBILE_FILES
     )
     merged = merge.upsert_automobiles(load_table(spark, tables_dir, "automobiles"), landed.automobile_records(files))
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -240,7 +245,7 @@ def run_enriched(tickets: DataFrame, automobiles: DataFrame, people: DataFrame,
     spark = tickets.sparkSession
     table = enriched(quality.valid_tickets(tickets, quality.ticket_rules(as_of)), automobiles, people)
     # Rows are grouped by partition value first so each task writes few files.
-    table.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(out_dir)
+    table.repartition("year", "month").write.partitionBy("year", "month").parquet(out_dir)
     return spark.read.parquet(out_dir).select(
         "id", "license_plate", "officer_id", "recorded_mph_over_limit", "speed_limit",
         "event_time", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),

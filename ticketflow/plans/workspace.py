@@ -30,18 +30,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def write_tables(outputs: dict[str, DataFrame], mode: str = "overwrite") -> None:
+def write_tables(outputs: dict[str, DataFrame]) -> None:
     """Write independent DataFrames as Parquet, submitting the jobs concurrently.
 
-    Keys are output paths. Each write is its own Spark job; submitting them
-    together lets the scheduler fill slots that one job alone leaves idle.
-    Any failed write raises once all writes have finished.
+    Keys are output paths, which must not exist yet: nothing already there is
+    replaced. Each write is its own Spark job; submitting them together lets
+    the scheduler fill slots that one job alone leaves idle. Any failed write
+    raises once all writes have finished.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     if not outputs:
         return
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        futures = [pool.submit(df.write.mode(mode).parquet, path) for path, df in outputs.items()]
+        futures = [pool.submit(df.write.parquet, path) for path, df in outputs.items()]
     for f in futures:
         f.result()

@@ -3,7 +3,7 @@
 Every job reads a streaming DataFrame, keeps its progress and state in a
 checkpoint folder, and writes sinks that stay exactly-once across restarts:
 either Spark's file sink, whose commit log records each micro-batch, or
-``foreachBatch`` writes into one folder per batch id that a replayed batch
-overwrites. A ``read_*`` function next to each job turns its sinks into the
+``foreachBatch`` writes into a new folder per batch attempt, of which readers
+take one committed attempt per batch id. A ``read_*`` function next to each job turns its sinks into the
 final result as a batch DataFrame.
 """

@@ -1,39 +1,66 @@
-"""Per-batch sink folders and change logs for ``foreachBatch`` writers."""
+"""Per-batch sink folders and change logs for ``foreachBatch`` writers.
+
+Each micro-batch attempt writes into a new folder, ``batch_id=N/attempt=<id>``,
+and Spark marks the folder with ``_SUCCESS`` when the write commits. A batch
+replayed after a restart has the same id and content, so readers take one
+committed attempt per batch id; folders of attempts that stopped midway are
+ignored and never removed.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> None:
-    """Write one micro-batch to ``sink_dir/batch_id=N``.
+def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> str:
+    """Write one micro-batch attempt into its own folder and return the folder."""
+    path = f"{sink_dir.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
 
-    A micro-batch replayed after a restart has the same id and content, so
-    overwriting its folder keeps the sink exactly-once.
-    """
-    df.write.mode("overwrite").parquet(f"{sink_dir.rstrip('/')}/batch_id={batch_id}")
 
+def committed_attempts(spark: SparkSession, sink_dir: str) -> list[str]:
+    """One committed attempt folder per batch id under ``sink_dir``.
 
-def _has_batches(spark: SparkSession, sink_dir: str) -> bool:
+    Only folder names are listed, never data.
+    """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(sink_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path) and any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(path))
+    root = jvm.org.apache.hadoop.fs.Path(sink_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    chosen = []
+    for batch in fs.listStatus(root):
+        if not (batch.isDirectory() and batch.getPath().getName().startswith("batch_id=")):
+            continue
+        done = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(batch.getPath())
+            if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            chosen.append(done[0])
+    return sorted(chosen)
 
 
 def read_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
     """Every row written by ``write_batch`` under ``sink_dir``, with its ``batch_id``."""
-    if not _has_batches(spark, sink_dir):
+    paths = committed_attempts(spark, sink_dir)
+    if not paths:
         return spark.createDataFrame([], f"{schema}, batch_id int")
-    return spark.read.schema(f"{schema}, batch_id int").parquet(sink_dir)
+    rows = spark.read.schema(schema).parquet(*paths)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("int")
+    return rows.withColumn("batch_id", batch)
 
 
 def latest_changes(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The last written values of each key in a change log of updated rows.
 
-    ``max_by`` over the batch id is an aggregate that combines map-side; it
-    needs no window over a key's history.
+    ``max`` over a struct led by the batch id is an aggregate that combines
+    map-side; it needs no window over a key's history.
     """
     latest = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("_last")
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col("_last")[v].alias(v) for v in values])
