@@ -89,3 +89,18 @@ def test_strict_rules_add_reading_and_time_checks(spark):
     assert got["e5"] == ["Invalid timestamp"]
     assert got["e6"] == ["Invalid speed reading"]
     assert got["e1"] == []
+
+
+def test_missing_keys_flag_near_matches_and_other_roles(spark):
+    tickets, people, autos = edge_tables(spark)
+    # Made-up extra tickets: a plate typed in lower case without its space, and an unknown officer id.
+    extra = spark.createDataFrame(
+        [("e9", "cd34", "O3", 7, False, 30, "2022-01-01", False, "f2", None),
+         ("e10", "QQ 11", "X9", 7, False, 30, "2022-01-01", False, "f2", None)],
+        TICKETS,
+    )
+    all_tickets = tickets.unionByName(extra)
+    plates = {r.license_plate: (r.ticket_count, r.near_match) for r in integrity.missing_plates(all_tickets, autos).collect()}
+    assert plates == {"ZZ 99": (1, False), "cd34": (1, True), "QQ 11": (1, False)}
+    officers = {r.officer_id: (r.ticket_count, r.in_people) for r in integrity.missing_officers(all_tickets, people).collect()}
+    assert officers == {"O3": (2, True), "X9": (1, False)}
