@@ -104,3 +104,26 @@ def test_missing_keys_flag_near_matches_and_other_roles(spark):
     assert plates == {"ZZ 99": (1, False), "cd34": (1, True), "QQ 11": (1, False)}
     officers = {r.officer_id: (r.ticket_count, r.in_people) for r in integrity.missing_officers(all_tickets, people).collect()}
     assert officers == {"O3": (2, True), "X9": (1, False)}
+
+
+def test_late_arrival_boundary_and_load_audit(spark):
+    import datetime as dt
+
+    from ticketflow.operators import profiling
+
+    t0 = dt.datetime(2024, 3, 1, 12, 0, 0)
+    seven = dt.timedelta(days=7)
+    rows = [
+        ("L1", "P", "O1", 5, False, 30, "2024-03-01 12:00:00", False, "f1", t0 + seven),
+        ("L2", "P", "O1", 5, False, 30, "2024-03-01 12:00:00", False, "f1", t0 + seven + dt.timedelta(microseconds=1)),
+        ("L3", "P", "O1", 5, False, 30, "N/A", False, "f1", t0 + seven),
+        (None, "P", "O1", 5, False, 30, "2024-02-01", False, "f1", t0 + seven),
+    ]
+    df = spark.createDataFrame(rows, TICKETS)
+    late = profiling.late_arrivals(df).collect()
+    assert [(r.load_date, r.loaded_tickets, r.late_tickets, r.unparsed, r.max_lag_days) for r in late] == [
+        (dt.date(2024, 3, 8), 4, 2, 1, 36)
+    ]
+    audit = profiling.load_audit(df).collect()[0]
+    assert (audit.rows, audit.distinct_ids, audit.null_ids, audit.unparsed_times) == (4, 3, 1, 1)
+    assert (audit.min_event_time, audit.max_event_time) == (dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1, 12))
