@@ -78,3 +78,24 @@ def test_audit_sample_bounds_and_repeatability(spark, data_dir):
         k = k_by.get(officer, 0)
         assert abs(k - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99) + 2
     assert sorted(map(tuple, s.collect()), key=str) == sorted(map(tuple, estimates.audit_sample(valid).collect()), key=str)
+
+
+def test_load_latency_quantiles_within_rank_error(spark, data_dir):
+    from ticketflow.functions.calendar import with_event_fields
+
+    t = load_tables(spark, f"{data_dir}/sf0.01")
+    ev = with_event_fields(t.tickets).filter("event_time IS NOT NULL")
+    rows = ev.select(
+        F.year(F.to_utc_timestamp("loaded_at", spark.conf.get("spark.sql.session.timeZone"))).alias("y"),
+        F.month(F.to_utc_timestamp("loaded_at", spark.conf.get("spark.sql.session.timeZone"))).alias("m"),
+        F.floor((F.unix_micros("loaded_at") - F.unix_micros("event_time")) / 1_000_000).alias("lat"),
+    ).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.y, r.m), []).append(r.lat)
+    got = estimates.approx_load_latency_quantiles(t.tickets).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = groups[(r.load_year, r.load_month)]
+        assert r.n == len(vals)
+        assert _rank_ok(vals, 0.5, r.p50_seconds) and _rank_ok(vals, 0.95, r.p95_seconds)
