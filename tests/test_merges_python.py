@@ -100,3 +100,15 @@ def test_rollup_of_no_tickets_has_a_zero_total(spark):
 def test_kinds_of_stored_landing_files(odd):
     _, first = odd
     assert {_kind(n) for n in first} >= {"tickets", "people", "automobiles", None}
+
+
+def test_ticket_merge_rerun_changes_nothing(spark, odd):
+    from ticketflow.operators import merge
+    from ticketflow.sources import landing
+
+    d, _ = odd
+    tickets = spark.read.parquet(f"{d}/tickets.parquet")
+    landed = landing.landed_tickets(spark.read.parquet(f"{d}/landing_files.parquet"))
+    once = merge.upsert_tickets(tickets, landed)
+    twice = merge.upsert_tickets(once, landed)
+    assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
