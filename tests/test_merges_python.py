@@ -112,3 +112,19 @@ def test_ticket_merge_rerun_changes_nothing(spark, odd):
     once = merge.upsert_tickets(tickets, landed)
     twice = merge.upsert_tickets(once, landed)
     assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
+
+
+def test_register_merges_rerun_changes_nothing(spark, odd):
+    from ticketflow.operators import merge
+    from ticketflow.sources import landing
+
+    d, _ = odd
+    files = landing.first_deliveries(spark.read.parquet(f"{d}/landing_files.parquet"))
+    people_landed = landing.people_records(landing._of_kind(files, landing.PEOPLE_FILES))
+    autos_landed = landing.automobile_records(landing._of_kind(files, landing.AUTOMOBILE_FILES))
+    people_once = merge.upsert_people(spark.read.parquet(f"{d}/people.parquet"), people_landed)
+    autos_once = merge.upsert_automobiles(spark.read.parquet(f"{d}/automobiles.parquet"), autos_landed)
+    assert Counter(tuple(r) for r in merge.upsert_people(people_once, people_landed).collect()) == \
+        Counter(tuple(r) for r in people_once.collect())
+    assert Counter(tuple(r) for r in merge.upsert_automobiles(autos_once, autos_landed).collect()) == \
+        Counter(tuple(r) for r in autos_once.collect())
