@@ -41,6 +41,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Texts with their labels, for fitting a model: about ``most`` rows at most, drawn by a hash of ``doc_id``.
+
+    The draw is made among the labels, so its size is bounded before it meets
+    the documents, and no text is moved for the join.
+    """
+    share = min(1.0, most / max(1, labels.count()))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return written(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every node in ``links(a, b)``: rows ``(node, component)``.
 
