@@ -59,28 +59,34 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 @functools.cache
-def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Random draws of the sampling scheme, looked up by hash, and a hash multiplier per draw."""
+def _variates() -> tuple[np.ndarray, np.ndarray]:
+    """Random terms of the sampling scheme, looked up by hash, and a hash multiplier per draw.
+
+    With gamma variates ``r`` and ``c`` and a uniform ``b``, a shingle of weight
+    ``w`` stands at ``step = floor(ln w / r + b)``, and the smallest
+    ``ln c - r * (step - b + 1)`` is drawn.
+    """
     draw = np.random.default_rng(11)
     size = 1 << 16
-    r, c, b = draw.gamma(2, 1, size), np.log(draw.gamma(2, 1, size)), draw.random(size)
+    r, c, b = draw.gamma(2, 1, size), draw.gamma(2, 1, size), draw.random(size)
     odd = draw.integers(1 << 62, size=BANDS * DRAWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    return r.astype(np.float32), c.astype(np.float32), b.astype(np.float32), odd
+    return np.stack([1 / r, b, r, np.log(c) + r * (b - 1)], axis=1).astype(np.float32), odd
 
 
 def signature(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One 32-bit draw per hash function from distinct shingles in ascending order."""
-    r_all, c_all, b_all, odd = _variates()
-    out = np.empty(len(odd), dtype=np.uint32)
+    terms, odd = _variates()
     logs = np.log(weights).astype(np.float32)
-    for k, multiplier in enumerate(odd):
-        at = (found * multiplier) >> np.uint64(48)
-        r = r_all[at]
-        step = np.floor(logs / r + b_all[at])
-        best = int(np.argmin(c_all[at] - r * (step - b_all[at] + 1)))
-        mixed = (int(found[best]) ^ (int(step[best]) * 0x9E3779B1)) * int(multiplier)
-        out[k] = (mixed >> 32) & 0xFFFFFFFF
-    return out
+    drawn = []
+    together = max(1, 16384 // len(found))
+    for low in range(0, len(odd), together):
+        multipliers = odd[low : low + together]
+        at = terms.take(((found * multipliers[:, None]) >> np.uint64(48)).astype(np.intp), axis=0)
+        steps = np.floor(logs * at[..., 0] + at[..., 1])
+        best = (at[..., 3] - at[..., 2] * steps).argmin(axis=1)
+        step = steps[np.arange(len(best)), best].astype(np.int64).astype(np.uint64)
+        drawn.append((found[best] ^ (step * BASE)) * multipliers >> np.uint64(32))
+    return np.concatenate(drawn).astype(np.uint32)
 
 
 def rarity(documents: DataFrame) -> np.ndarray:
