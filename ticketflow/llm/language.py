@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 STRETCH = 40
+#: Log-likelihood that a further language must gain.
+PENALTY = 12.0
 #: Runs of anything but letters: digits, marks and white space say nothing of a language.
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 LETTER = r"\p{L}"
@@ -86,7 +88,16 @@ def mixture(likelihoods: np.ndarray, penalty: float) -> dict[int, float]:
     return dict(zip(chosen, share.tolist(), strict=True))
 
 
-def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], penalty: float = 12.0) -> DataFrame:
+def _languages(text: str | None, known: list[str], table: np.ndarray, penalty: float = PENALTY) -> list[tuple[str, float]]:
+    """Languages of a text and their shares, largest first; none for a text without letters."""
+    grams = trigrams(text or "")
+    if not len(grams) or not known:
+        return []
+    stretches = np.add.reduceat(table[grams], np.arange(0, len(grams), STRETCH), axis=0, dtype=np.float64)
+    return sorted(((known[k], v) for k, v in mixture(stretches, penalty).items()), key=lambda x: (-x[1], x[0]))
+
+
+def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], penalty: float = PENALTY) -> DataFrame:
     """Per document: ``doc_id, lang_pred, score, languages``.
 
     ``languages`` maps each language found to its share of the text;
@@ -99,17 +110,8 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], penalty:
     schema = "doc_id long, lang_pred string, score double, languages map<string,double>"
 
     def guess(batches):
-        table = shared.value
         for batch in batches:
-            out = []
-            for text in batch.column(1):
-                grams = trigrams(text.as_py() or "")
-                if len(grams) < 1 or not known:
-                    out.append([])
-                    continue
-                stretches = np.add.reduceat(table[grams], np.arange(0, len(grams), STRETCH), axis=0, dtype=np.float64)
-                found = mixture(stretches, penalty)
-                out.append(sorted(((known[k], v) for k, v in found.items()), key=lambda x: (-x[1], x[0])))
+            out = [_languages(text.as_py(), known, shared.value, penalty) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -121,3 +123,19 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], penalty:
             )
 
     return documents.select("doc_id", "text").mapInArrow(guess, schema)
+
+
+def in_one_language(documents: DataFrame, model: tuple[list[str], np.ndarray], least: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, of which one language of the model fills at least ``least``.
+
+    Null and empty texts and texts without letters go.
+    """
+    known, likelihoods = model
+    shared = documents.sparkSession.sparkContext.broadcast(np.ascontiguousarray(likelihoods.T))
+
+    def keep(batches):
+        for batch in batches:
+            found = [_languages(text.as_py(), known, shared.value) for text in batch.column("text")]
+            yield batch.filter(pa.array([bool(x) and x[0][1] >= least - 1e-9 for x in found], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
