@@ -13,6 +13,7 @@ the UTC epoch.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from ticketflow.functions.sqltext import sql_string
 
 # Accepted ticket time layouts: yyyy-MM-dd, optionally followed by " HH:mm:ss"
 # or "THH:mm:ss".
-TICKET_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
+TICKET_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?\z"
 
 # English three-letter month names, January first.
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -168,6 +169,29 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Whole seconds from ``earlier`` to ``later``, rounded down."""
-    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("long")
+# Ticket time layouts that devices send, in the order in which they are tried.
+TICKET_TIME_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy HH:mm")
+
+
+def times_by_layout(tickets: DataFrame, layouts: tuple[str, ...] = TICKET_TIME_LAYOUTS) -> DataFrame:
+    """``id, ticket_time, event_time, layout``: each time text read in UTC by the first layout it fits.
+
+    A layout is written with ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss`` and
+    separators; parts it lacks are 0. A text fits if it has exactly these digits and
+    separators and names a real date and time.
+    """
+    text, found = F.col("ticket_time"), F.lit(None).cast("struct<event_time:timestamp,layout:string>")
+    for layout in reversed(layouts):
+        pattern = "^" + re.sub("[yMdHms]", "[0-9]", re.sub(r"[^\w\s:/-]", lambda m: re.escape(m[0]), layout)) + r"\z"
+
+        def part(letters: str, layout: str = layout) -> Column:
+            at = layout.find(letters)
+            return F.lit(0) if at < 0 else F.substring(text, at + 1, len(letters)).try_cast("int")
+
+        hour, minute, second = part("HH"), part("mm"), part("ss")
+        day = F.try_to_date(F.format_string("%04d-%02d-%02d", part("yyyy"), part("MM"), part("dd")), "yyyy-MM-dd")
+        seconds = F.unix_date(day).cast("long") * 86400 + hour * 3600 + minute * 60 + second
+        fits = text.rlike(pattern) & (hour < 24) & (minute < 60) & (second < 60) & day.isNotNull()
+        read = F.struct(F.timestamp_seconds(seconds).alias("event_time"), F.lit(layout).alias("layout"))
+        found = F.when(fits, read).otherwise(found)
+    return tickets.select("id", "ticket_time", found.alias("_read")).select("id", "ticket_time", "_read.*")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketflow.functions.calendar import event_fields, with_event_fields
+from ticketflow.functions.calendar import event_fields, utc_date, with_event_fields
 from ticketflow.functions.fees import DEFAULT_FEES, FeeSchedule, fee
 from ticketflow.operators.ranking import rank_by_value, top_k
 
@@ -171,3 +171,52 @@ def repeat_offender_plates(valid: DataFrame, min_tickets: int = 10) -> DataFrame
         )
         .filter(F.col("ticket_count") >= min_tickets)
     )
+
+
+def minor_owner_tickets(valid: DataFrame, automobiles: DataFrame, people: DataFrame, adult_age: int = 18) -> DataFrame:
+    """Tickets of owners younger than ``adult_age`` on the ticket's day; a negative age is a birth after the ticket.
+
+    The registers are joined first and reduced to owners who could have been
+    minors at any ticket: a ticket meets only those.
+    """
+    born = people.where("date_of_birth IS NOT NULL").select(
+        F.col("id").alias("person_id"), "first_name", "last_name", "date_of_birth"
+    )
+    owners = automobiles.select("license_plate", "person_id").join(born, "person_id")
+    ev = event_fields()
+    later = F.struct(ev.month, ev.day) < F.struct(F.month("date_of_birth"), F.dayofmonth("date_of_birth"))
+    tickets = with_event_fields(valid).where("event_time IS NOT NULL").withColumn("fee", fee())
+    aged = tickets.join(owners, "license_plate").withColumn("age", ev.year - F.year("date_of_birth") - later.cast("int"))
+    return aged.where(F.col("age") < adult_age).select(
+        "id", "license_plate", "event_time", *OWNER_KEY, "date_of_birth", "age", "fee"
+    )
+
+
+def fees_by_registration(valid: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Tickets and fees per registration of every plate that had two or more owners.
+
+    A ticket falls to the plate's latest registration on or before its UTC date,
+    ties to the greatest ``registration_id``. Tickets are summed per plate and day
+    before they meet the registrations, and only plates with several owners take part.
+    """
+    owned = registrations.groupBy("license_plate").agg(F.countDistinct("person_id").alias("owners"))
+    several = registrations.join(owned.where("owners > 1").select("license_plate"), "license_plate")
+    days = (
+        with_event_fields(valid).where("event_time IS NOT NULL")
+        .groupBy("license_plate", utc_date("event_time").alias("day"))
+        .agg(F.sum(fee()).alias("fees"), F.count(F.lit(1)).alias("n"))
+    )
+    in_force = F.max(F.struct("registered_on", "registration_id"))["registration_id"].alias("registration_id")
+    charged = (
+        days.join(several.select("license_plate", "registered_on", "registration_id"), "license_plate")
+        .where("registered_on <= day")
+        .groupBy("license_plate", "day", "fees", "n")
+        .agg(in_force)
+        .groupBy("registration_id")
+        .agg(F.sum("n").alias("n"), F.sum("fees").alias("fees"))
+    )
+    return several.join(charged, "registration_id", "left").select(
+        "registration_id", "license_plate", "person_id", "registered_on",
+        F.coalesce("n", F.lit(0)).cast("long").alias("ticket_count"),
+        F.coalesce("fees", F.lit(0)).cast("long").alias("total_fees"),
+    )

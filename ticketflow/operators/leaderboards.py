@@ -113,3 +113,22 @@ def officer_zone_mix(valid: DataFrame, people: DataFrame) -> DataFrame:
     return per_id.join(officer_multiplicity(people), "officer_id").select(
         "officer_id", *[(F.col(p) * F.col("_mult")).alias(p) for p in parts]
     )
+
+
+def plate_concentration(valid: DataFrame) -> DataFrame:
+    """Per ``officer_id``, its tickets, its most-ticketed plate and that plate's share.
+
+    Tickets are counted per officer and plate first; ties go to the plate lowest by
+    code point.
+    """
+    pairs = valid.groupBy("officer_id", "license_plate").agg(F.count(F.lit(1)).alias("n"))
+    # The smallest of (-n, plate) has the largest count.
+    top = F.min(F.struct((-F.col("n")).alias("less"), "license_plate")).alias("top")
+    sums = pairs.groupBy("officer_id").agg(F.sum("n").alias("ticket_count"), top)
+    return sums.select(
+        "officer_id",
+        "ticket_count",
+        F.col("top.license_plate").alias("top_plate"),
+        (-F.col("top.less")).alias("top_plate_tickets"),
+        (-F.col("top.less") / F.col("ticket_count")).alias("top_plate_share"),
+    )

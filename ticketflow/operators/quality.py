@@ -31,19 +31,12 @@ MIN_YEAR = 2020
 class Rule:
     """A validation rule: ``fires`` is a Spark SQL condition, true on rows that fail it.
 
-    Rules that test the same derived value can share one evaluation of it: a
-    rule may carry ``entry`` (SQL giving its label, a partner's, or null) and
-    ``check`` (SQL, true when it and its partners pass), and a partner covered
-    that way is marked ``folded``. ``fires`` always states the rule on its own.
     Conditions may use the ticket columns and the event fields added by
     ``with_event_fields``.
     """
 
     label: str
     fires: str
-    entry: str | None = None
-    check: str | None = None
-    folded: bool = False
 
 
 def ticket_rules(as_of: dt.date = DEFAULT_AS_OF, min_year: int = MIN_YEAR) -> list[Rule]:
@@ -56,19 +49,14 @@ def ticket_rules(as_of: dt.date = DEFAULT_AS_OF, min_year: int = MIN_YEAR) -> li
     before, future = "Invalid year (before 2020)", "Invalid future date"
     if min_year != MIN_YEAR:
         before = f"Invalid year (before {min_year})"
-    lo, hi = min_year, as_of.year
-    # Both date rules read the year once: -1 before the window, 0 inside, 1 after.
-    side = f"coalesce(CAST(signum(floor((event_year - {lo}) / {hi - lo + 1})) AS INT), 0)"
     return [
         Rule("Missing ticket ID", "id IS NULL"),
         Rule("Missing license plate", "license_plate IS NULL"),
         Rule("Missing officer ID", "officer_id IS NULL"),
         Rule("Missing speed limit", "speed_limit IS NULL"),
         Rule("Missing timestamp", "ticket_time IS NULL"),
-        Rule(before, f"event_year < {lo}",
-             entry=f"element_at(array({sql_string(before)}, CAST(NULL AS STRING), {sql_string(future)}), {side} + 2)",
-             check=f"coalesce(abs(event_year * 2 - {lo + hi}) <= {hi - lo}, true)"),
-        Rule(future, f"event_year > {hi}", folded=True),
+        Rule(before, f"event_year < {min_year}"),
+        Rule(future, f"event_year > {as_of.year}"),
         Rule("Missing school zone indicator", "school_zone_ind IS NULL"),
         Rule("Missing work zone indicator", "work_zone_ind IS NULL"),
     ]
@@ -99,17 +87,13 @@ def error_labels(rules: list[Rule]) -> Column:
     which is a lambda function evaluated row by row outside generated code,
     ``array_except`` keeps the whole rule evaluation in generated code.
     """
-    entries = [
-        r.entry if r.entry is not None else f"CASE WHEN {_fires(r)} THEN {sql_string(r.label)} END"
-        for r in rules if not r.folded
-    ]
+    entries = [f"CASE WHEN {_fires(r)} THEN {sql_string(r.label)} END" for r in rules]
     return F.expr(f"array_except(array({', '.join(entries)}), array(CAST(NULL AS STRING)))")
 
 
 def passes(rules: list[Rule]) -> Column:
     """True on rows where no rule fires; never null."""
-    checks = [r.check if r.check is not None else f"NOT {_fires(r)}" for r in rules if not r.folded]
-    return F.expr(" AND ".join(f"({c})" for c in checks) or "true")
+    return F.expr(" AND ".join(f"NOT {_fires(r)}" for r in rules) or "true")
 
 
 def _with_fields(tickets: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -57,8 +57,9 @@ def role_case_variants(people: DataFrame, role: str = OFFICER_ROLE) -> DataFrame
     report lists them so the register can be corrected.
     """
     prof = F.col("profession")
+    plain = F.lower(F.regexp_replace(prof, r"(?U)^\s+|\s+\z", ""))
     return (
-        people.filter((F.lower(F.trim(prof)) == F.lit(role.lower())) & (prof != F.lit(role)))
+        people.filter((plain == F.lit(role.lower())) & (prof != F.lit(role)))
         .select("id", "profession", "company")
         .distinct()
     )

@@ -174,8 +174,8 @@ def read_incremental_tickets(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(TICKETS).parquet(*[f"{b}/tickets" for b in batches]).select(*TICKET_COLUMNS)
 
 
-def incremental_ticket_ingest(spark: SparkSession, tables_dir: str, files_per_run: int = 3) -> DataFrame:
-    """Load the landed ticket files a few at a time over repeated runs until none is new."""
+def incremental_ticket_ingest(spark: SparkSession, tables_dir: str, files_per_run: int | None = None) -> DataFrame:
+    """Load the landed ticket files over repeated runs until none is new, all new ones per run by default."""
     landing = load_table(spark, tables_dir, "landing_files")
     table_dir = new_work_dir(spark, "ticket_table")
     while load_new_ticket_files(landing, table_dir, files_per_run):
@@ -244,13 +244,9 @@ def run_enriched(tickets: DataFrame, automobiles: DataFrame, people: DataFrame,
     """Write the enriched table partitioned by year and month and return it."""
     spark = tickets.sparkSession
     table = enriched(quality.valid_tickets(tickets, quality.ticket_rules(as_of)), automobiles, people)
-    # Rows are grouped by partition value first so each task writes few files.
-    table.repartition("year", "month").write.partitionBy("year", "month").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(
-        "id", "license_plate", "officer_id", "recorded_mph_over_limit", "speed_limit",
-        "event_time", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
-        "fee", "person_id", "first_name", "last_name",
-    )
+    # Each task writes few files, and adaptive execution splits a large month over several tasks.
+    table.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(out_dir)
+    return spark.read.schema(table.schema).parquet(out_dir).select(*table.columns)
 
 
 def enriched_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:

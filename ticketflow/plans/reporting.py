@@ -1,10 +1,9 @@
 """The ticket report job, over the stored tables or over a folder of landed files.
 
-The job validates the tickets once and persists that one validated set; the
+The job validates the tickets once and writes that one validated set; the
 quality summary, error breakdown, both key checks and the three answers all
 read it, so the tickets are scanned once per run instead of once per report.
-Only the columns the reports use are kept. Persisted blocks that are lost with
-an executor are recomputed from the source, so the job survives executor loss.
+Only the columns the reports use are kept. The written set outlives any executor.
 
 Outputs are written as Parquet tables under ``out_dir``: ``quality_summary``,
 ``error_breakdown``, ``officer_integrity``, ``plate_integrity`` and
@@ -15,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,19 +41,16 @@ def run_ticket_report(
     spark = tickets.sparkSession
     validated = quality.validate(tickets.select(*REPORT_TICKET_COLUMNS), quality.ticket_rules(as_of),
                                  keep_event_fields=True)
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = validated.filter(F.col("is_valid"))
-        outputs = {
-            "quality_summary": quality.quality_summary(validated),
-            "error_breakdown": quality.error_breakdown(validated),
-            "officer_integrity": integrity.officer_integrity(validated, people),
-            "plate_integrity": integrity.plate_integrity(validated, automobiles),
-            "answers": answers(valid, people, automobiles),
-        }
-        write_tables({f"{out_dir}/{name}": df for name, df in outputs.items()})
-    finally:
-        validated.unpersist()
+    validated.write.parquet(f"{out_dir}/validated")
+    validated = spark.read.schema(validated.schema).parquet(f"{out_dir}/validated")
+    outputs = {
+        "quality_summary": quality.quality_summary(validated),
+        "error_breakdown": quality.error_breakdown(validated),
+        "officer_integrity": integrity.officer_integrity(validated, people),
+        "plate_integrity": integrity.plate_integrity(validated, automobiles),
+        "answers": answers(validated.filter(F.col("is_valid")), people, automobiles),
+    }
+    write_tables({f"{out_dir}/{name}": df for name, df in outputs.items()})
     return spark.read.parquet(f"{out_dir}/answers")
 
 

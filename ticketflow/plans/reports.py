@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketflow.functions.calendar import times_by_layout
 from ticketflow.operators import estimates, fees, integrity, leaderboards, profiling, quality, registry, trends, versions
 from ticketflow.operators.quality import DEFAULT_AS_OF
 from ticketflow.sources.tables import load_table
@@ -30,6 +31,11 @@ def _three(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: load_table(spark, tables_dir, name) for name in ("tickets", "people", "automobiles")}
 
 
+def _as_stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The three tables with the columns and types that their files have."""
+    return {n: spark.read.parquet(f"{tables_dir.rstrip('/')}/{n}.parquet") for n in ("tickets", "people", "automobiles")}
+
+
 # ------------------------------------------------------------ validation
 
 
@@ -138,12 +144,12 @@ def dedupe_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every column of the three tables with its position and type, and each table's row count."""
-    return profiling.table_profile(_three(spark, tables_dir))
+    return profiling.table_profile(_as_stored(spark, tables_dir))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts and shares for every column of the three tables."""
-    return profiling.null_profile(_three(spark, tables_dir))
+    return profiling.null_profile(_as_stored(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,3 +363,28 @@ def officer_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A one-percent random sample of valid tickets for audit."""
     return estimates.audit_sample(quality.valid_tickets(load_table(spark, tables_dir, "tickets")))
+
+
+# ------------------------------------------------------------ register and ticketing checks
+
+
+def officer_plate_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issuing officer id, the plate with the most valid tickets and its share of them."""
+    return leaderboards.plate_concentration(quality.valid_tickets(load_table(spark, tables_dir, "tickets")))
+
+
+def minor_owner_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid tickets whose registered owner was under 18, or not yet born, at ticket time."""
+    t = _three(spark, tables_dir)
+    return fees.minor_owner_tickets(quality.valid_tickets(t["tickets"], keep_event_fields=True), t["automobiles"], t["people"])
+
+
+def ticket_times_by_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticket's time by the first of the devices' four layouts that its text fits."""
+    return times_by_layout(load_table(spark, tables_dir, "tickets"))
+
+
+def plate_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations of plates with several owners, with the valid tickets and fees that fall to each."""
+    valid = quality.valid_tickets(load_table(spark, tables_dir, "tickets"), keep_event_fields=True)
+    return fees.fees_by_registration(valid, load_table(spark, tables_dir, "registrations"))

@@ -1,4 +1,4 @@
-"""Reading a folder of delivered files with Spark's file readers.
+"""Reading a folder of delivered files.
 
 A delivery folder holds people files (``*_people_*.csv``), ticket envelope
 files (``*speeding_tickets_*.json``) and vehicle-register files
@@ -13,16 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.schemas import AUTOMOBILES, PEOPLE_COLUMNS, TICKET_ENVELOPE, TICKET_FIELDS
-from ticketflow.sources.landing import (
-    AUTOMOBILE_FILES,
-    ISO_DATE,
-    PEOPLE_CSV_OPTIONS,
-    PEOPLE_FILES,
-    TICKET_FILES,
-    WHOLE_NUMBER,
-    XML_OPTIONS,
-)
+from ticketflow.schemas import AUTOMOBILE_COLUMNS, PEOPLE_COLUMNS, TICKET_FIELDS
+from ticketflow.sources import landing
 from ticketflow.sources.tables import TicketTables
 
 
@@ -41,62 +33,70 @@ def flatten_tickets(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(*others, F.inline("speeding_tickets"))
 
 
-def _with_file_name(df: DataFrame) -> DataFrame:
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
+def _bodies(spark: SparkSession, path: str, name_glob: str | None = None) -> DataFrame:
+    """Whole files as rows ``file_name, first_arrived_at, body``; with ``name_glob``, those of a folder with such names.
 
+    A folder without any such file gives an empty table.
+    """
+    return spark.read.text(path, wholetext=True, pathGlobFilter=name_glob).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("timestamp").alias("first_arrived_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def _strict(rows: DataFrame, mode: str) -> DataFrame:
+    """Rows with a ``_fault`` flag by mode: keep all, drop the faulty ones, or fail on the first."""
+    if mode == "DROPMALFORMED":
+        rows = rows.where("NOT _fault")
+    elif mode == "FAILFAST":
+        fail = F.raise_error(F.concat(F.lit("faulty record in "), F.col("file_name"))).cast("boolean")
+        rows = rows.where(F.when(F.col("_fault"), fail).otherwise(True))
+    elif mode != "PERMISSIVE":
+        raise ValueError(f"unknown mode {mode}")
+    return rows
 
-def read_ticket_files(spark: SparkSession, glob: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Ticket rows of every envelope file matching ``glob``, with ``file_name``.
 
-    A value of the wrong JSON type makes that field null and keeps the
-    element; a truncated file gives no rows. Pass ``mode="FAILFAST"`` to stop
-    on a malformed file instead.
+def read_ticket_files(spark: SparkSession, path: str, mode: str = "PERMISSIVE", name_glob: str | None = None) -> DataFrame:
+    """Ticket rows of every envelope file at ``path``, with ``file_name``.
+
+    A value of the wrong JSON type makes that field null and keeps the element; a
+    truncated file gives no rows. ``mode`` can be ``DROPMALFORMED`` to leave
+    faulty elements out, or ``FAILFAST`` to stop on one or on a truncated file.
     """
-    envelopes = spark.read.schema(TICKET_ENVELOPE).option("multiLine", True).option("mode", mode).json(glob)
-    return flatten_tickets(_with_file_name(envelopes)).select(*[f.name for f in TICKET_FIELDS], "file_name")
+    bodies = _bodies(spark, path, name_glob)
+    if mode == "FAILFAST":
+        bodies = _strict(bodies.withColumn("_fault", landing.document("body").isNull()), mode).drop("_fault")
+    rows = _strict(landing.ticket_elements(bodies, with_faults=True), mode)
+    return rows.select(*[F.col("t")[f.name].alias(f.name) for f in TICKET_FIELDS], "file_name")
 
 
-def read_people_files(spark: SparkSession, glob: str) -> DataFrame:
-    """People rows of every pipe-delimited file matching ``glob``, with ``file_name``.
+def read_people_files(spark: SparkSession, path: str, mode: str = "PERMISSIVE", name_glob: str | None = None) -> DataFrame:
+    """People rows of every pipe-delimited file at ``path``, with ``file_name``.
 
-    Columns are matched by their header names after ``clean_headers``; every
-    value is read as text and ``date_of_birth`` becomes a date only when it
-    is a real ``yyyy-MM-dd`` date.
+    Values are matched to columns by each file's own header line, so files may
+    order their columns differently. Modes as in ``read_ticket_files``.
     """
-    raw = spark.read.options(**PEOPLE_CSV_OPTIONS).option("header", True).option("inferSchema", False).csv(glob)
-    named = clean_headers(raw)
-    missing = [c for c in PEOPLE_COLUMNS if c not in named.columns]
-    named = named.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
-    dob = F.col("date_of_birth")
-    return _with_file_name(named).select(
-        *PEOPLE_COLUMNS[:-1],
-        F.when(dob.rlike(ISO_DATE), F.try_to_date(dob, "yyyy-MM-dd")).alias("date_of_birth"),
-        "file_name",
-    )
+    rows = _strict(landing.people_records(_bodies(spark, path, name_glob)), mode)
+    return rows.select(*PEOPLE_COLUMNS, "file_name")
 
 
-def read_automobile_files(spark: SparkSession, glob: str) -> DataFrame:
-    """One row per ``<automobile>`` element of every file matching ``glob``, with ``file_name``."""
-    text_schema = ", ".join(f"{f.name} string" for f in AUTOMOBILES)
-    raw = spark.read.options(**XML_OPTIONS).option("rowTag", "automobile").schema(text_schema).xml(glob)
-    year = F.col("year")
-    return _with_file_name(raw).select(
-        "person_id", "license_plate", "vin", "color",
-        F.when(year.rlike(WHOLE_NUMBER), year.try_cast("bigint")).alias("year"),
-        "file_name",
-    )
+def read_automobile_files(spark: SparkSession, path: str, mode: str = "PERMISSIVE", name_glob: str | None = None) -> DataFrame:
+    """One row per ``<automobile>`` element of every file at ``path``, with ``file_name``; modes as above."""
+    rows = _strict(landing.automobile_records(_bodies(spark, path, name_glob)), mode)
+    return rows.select(*AUTOMOBILE_COLUMNS, "file_name")
 
 
-def load_folder(spark: SparkSession, folder: str) -> TicketTables:
+def load_folder(spark: SparkSession, folder: str, mode: str = "PERMISSIVE") -> TicketTables:
     """The three tables of a delivery folder, routed by file-name glob.
 
     Tickets keep ``file_name`` as ``source_file``; people and vehicles drop
-    it. Files that match no glob are not read.
+    it. Files that match no glob are not read; a kind without files is an empty
+    table.
     """
-    root = folder.rstrip("/")
-    tickets = read_ticket_files(spark, f"{root}/{TICKET_FILES}").withColumnRenamed("file_name", "source_file")
+    tickets = read_ticket_files(spark, folder, mode, landing.TICKET_FILES)
     return TicketTables(
-        tickets=tickets,
-        people=read_people_files(spark, f"{root}/{PEOPLE_FILES}").drop("file_name"),
-        automobiles=read_automobile_files(spark, f"{root}/{AUTOMOBILE_FILES}").drop("file_name"),
+        tickets=tickets.withColumnRenamed("file_name", "source_file"),
+        people=read_people_files(spark, folder, mode, landing.PEOPLE_FILES).drop("file_name"),
+        automobiles=read_automobile_files(spark, folder, mode, landing.AUTOMOBILE_FILES).drop("file_name"),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketflow.schemas import AUTOMOBILE_COLUMNS, AUTOMOBILES, PEOPLE_COLUMNS, TICKET_ENVELOPE, TICKET_FIELDS
+from ticketflow.schemas import AUTOMOBILE_COLUMNS, AUTOMOBILES, PEOPLE_COLUMNS, TICKET_FIELDS
 
 # File-name globs of the three kinds of landed file.
 TICKET_FILES = "*speeding_tickets_*.json"
@@ -39,8 +39,11 @@ PEOPLE_CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": '"', "nullValue": "\u0
 
 XML_OPTIONS = {"ignoreSurroundingSpaces": "true", "mode": "PERMISSIVE"}
 
-WHOLE_NUMBER = r"^[+-]?\d+$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+# Fields of a people line that are matched to its header; files with further columns are read up to here.
+MOST_FIELDS = 40
+
+WHOLE_NUMBER = r"^[+-]?\d+\z"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def glob_regex(glob: str) -> str:
@@ -95,28 +98,34 @@ def _of_kind(files: DataFrame, glob: str) -> DataFrame:
 # ---------------------------------------------------------------- tickets
 
 
+def document(body: str = "body") -> Column:
+    """The body as JSON text if it is exactly one complete document, else null.
+
+    Between brackets and followed by an end mark, one complete document is the
+    first of two array entries; cut or trailing text gives anything else.
+    """
+    entries = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>")
+    return F.when((F.size(entries) == 2) & (entries[1] == "end"), entries[0])
+
+
 def ticket_elements(files: DataFrame, with_faults: bool = False) -> DataFrame:
     """(file_name, first_arrived_at, t[, _fault]) with one typed struct ``t`` per envelope element.
 
-    With ``with_faults`` the body is parsed a second time with the typed
-    fields read as text, and ``_fault`` marks elements where a field has text
-    but no typed value, that is a value of the wrong JSON type.
+    Each element is parsed on its own, so one that is no object gives null fields
+    and leaves the rest of its file alone. With ``with_faults`` the typed fields
+    are read a second time as text, and ``_fault`` marks elements where a field
+    has text but no typed value, that is a value of the wrong JSON type.
     """
-    typed = F.from_json("body", TICKET_ENVELOPE, {"mode": "PERMISSIVE"})["speeding_tickets"]
+    listed = F.from_json(document(), "speeding_tickets array<string>")["speeding_tickets"]
+    elements = files.select("file_name", "first_arrived_at", F.explode(listed).alias("_element"))
+    typed = elements.withColumn("t", F.from_json("_element", T.StructType(TICKET_FIELDS.fields)))
     if not with_faults:
-        return files.select("file_name", "first_arrived_at", F.explode(typed).alias("t"))
-    as_text = T.StructType(
-        [T.StructField("speeding_tickets", T.ArrayType(T.StructType(
-            [T.StructField(f, T.StringType()) for f in TYPED_TICKET_FIELDS])))]
-    )
-    text = F.from_json("body", as_text, {"mode": "PERMISSIVE"})["speeding_tickets"]
-    pairs = files.select(
-        "file_name", "first_arrived_at", F.explode(F.arrays_zip(typed.alias("t"), text.alias("s"))).alias("p")
-    )
+        return typed.drop("_element")
+    text = F.from_json("_element", ", ".join(f"{f} string" for f in TYPED_TICKET_FIELDS))
     fault = F.lit(False)
     for f in TYPED_TICKET_FIELDS:
-        fault = fault | (F.col("p.s")[f].isNotNull() & F.col("p.t")[f].isNull())
-    return pairs.select("file_name", "first_arrived_at", F.col("p.t").alias("t"), fault.alias("_fault"))
+        fault = fault | (F.col("_s")[f].isNotNull() & F.col("t")[f].isNull())
+    return typed.withColumn("_s", text).withColumn("_fault", F.coalesce(fault, F.lit(False))).drop("_element", "_s")
 
 
 def _ticket_columns() -> list[Column]:
@@ -183,21 +192,20 @@ def people_records(files: DataFrame) -> DataFrame:
     columns by name. ``_fault`` marks a line whose field count is not nine or
     whose non-empty birth date is not a real ``yyyy-MM-dd`` date.
     """
-    width = len(PEOPLE_COLUMNS)
-    positional = ", ".join(f"_c{i} string" for i in range(width))
+    positional = ", ".join(f"_c{i} string" for i in range(MOST_FIELDS))
     parsed = people_lines(files).select(
         "file_name", "first_arrived_at", "line", "header",
         F.from_csv("line", positional, PEOPLE_CSV_OPTIONS).alias("v"),
     )
     values = F.map_from_arrays(
-        F.slice("header", 1, width),
-        F.slice(F.array(*[F.col("v")[f"_c{i}"] for i in range(width)]), 1, F.size("header")),
+        F.slice("header", 1, MOST_FIELDS),
+        F.slice(F.array(*[F.col("v")[f"_c{i}"] for i in range(MOST_FIELDS)]), 1, F.size("header")),
     )
     named = parsed.select("file_name", "first_arrived_at", "line", values.alias("m"))
     dob_text = F.col("m")["date_of_birth"]
     dob = F.when(dob_text.rlike(ISO_DATE), F.try_to_date(dob_text, "yyyy-MM-dd"))
     bad_date = dob_text.isNotNull() & (dob_text != "") & dob.isNull()
-    fault = (_field_count(F.col("line")) != width) | bad_date
+    fault = (_field_count(F.col("line")) != len(PEOPLE_COLUMNS)) | bad_date
     return named.select(
         *[F.col("m")[c].alias(c) for c in PEOPLE_COLUMNS[:-1]],
         dob.alias("date_of_birth"),
@@ -275,7 +283,7 @@ def quarantine_bad_records(landing: DataFrame) -> DataFrame:
         "file_name", F.lit("no_kind").alias("reason"), F.lit(None).cast("long").alias("bad_records")
     )
     tickets = _of_kind(files, TICKET_FILES)
-    unreadable = tickets.filter(F.try_parse_json("body").isNull()).select(
+    unreadable = tickets.filter(document().isNull()).select(
         "file_name", F.lit("unreadable_file").alias("reason"), F.lit(None).cast("long").alias("bad_records")
     )
     faults = (
