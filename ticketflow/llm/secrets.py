@@ -34,12 +34,17 @@ ISSUED = r"^(AKIA|ASIA|gh[pousr]_|github_pat_|xox[abprs]-|sk_live_|rk_live_|AIza
 FEATURES = ["size", "changes", "digits", "worded", "in_sample_path", "credential", "checksum", "sample", "assigned", "quoted"]
 
 
+def _has_candidate() -> Column:
+    """Whether ``text`` has a candidate; a text without digits is dismissed by a cheap look."""
+    return F.coalesce(F.col("text").rlike("[0-9]") & F.col("text").rlike(CANDIDATE), F.lit(False))
+
+
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: ``doc_id, ordinal, start, value, before, after, path``.
 
     ``start`` counts characters from 0. Texts that are null or empty have none.
     """
-    rows = documents.select("doc_id", F.col(path).alias("path"), "text").where(F.col("text").rlike(CANDIDATE))
+    rows = documents.select("doc_id", F.col(path).alias("path"), "text").where(_has_candidate())
     rows = rows.select("doc_id", "path", between("text", CANDIDATE).alias("gaps"), matches("text", CANDIDATE).alias("values"))
     spans = F.arrays_zip(
         F.col("values").alias("value"),
@@ -130,7 +135,8 @@ def judge(described: DataFrame, labelled: DataFrame, most: int = 10_000, seed: i
 
 def scan(documents: DataFrame, path: str = "source") -> DataFrame:
     """All candidates of the documents with their features, score and verdict."""
-    described = written(describe(find_candidates(documents, path), documents), "findings")
+    candidates = written(find_candidates(documents, path), "candidates")
+    described = written(describe(candidates, documents), "findings")
     return judge(described, label_known(described))
 
 
@@ -140,7 +146,7 @@ def redact(documents: DataFrame, findings: DataFrame, mark: str = "[secret]") ->
     Only documents with a candidate take part in the join.
     """
     secrets = findings.where("is_secret").groupBy("doc_id").agg(F.collect_set("ordinal").alias("_secrets"))
-    has = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
+    has = _has_candidate()
     kept = F.transform(
         matches("text", CANDIDATE), lambda v, i: F.when(F.array_contains("_secrets", i), F.lit(mark)).otherwise(v)
     )

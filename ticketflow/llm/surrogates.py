@@ -35,6 +35,8 @@ ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 NAME = rf"(?<!\p{{L}})(?:{'|'.join(n for names in GIVEN.values() for n in names)}) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})"
 ENTITY = "|".join([EMAIL, PHONE, ADDRESS, CARD, NAME])
+#: Every entity has a digit, an at sign or a given name; texts without any are dismissed by this cheaper look.
+HINT = rf"[0-9@]|(?=\p{{Lu}})(?:{'|'.join(n for names in GIVEN.values() for n in names)}) "
 
 
 def _kind(value: str) -> Column:
@@ -134,7 +136,7 @@ def replace(documents: DataFrame, key: str) -> DataFrame:
     Texts without personal data, null and empty ones stay as they are and take no
     part in any join.
     """
-    has = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
+    has = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
     found = documents.where(has).select("doc_id", F.posexplode(matches("text", ENTITY)).alias("ordinal", "value"))
     found = found.withColumn("kind", _kind("value")).withColumn("identity", _identity("kind", "value"))
     found = written(found, "entities")
