@@ -125,7 +125,7 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], penalty:
     return documents.select("doc_id", "text").mapInArrow(guess, schema)
 
 
-def in_one_language(documents: DataFrame, model: tuple[list[str], np.ndarray], least: float = 0.5) -> DataFrame:
+def in_one_language(documents: DataFrame, model: tuple[list[str], np.ndarray], least: float = 0.3) -> DataFrame:
     """The documents, with all their columns, of which one language of the model fills at least ``least``.
 
     Null and empty texts and texts without letters go.
