@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticketflow.functions.calendar import event_fields, utc_date, with_event_fields
 from ticketflow.functions.numeric import percent
@@ -61,6 +62,40 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("null_pct", percent(F.col("null_count"), F.col("row_count")))
 
 
+def _as_text(column: str, dtype: T.DataType) -> Column:
+    """A value as text; instants in UTC with six decimals, whatever the session time zone."""
+    if not isinstance(dtype, T.TimestampType):
+        return F.col(column).cast("string")
+    return F.expr(
+        f"concat(CAST(TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, "
+        f"floor(unix_micros({column}) / 1000000BD)) AS STRING), '.', "
+        f"lpad(CAST(pmod(unix_micros({column}), 1000000) AS STRING), 6, '0'))"
+    )
+
+
+def value_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column: how many values differ, the smallest, the largest and the most frequent one.
+
+    Nulls are no values. Of equally frequent values the smallest counts. Each
+    column is read and counted on its own, so a scan reads one column and a
+    frequent value is added up before the shuffle.
+    """
+    parts = []
+    for name, df in tables.items():
+        for field in df.schema.fields:
+            counts = df.select(F.col(f"`{field.name}`").alias("v")).where("v IS NOT NULL").groupBy("v").count()
+            found = counts.agg(
+                F.count(F.lit(1)).alias("distinct_values"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+                F.min(F.struct((-F.col("count")).alias("less"), "v")).alias("top"),
+            ).select("distinct_values", "lo", "hi", F.col("top.v").alias("often"), (-F.col("top.less")).alias("n"))
+            parts.append(found.select(
+                F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "distinct_values",
+                _as_text("lo", field.dataType).alias("min_value"), _as_text("hi", field.dataType).alias("max_value"),
+                _as_text("often", field.dataType).alias("top_value"), F.coalesce("n", F.lit(0)).alias("top_count"),
+            ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def late_arrivals(tickets: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per UTC load date: loaded rows, rows loaded late, rows without a readable time, and the largest lag."""
     tickets = with_event_fields(tickets)

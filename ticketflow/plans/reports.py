@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketflow.functions.calendar import times_by_layout
 from ticketflow.operators import estimates, fees, integrity, leaderboards, profiling, quality, registry, trends, versions
 from ticketflow.operators.quality import DEFAULT_AS_OF
+from ticketflow.plans.workspace import new_work_dir, write_tables
 from ticketflow.sources.tables import load_table
 
 
@@ -152,6 +153,13 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.null_profile(_as_stored(spark, tables_dir))
 
 
+def value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The values in every column of the three tables; five sample rows of each table are written beside it."""
+    tables, samples = _as_stored(spark, tables_dir), new_work_dir(spark, "sample_rows")
+    write_tables({f"{samples}/{name}": df.limit(5) for name, df in tables.items()})
+    return profiling.value_profile(tables)
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load date: loaded tickets, late ones, unreadable times and the largest delay."""
     return profiling.late_arrivals(load_table(spark, tables_dir, "tickets"))

@@ -298,18 +298,47 @@ def quarantine_bad_records(landing: DataFrame) -> DataFrame:
     return no_kind.unionByName(unreadable).unionByName(faults)
 
 
+# What to do with faults: keep faulty records, drop them, or refuse every file that has one.
+MODES = ("permissive", "dropmalformed", "failfast")
+
+
+def unreadable() -> Column:
+    """True for ticket files whose body is not one complete JSON document."""
+    return (file_kind() == "tickets") & document().isNull()
+
+
+def records_by_kind(files: DataFrame) -> dict[str, DataFrame]:
+    """The records of each kind of file, with ``file_name``, ``first_arrived_at`` and ``_fault``.
+
+    A kind without files is an empty table with its usual columns.
+    """
+    tickets = ticket_elements(_of_kind(files, TICKET_FILES), with_faults=True)
+    return {
+        "tickets": tickets.select(*_ticket_columns(), "file_name", "first_arrived_at", "_fault"),
+        "people": people_records(_of_kind(files, PEOPLE_FILES)),
+        "automobiles": automobile_records(_of_kind(files, AUTOMOBILE_FILES)),
+    }
+
+
+def load_in_mode(landing: DataFrame, mode: str = "permissive") -> dict[str, DataFrame]:
+    """The three loaders' rows, with faults handled by ``mode`` (one of ``MODES``).
+
+    A fault is what ``quarantine_bad_records`` lists. A refused file gives no rows
+    and does not stop the others.
+    """
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode}")
+    loaded = {}
+    for kind, rows in records_by_kind(first_deliveries(landing)).items():
+        if mode == "dropmalformed":
+            rows = rows.where("NOT coalesce(_fault, false)")
+        elif mode == "failfast":
+            rows = rows.join(rows.where("_fault").select("file_name").distinct(), "file_name", "left_anti")
+        columns = [c for c in rows.columns if c not in ("file_name", "first_arrived_at", "_fault")]
+        loaded[kind] = rows.select(*columns, "file_name")
+    return loaded
+
+
 def clean_records(landing: DataFrame) -> dict[str, DataFrame]:
     """The three loaders' rows without the records ``quarantine_bad_records`` counts as bad."""
-    files = first_deliveries(landing)
-    tickets = (
-        ticket_elements(_of_kind(files, TICKET_FILES), with_faults=True)
-        .filter(~F.col("_fault"))
-        .select(*_ticket_columns(), "file_name")
-    )
-    people = people_records(_of_kind(files, PEOPLE_FILES)).filter(~F.col("_fault")).select(*PEOPLE_COLUMNS, "file_name")
-    autos = (
-        automobile_records(_of_kind(files, AUTOMOBILE_FILES))
-        .filter(~F.col("_fault"))
-        .select(*AUTOMOBILE_COLUMNS, "file_name")
-    )
-    return {"tickets": tickets, "people": people, "automobiles": autos}
+    return load_in_mode(landing, "dropmalformed")
