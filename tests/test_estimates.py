@@ -80,6 +80,19 @@ def test_audit_sample_bounds_and_repeatability(spark, data_dir):
     assert sorted(map(tuple, s.collect()), key=str) == sorted(map(tuple, estimates.audit_sample(valid).collect()), key=str)
 
 
+def test_audit_sample_holds_for_each_of_many_officers(spark):
+    # 20,000 officers of 300 tickets, and one with as many as all others together.
+    officer = F.when(F.col("id") % 2 == 0, F.lit("busy")).otherwise((F.col("id") % 40_000).cast("string"))
+    tickets = spark.range(12_000_000).select(officer.alias("officer_id"), "id")
+    drawn = estimates.audit_sample(tickets)
+    counts = drawn.groupBy("officer_id").agg(F.count("*").alias("n"), F.count_distinct("id").alias("different")).collect()
+    got = {r.officer_id: r.n for r in counts}
+    assert all(r.n == r.different for r in counts)
+    assert abs(got.pop("busy") - 60_000) <= 1
+    assert max(got.values()) <= 4
+    assert 59_000 < sum(got.values()) < 61_000
+
+
 def test_load_latency_quantiles_within_rank_error(spark, data_dir):
     from ticketflow.functions.calendar import with_event_fields
 

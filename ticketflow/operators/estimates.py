@@ -138,11 +138,25 @@ def officer_count_anomalies(valid: DataFrame, threshold: float = 3.0) -> DataFra
 
 
 def audit_sample(valid: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A Bernoulli sample of valid tickets for manual audit.
+    """A random sample of valid tickets for manual audit, in proportion per officer id.
 
-    Every row is kept independently with probability ``fraction``, so each
-    officer's share is proportional to its tickets without collecting any
-    officer's rows, and no group of identical rows is kept or dropped as a
-    block. The same input files and seed give the same sample.
+    Four times the rows are drawn at random; of these each officer keeps their share,
+    rounded up or down at random, so that officers with few tickets are audited
+    too. Only the drawn rows are shuffled, and a large officer's are split into
+    random parts with a share each. The same input files and seed give the same
+    sample.
     """
-    return valid.sample(withReplacement=False, fraction=fraction, seed=seed)
+    counts = valid.groupBy(F.col("officer_id").alias("_officer")).agg(F.count(F.lit(1)).alias("_n"))
+    drawn = valid.sample(withReplacement=False, fraction=min(1.0, 4 * fraction), seed=seed)
+    drawn = drawn.withColumn("_order", F.rand(seed + 1))
+    rounding = F.pmod(F.xxhash64("officer_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    parts = 1 + F.floor(F.col("_n") * fraction / 100_000)
+    shared = (
+        drawn.join(counts, F.col("officer_id").eqNullSafe(F.col("_officer")))
+        .withColumn("_share", F.floor(F.col("_n") * fraction + rounding))
+        .withColumn("_parts", parts)
+        .withColumn("_part", F.floor(F.col("_order") * F.col("_parts")))
+    )
+    upto = [F.floor((F.col("_part") + i) * F.col("_share") / F.col("_parts")) for i in (0, 1)]
+    place = F.row_number().over(Window.partitionBy("officer_id", "_part").orderBy("_order"))
+    return shared.withColumn("_place", place).where(F.col("_place") <= upto[1] - upto[0]).select(*valid.columns)
