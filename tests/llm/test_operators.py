@@ -193,6 +193,21 @@ def test_near_copies(spark):
     assert near_copies.group_copies(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("most", [5000, 2])
+def test_near_copies_behind_another_text_of_their_band(spark, monkeypatch, most):
+    monkeypatch.setattr(near_copies, "GROUP_TEXTS", most)  # in one task, and in several
+    # All share the first band; 0 agrees with none, 1 with 2 alone, 2 with 1 and 3, and 4 with 5.
+    draws = np.arange(36) + 1000 * np.arange(6)[:, None]
+    draws[:, :3] = 7
+    draws[1, 3:18] = draws[2, 3:18]
+    draws[3, 18:33] = draws[2, 18:33]
+    draws[5, 3:30] = draws[4, 3:30]
+    rows = [(i, bytearray(d.astype(np.uint32).tobytes())) for i, d in enumerate(draws)]
+    links = near_copies._candidates(spark.createDataFrame(rows, "doc_id long, drawn binary"))
+    got = {(r.node, r.component) for r in tables.components(links).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
+
+
 def test_vectors_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 40)  # several tiles even here
     draw = np.random.default_rng(2)

@@ -25,11 +25,12 @@ from ticketflow.llm.tables import components, written
 
 WORDS = 5
 BANDS, DRAWS = 12, 3
-#: Draws of all bands on which a candidate must agree with the centre of its band: a pair of
+#: Draws of all bands on which two texts of a band must agree to be candidates: a pair of
 #: similarity 0.8 falls below with a chance under 1 in 100,000.
 AGREE = 16
 RARITY_BITS = 16
 GROUP_SHINGLES = 2_000_000
+GROUP_TEXTS = 5000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -132,22 +133,68 @@ def _signatures(documents: DataFrame, rare) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, text_key binary, drawn binary")
 
 
+def tied(count: int, near) -> np.ndarray:
+    """For each of ``count`` items the first item it is linked with, directly or through others; itself if with none.
+
+    ``near(one, others)`` tells which of the others, in ascending order, are linked
+    with one. Every item is asked about, but only against those not yet reached,
+    so a group in which all are linked takes a single look.
+    """
+    label, left = np.arange(count), np.arange(count)
+    while len(left):
+        first, left = left[0], left[1:]
+        ahead = [first]
+        while ahead and len(left):
+            hit = near(ahead.pop(), left)
+            label[left[hit]] = first
+            ahead.extend(left[hit])
+            left = left[~hit]
+    return label
+
+
+def _met(members: DataFrame, group: str, tiles: DataFrame) -> DataFrame:
+    """The members with ``i, j``: a group of several ``tiles`` is cut, and every two tiles meet in a task of their own."""
+    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), lambda i: (i != F.col("tile")) | (F.col("tiles") == 1))
+    met = members.join(tiles, group).withColumn("tile", tile).withColumn("other", F.explode(others))
+    return met.select(*members.columns, F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+
+
+def _agreeing(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that tie together the texts of a band that agree on enough draws."""
+    rows = rows.sort_values("doc_id")
+    ids = rows["doc_id"].to_numpy()
+    drawn = np.frombuffer(b"".join(rows["drawn"]), dtype=np.uint32).reshape(len(ids), -1)
+    first = tied(len(ids), lambda one, others: (drawn[others] == drawn[one]).sum(axis=1) >= AGREE)
+    links = pd.DataFrame({"a": ids, "b": ids[first]})
+    return links[links.a != links.b]
+
+
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of a text and the smallest one in its band, if they agree on enough other draws."""
+    """Links ``(a, b)`` that tie together all texts that share a band and agree on enough draws.
+
+    Each text is compared with the smallest one of its band. Where all agree with
+    that one, the band is settled; in any other band every two texts count.
+    """
     width = 4 * DRAWS
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("drawn", 1 + i * width, width)) for i in range(BANDS)])
     banded = texts.select("doc_id", F.explode(bands).alias("band"))
-    centres = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count("*").alias("size"))
-    pairs = banded.join(centres.where("size > 1"), "band").where("doc_id > centre").select("doc_id", "centre").distinct()
+    centres = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count("*").alias("size")).where("size > 1")
+    pairs = banded.join(centres, "band").where("doc_id > centre").groupBy("doc_id", "centre")
+    pairs = pairs.agg(F.collect_list(F.struct("band", "size")).alias("bands"))
     other = texts.select(F.col("doc_id").alias("centre"), F.col("drawn").alias("drawn_there"))
     both = pairs.join(texts.select("doc_id", "drawn"), "doc_id").join(other, "centre")
     same = [
         (F.substring("drawn", 1 + 4 * k, 4) == F.substring("drawn_there", 1 + 4 * k, 4)).cast("int")
         for k in range(BANDS * DRAWS)
     ]
-    return both.where(functools.reduce(lambda a, b: a + b, same) >= AGREE).select(
-        F.col("doc_id").alias("a"), F.col("centre").alias("b")
-    )
+    agree = functools.reduce(lambda a, b: a + b, same) >= AGREE
+    compared = written(both.select("doc_id", "centre", "bands", agree.alias("agree")), "compared")
+    open_bands = compared.where("not agree").select(F.explode("bands").alias("one")).where("one.size > 2")
+    tiles = open_bands.select("one.band", (1 + F.col("one.size") / GROUP_TEXTS).cast("long").alias("tiles")).distinct()
+    members = banded.join(tiles.select("band"), "band", "left_semi").join(texts.select("doc_id", "drawn"), "doc_id")
+    further = _met(members, "band", tiles).groupBy("band", "i", "j").applyInPandas(_agreeing, "a long, b long")
+    return compared.where("agree").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).union(further)
 
 
 def similar(found: list[np.ndarray], weights: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -203,14 +250,8 @@ def _verified(documents: DataFrame, groups: DataFrame, rare, threshold: float) -
     schema = "doc_id long, group long, found binary, weights binary, n long"
     texts = documents.select("doc_id", "text").join(groups, "doc_id").mapInArrow(weigh, schema)
     texts = written(texts, "shingles")
-    # A group too large for one task is cut into tiles, and every two tiles meet in a task of their own.
     tiles = texts.groupBy("group").agg((1 + F.sum("n") / GROUP_SHINGLES).cast("long").alias("tiles"))
-    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), lambda i: (i != F.col("tile")) | (F.col("tiles") == 1))
-    met = texts.join(tiles, "group").withColumn("tile", tile).withColumn("other", F.explode(others))
-    met = met.select(
-        "group", "doc_id", "found", "weights", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")
-    )
+    met = _met(texts.drop("n"), "group", tiles)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
