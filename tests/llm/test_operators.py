@@ -7,6 +7,7 @@ import base64
 import hashlib
 import itertools
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -208,6 +209,19 @@ def test_near_copies_behind_another_text_of_their_band(spark, monkeypatch, most)
     assert got == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
 
 
+def test_many_short_near_copies_need_little_memory():
+    draw = np.random.default_rng(3)
+    bases = draw.integers(1 << 60, size=(3, 60), dtype=np.uint64)
+    found = [np.append(bases[i % 3], draw.integers(1 << 60, size=i % 2 * 40, dtype=np.uint64)) for i in range(6000)]
+    tracemalloc.start()
+    label = near_copies.similar(found, [np.ones(len(x), dtype=np.float32) for x in found], 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Every second text has so much of its own that it is near no other.
+    assert label.tolist() == [i if i % 2 else (0, 4, 2)[i % 3] for i in range(6000)]
+    assert peak < 100_000_000
+
+
 def test_vectors_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 40)  # several tiles even here
     draw = np.random.default_rng(2)

@@ -29,6 +29,7 @@ BANDS, DRAWS = 12, 3
 #: similarity 0.8 falls below with a chance under 1 in 100,000.
 AGREE = 16
 RARITY_BITS = 16
+#: Shingles and texts of a group that one task takes at most, and twice as many where two tiles meet.
 GROUP_SHINGLES = 2_000_000
 GROUP_TEXTS = 5000
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -200,35 +201,31 @@ def _candidates(texts: DataFrame) -> DataFrame:
 def similar(found: list[np.ndarray], weights: list[np.ndarray], threshold: float) -> np.ndarray:
     """For each text the first text it is linked with, directly or through others; itself if with none.
 
-    ``found`` holds the shingles of each text, the repeats of one made distinct.
-    Only shingles that several texts share add to an overlap.
+    ``found`` holds the shingles of each text, at least one, the repeats of one
+    made distinct. One text at a time is laid over the others, so the memory
+    needed grows with the shingles and not with the pairs of texts.
     """
-    count = len(found)
-    owner = np.repeat(np.arange(count), [len(x) for x in found])
+    sizes = np.array([len(x) for x in found])
+    starts = np.cumsum(sizes) - sizes
     totals = np.array([w.sum(dtype=np.float64) for w in weights])
-    _, first, where, times = np.unique(np.concatenate(found), return_index=True, return_inverse=True, return_counts=True)
-    weight = np.concatenate(weights)[first]
-    shared = np.flatnonzero(times > 1)
-    place = np.full(len(times), -1)
-    place[shared] = np.arange(len(shared))
-    overlap = np.zeros((count, count))
-    columns = max(1, 8_000_000 // count)
-    at = place[where]
-    order = np.argsort(at, kind="stable")
-    at, owner = at[order], owner[order]
-    for low in range(0, len(shared), columns):
-        part = slice(*np.searchsorted(at, [low, low + columns]))
-        dense = np.zeros((count, min(columns, len(shared) - low)), dtype=np.float32)
-        dense[owner[part], at[part] - low] = np.sqrt(weight[shared[at[part]]])
-        overlap += dense @ dense.T
-    linked = overlap >= threshold * (totals[:, None] + totals - overlap) - 1e-4
-    np.fill_diagonal(linked, True)
-    label = np.arange(count)
-    while True:
-        lower = np.where(linked, label, count).min(axis=1)
-        if (lower == label).all():
-            return label
-        label = lower
+    values, at = np.unique(np.concatenate(found), return_inverse=True)
+    mark = np.zeros(len(values))
+    laid = np.arange(len(found)), at, starts
+
+    def near(one: int, others: np.ndarray) -> np.ndarray:
+        nonlocal laid
+        if 2 * len(others) <= len(laid[0]):
+            begins = np.cumsum(sizes[others]) - sizes[others]
+            places = np.repeat(starts[others] - begins, sizes[others]) + np.arange(sizes[others].sum())
+            laid = others, at[places], begins
+        texts, shingles_there, begins = laid
+        own = at[starts[one] : starts[one] + sizes[one]]
+        mark[own] = weights[one]
+        overlap = np.add.reduceat(mark[shingles_there], begins)[np.searchsorted(texts, others)]
+        mark[own] = 0
+        return overlap >= threshold * (totals[one] + totals[others] - overlap) - 1e-4
+
+    return tied(len(found), near)
 
 
 def _verified(documents: DataFrame, groups: DataFrame, rare, threshold: float) -> DataFrame:
@@ -250,7 +247,8 @@ def _verified(documents: DataFrame, groups: DataFrame, rare, threshold: float) -
     schema = "doc_id long, group long, found binary, weights binary, n long"
     texts = documents.select("doc_id", "text").join(groups, "doc_id").mapInArrow(weigh, schema)
     texts = written(texts, "shingles")
-    tiles = texts.groupBy("group").agg((1 + F.sum("n") / GROUP_SHINGLES).cast("long").alias("tiles"))
+    most = F.greatest(F.sum("n") / GROUP_SHINGLES, F.count("*") / GROUP_TEXTS)
+    tiles = texts.groupBy("group").agg((1 + most).cast("long").alias("tiles"))
     met = _met(texts.drop("n"), "group", tiles)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
