@@ -139,6 +139,16 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(documents(spark, ODD), untaught).collect()} == {"und"}
 
 
+def test_texts_in_an_untaught_language_go(spark):
+    labelled = documents(spark, [story(i, 60) for i in range(20)], "en").union(documents(spark, [story(i, 60, "fr") for i in range(20)], "fr"))
+    polish = "każdy wie że dzisiaj wszyscy ludzie chcą pójść razem nad rzekę i zbierać grzyby oraz jagody w gęstym lesie"
+    draw = random.Random(6)
+    letters = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz   ") for _ in range(300))
+    texts = [polish, letters, f"{polish} {story(41, 60)}", f"{story(42, 40)} {story(43, 40, 'fr')}", story(44, 9, "fr")]
+    kept = language.in_one_language(documents(spark, texts), language.train(labelled)).collect()
+    assert {r.doc_id for r in kept} == {2, 3, 4}
+
+
 def test_toxicity(spark):
     clean = [story(i, 50) for i in range(120)]
     rows = [(t, 0) for t in clean] + [(f"{t} grobnik {t[:40]} grobnik", 1) for t in clean]

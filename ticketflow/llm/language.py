@@ -21,6 +21,7 @@ STRETCH = 40
 PENALTY = 12.0
 #: Runs of anything but letters: digits, marks and white space say nothing of a language.
 NOT_LETTERS = re.compile(r"[\W\d_]+")
+WITH_DIGIT = re.compile(r"\b[^\W\d]*+\d\w*")
 LETTER = r"\p{L}"
 
 
@@ -125,17 +126,51 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray], penalty:
     return documents.select("doc_id", "text").mapInArrow(guess, schema)
 
 
+def lowest_fit(likelihoods: np.ndarray) -> float:
+    """Log-likelihood per trigram below which a stretch is in none of the languages (rows).
+
+    It lies midway between what a language gives its own trigrams and what the
+    other languages or chance would give them.
+    """
+    seen = np.exp(likelihoods.astype(np.float64))
+    seen -= seen.min(axis=1, keepdims=True)  # what each trigram has without having been met
+    fits = seen / np.maximum(seen.sum(axis=1, keepdims=True), 1e-12) @ likelihoods.T
+    own = fits.diagonal().copy()
+    np.fill_diagonal(fits, -np.log(BUCKETS))
+    return float(((own + np.maximum(fits.max(axis=1), -np.log(BUCKETS))) / 2).min())
+
+
+def _main_share(text: str | None, table: np.ndarray, lowest: float) -> float:
+    """The largest share that a language has of a text, of which other parts may be in none.
+
+    Words with digits, such as keys, do not count, unless there are no others.
+    """
+    grams = trigrams(WITH_DIGIT.sub(" ", text or ""))
+    grams = grams if len(grams) else trigrams(text or "")
+    if not len(grams) or not table.shape[1]:
+        return 0.0
+    starts = np.arange(0, len(grams), STRETCH)
+    sizes = np.diff(np.append(starts, len(grams)))
+    stretches = np.add.reduceat(table[grams], starts, axis=0, dtype=np.float64)
+    spoken = stretches.max(axis=1) >= lowest * sizes - PENALTY
+    if not spoken.any():
+        return 0.0
+    return max(mixture(stretches[spoken], PENALTY).values()) * sizes[spoken].sum() / len(grams)
+
+
 def in_one_language(documents: DataFrame, model: tuple[list[str], np.ndarray], least: float = 0.3) -> DataFrame:
     """The documents, with all their columns, of which one language of the model fills at least ``least``.
 
-    Null and empty texts and texts without letters go.
+    Null and empty texts and texts without letters go, and so do texts in other
+    languages and random letters.
     """
     known, likelihoods = model
+    lowest = lowest_fit(likelihoods) if known else 0.0
     shared = documents.sparkSession.sparkContext.broadcast(np.ascontiguousarray(likelihoods.T))
 
     def keep(batches):
         for batch in batches:
-            found = [_languages(text.as_py(), known, shared.value) for text in batch.column("text")]
-            yield batch.filter(pa.array([bool(x) and x[0][1] >= least - 1e-9 for x in found], pa.bool_()))
+            found = [_main_share(text.as_py(), shared.value, lowest) for text in batch.column("text")]
+            yield batch.filter(pa.array([share >= least - 1e-9 for share in found], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
