@@ -6,11 +6,19 @@ with the same columns; the last returns the pieces of the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.llm import decontamination, language, near_copies, packing, secrets
-from ticketflow.llm.tables import read, ship_package, written
+from ticketflow.llm.tables import numbered, read, ship_package, written
+
+
+def _by_row(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of a step that tells documents apart by ``doc_id``, for documents whose ids may be null or repeated."""
+    rows = numbered(docs).withColumnsRenamed({"doc_id": "_given_id", "_row_id": "doc_id"})
+    return step(rows).withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,18 +29,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, repeated rows included."""
-    kept = near_copies.group_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return near_copies.one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return decontamination.without_passages(docs, read(spark, sf_dir, "benchmark"))
+    benchmark = read(spark, sf_dir, "benchmark")
+    return _by_row(docs, lambda rows: decontamination.without_passages(rows, benchmark))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, with a mark in place of each secret."""
-    masked = secrets.redact(docs, secrets.scan(docs))
+    masked = _by_row(docs, lambda rows: secrets.redact(rows, secrets.scan(rows)))
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ticketflow.llm import (
     archive,
     decontamination,
@@ -219,6 +220,18 @@ def test_near_copies_behind_another_text_of_their_band(spark, monkeypatch, most)
     assert got == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
 
 
+def test_near_copies_with_null_and_repeated_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, b), (2, a), (2, a), (None, b), (None, c), (None, None), (3, f"{c} end")]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, n int")
+    got = [tuple(r) for r in near_copies.group_copies(docs).collect()]
+    expected = [(1, 1, 3, True), (2, 1, 3, False), (2, 1, 3, False), (1, 1, 2, True), (None, 1, 2, False)]
+    expected += [(None, 3, 2, False), (3, 3, 2, True), (None, None, 1, True)]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    kept = near_copies.one_of_each(docs)
+    assert kept.columns == docs.columns and {r.n for r in kept.collect()} == {0, 1, 6, 7}
+
+
 def test_many_short_near_copies_need_little_memory():
     draw = np.random.default_rng(3)
     bases = draw.integers(1 << 60, size=(3, 60), dtype=np.uint64)
@@ -280,3 +293,27 @@ def test_surrogates(spark):
     drawn = surrogates.assign(many, "k")
     assert drawn.select("stand_in").distinct().count() == 3000
     assert surrogates.replace(documents(spark, []), "k").count() == 0
+
+
+def test_surrogates_with_null_and_repeated_ids(spark):
+    texts = ["From 10.1.2.3 to 10.4.5.6", "By a.b@shop.example.com", "From 10.1.2.3 to 10.4.5.6"]
+    plain = surrogates.replace(documents(spark, texts), "k").orderBy("doc_id").collect()
+    docs = spark.createDataFrame([(7, texts[0]), (7, texts[2]), (7, texts[1]), (None, texts[1])], "doc_id long, text string")
+    got = sorted((str(r.doc_id), r.text, r.n_replaced) for r in surrogates.replace(docs, "k").collect())
+    expected = [("7", plain[0].text, 2), ("7", plain[0].text, 2), ("7", plain[1].text, 1), ("None", plain[1].text, 1)]
+    assert got == sorted(expected)
+
+
+def test_pipeline_stages_with_null_and_repeated_ids(spark, tmp_path):
+    item = "a benchmark question on how many seven legged spiders could fit into one red shoe box at noon"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    values = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(40)]
+    texts = [*[f'so token = "{v}" it was' for v in values[:20]], *[f"in commit {v} we fixed" for v in values[20:]]]
+    rows = [(None if i % 2 else 5, t, "src/a", 0) for i, t in enumerate([*texts, item, item])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted(texts)
+    masked = corpus_pipeline.mask_secrets(spark, clean, str(tmp_path))
+    assert masked.columns == docs.columns
+    assert sorted(r.text for r in masked.collect()) == sorted(['so token = "[secret]" it was'] * 20 + texts[20:])
+    assert masked.where("doc_id is null").count() == 20

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.llm.tables import components, written
+from ticketflow.llm.tables import components, numbered, written
 
 WORDS = 5
 BANDS, DRAWS = 12, 3
@@ -262,28 +262,45 @@ def _verified(documents: DataFrame, groups: DataFrame, rare, threshold: float) -
     return met.groupBy("group", "i", "j").applyInPandas(compare, "a long, b long")
 
 
-def group_copies(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Class of each document: ``doc_id, class_id, class_size, kept``.
-
-    Documents are in one class if they are equal in their words, or linked by a
-    similarity of at least ``threshold``, directly or through others.
-    ``class_id`` is the smallest ``doc_id`` of the class, and that document is
-    ``kept``. Null and empty texts are each a class of their own.
-    """
-    spark = documents.sparkSession
-    rare = spark.sparkContext.broadcast(rarity(documents))
-    signed = written(_signatures(documents, rare), "signatures")
+def _classes(rows: DataFrame, threshold: float) -> DataFrame:
+    """Class of each row: ``_row_id, doc_id, class_id, class_size, kept``; works by ``_row_id`` alone."""
+    spark = rows.sparkSession
+    by_row = rows.select(F.col("_row_id").alias("doc_id"), "text")
+    rare = spark.sparkContext.broadcast(rarity(by_row))
+    signed = written(_signatures(by_row, rare), "signatures")
     worded = signed.where("text_key is not null")
     first = worded.groupBy("text_key").agg(F.min("doc_id").alias("text_id"))
     texts = worded.join(first, "text_key").where("doc_id = text_id").select("doc_id", "drawn")
     groups = components(_candidates(written(texts, "texts")))
     groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    linked = components(_verified(documents, groups, rare, threshold))
+    linked = components(_verified(by_row, groups, rare, threshold))
     classes = signed.select("doc_id", "text_key").join(first, "text_key", "left")
     classes = classes.withColumn("text_id", F.coalesce("text_id", "doc_id"))
     classes = classes.join(linked.withColumnRenamed("node", "text_id"), "text_id", "left")
-    classes = classes.select("doc_id", F.coalesce("component", "text_id").alias("class_id"))
-    sizes = classes.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return classes.join(sizes, "class_id").select(
-        "doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept")
+    classes = classes.select(F.col("doc_id").alias("_row_id"), F.coalesce("component", "text_id").alias("class"))
+    classes = classes.join(rows.select("_row_id", "doc_id"), "_row_id")
+    # The smallest id is kept; rows without one come last.
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row_id")
+    sizes = classes.groupBy("class").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
+    return classes.join(sizes, "class").select(
+        "_row_id", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("_row_id") == F.col("first._row_id")).alias("kept")
     )
+
+
+def group_copies(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Class of each document: ``doc_id, class_id, class_size, kept``, one row per row of ``documents``.
+
+    Documents are in one class if they are equal in their words, or linked by a
+    similarity of at least ``threshold``, directly or through others.
+    ``class_id`` is the smallest ``doc_id`` of the class, and one document of that
+    id is ``kept``. Null and empty texts are each a class of their own. Ids may be
+    null or repeated.
+    """
+    return _classes(numbered(documents.select("doc_id", "text")), threshold).drop("_row_id")
+
+
+def one_of_each(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The documents, with all their columns, that ``group_copies`` keeps."""
+    rows = numbered(documents)
+    kept = _classes(rows, threshold).where("kept").select("_row_id")
+    return rows.join(kept, "_row_id", "left_semi").select(*documents.columns)

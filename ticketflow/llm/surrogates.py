@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.spans import between, matches, woven
-from ticketflow.llm.tables import written
+from ticketflow.llm.tables import numbered, written
 
 #: Given names by script and gender; each list also serves as the pool of stand-ins.
 GIVEN = {
@@ -134,16 +134,17 @@ def replace(documents: DataFrame, key: str) -> DataFrame:
     """The documents with stand-ins for all personal data, and ``n_replaced``.
 
     Texts without personal data, null and empty ones stay as they are and take no
-    part in any join.
+    part in any join. Ids may be null or repeated.
     """
     has = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
-    found = documents.where(has).select("doc_id", F.posexplode(matches("text", ENTITY)).alias("ordinal", "value"))
+    rows = numbered(documents.where(has))
+    found = rows.select("_row_id", F.posexplode(matches("text", ENTITY)).alias("ordinal", "value"))
     found = found.withColumn("kind", _kind("value")).withColumn("identity", _identity("kind", "value"))
     found = written(found, "entities")
     placed = found.join(assign(found, key), ["kind", "identity"])
-    placed = placed.select("doc_id", F.struct("ordinal", _written_like("value", "stand_in").alias("stand_in")).alias("_one"))
-    placed = placed.groupBy("doc_id").agg(F.sort_array(F.collect_list("_one")).alias("_all"))
+    placed = placed.select("_row_id", F.struct("ordinal", _written_like("value", "stand_in").alias("stand_in")).alias("_one"))
+    placed = placed.groupBy("_row_id").agg(F.sort_array(F.collect_list("_one")).alias("_all"))
     text = woven(between("text", ENTITY), F.col("_all.stand_in"))
-    changed = documents.where(has).join(placed, "doc_id").withColumn("text", text).withColumn("n_replaced", F.size("_all"))
+    changed = rows.join(placed, "_row_id").withColumn("text", text).withColumn("n_replaced", F.size("_all"))
     columns = [*documents.columns, "n_replaced"]
     return changed.select(*columns).union(documents.where(~has).withColumn("n_replaced", F.lit(0)).select(*columns))

@@ -41,6 +41,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a ``_row_id`` of its own for each row, whatever ids the rows bear.
+
+    The rows are written with it: computed again, a row could get another number.
+    """
+    return written(df.withColumn("_row_id", F.monotonically_increasing_id()), "numbered")
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Texts with their labels, for fitting a model: about ``most`` rows at most, drawn by a hash of ``doc_id``.
 
