@@ -97,7 +97,6 @@ def test_packing_holds_every_token_once(spark):
 
     texts = [*ODD, "<|endoftext|> é 漢字   \n\n x"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(packing.tokenize(documents(spark, texts))).collect()
     for i, text in enumerate(texts):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
@@ -136,6 +135,8 @@ def test_languages(spark):
     assert [rows[i].lang_pred for i in (0, 1, 2, 3, 5, 6, 8, 9)] == ["und", "und", "und", "und", "en", "en", "fr", "en"]
     assert set(rows[9].languages) == {"en", "fr"} and 0.5 < rows[9].score < 0.8
     assert {r.doc_id for r in language.in_one_language(documents(spark, ODD), model).collect()} == {4, 5, 6, 7}
+    signs = language.identify(documents(spark, ["½", "²", "①②③ 5", "Ⅷ", "a½"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in signs] == [True, True, True, True, False]
     untaught = language.train(labelled.limit(0))
     assert {r.lang_pred for r in language.identify(documents(spark, ODD), untaught).collect()} == {"und"}
 
@@ -157,12 +158,23 @@ def test_toxicity(spark):
     assert any("grobnik".startswith(t) for t in lexicon.weights)
     # The same word with a Cyrillic letter and a digit in it, as part of a harmless phrase, and none.
     texts = [*ODD, f"{story(300, 20)} gr0bnіk", f"{story(300, 20)} grobnik soup", story(301, 30)]
+    # Next to marks, in wide letters, with an accent and with a character that has no width.
+    texts += [f'{story(302, 20)} {word}' for word in ('"grobnik"', "(grobnik)", "so-grobnik", "ｇｒｏｂｎｉｋ", "grobník", "gro\u200bbnik")]
     got = {r.doc_id: r.predicted for r in toxicity.score(documents(spark, texts), lexicon).collect()}
-    assert [i for i, p in got.items() if p] == [8] and len(got) == len(texts)
+    assert sorted(i for i, p in got.items() if p) == [8, *range(11, 17)] and len(got) == len(texts)
     empty = toxicity.learn(spark.createDataFrame([], "text string, toxic int"))
     assert {r.predicted for r in toxicity.score(documents(spark, ODD), empty).collect()} == {0}
 
 
+def test_toxicity_learns_harmless_phrases(spark):
+    rows = [(f"{story(i, 50)} grobnik {story(i + 900, 9)}", 1) for i in range(120)]
+    rows += [(f"{story(i, 50)} {'grobnik valley' if i < 210 else ''}", 0) for i in range(200, 320)]
+    lexicon = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "grobnik valley" in lexicon.exceptions
+    terms = toxicity.automaton(lexicon)
+    assert toxicity.rate("a grobnik valley", terms) == 0 < toxicity.rate("a grobnik", terms)
+
+
 def test_quality(spark):
     good = [story(i, 60).capitalize() + "." for i in range(60)]
     rows = [(t, 1) for t in good] + [(t.upper().replace(" ", "!! "), 0) for t in good[:20]]
@@ -304,6 +316,21 @@ def test_surrogates_with_null_and_repeated_ids(spark):
     assert got == sorted(expected)
 
 
+def test_rows_of_files_keep_their_numbers(spark, tmp_path):
+    docs = documents(spark, [story(i, 5) for i in range(40)])
+    docs.repartition(4).write.parquet(f"{tmp_path}/docs")
+    stored = spark.read.parquet(f"{tmp_path}/docs")
+    rows = {r.doc_id: r._row_id for r in tables.numbered(stored).select("doc_id", "_row_id").collect()}
+    assert len(set(rows.values())) == 40
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    again = {r.doc_id: r._row_id for r in tables.numbered(stored).select("doc_id", "_row_id").collect()}
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == again
+    some = tables.numbered(stored).where("doc_id < 9")
+    likely = tables.numbered(stored).where(tables.likely_among(some, "_row_id")("_row_id"))
+    assert {*range(9)} <= {r.doc_id for r in likely.collect()} and likely.count() < 15
+
+
 def test_pipeline_stages_with_null_and_repeated_ids(spark, tmp_path):
     item = "a benchmark question on how many seven legged spiders could fit into one red shoe box at noon"
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

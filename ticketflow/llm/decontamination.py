@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
@@ -158,12 +158,14 @@ def without_passages(
     documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, most_chars: int = 20_000_000
 ) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns."""
-    for index in _indexes(benchmark, error_rate, most_chars):
 
-        def keep(batches, index=index):
-            for batch in batches:
-                clean = [not passages(text.as_py(), index.value) for text in batch.column("text")]
-                yield batch.filter(pa.array(clean, pa.bool_()))
+    def clean(index) -> Column:
+        @F.arrow_udf("boolean")
+        def none_found(texts: pa.Array) -> pa.Array:
+            return pa.array([not passages(text.as_py(), index.value) for text in texts], pa.bool_())
 
-        documents = documents.mapInArrow(keep, documents.schema)
+        return none_found("text")
+
+    for index in _indexes(benchmark, error_rate, most_chars):
+        documents = documents.where(clean(index))
     return documents

@@ -26,7 +26,9 @@ LETTER = r"\p{L}"
 
 
 def trigrams(text: str) -> np.ndarray:
-    """Bucket of each trigram of the lower-case letters, words parted by one space."""
+    """Bucket of each trigram of the lower-case letters, words parted by one space; none for a text without letters."""
+    if not any(map(str.isalpha, text)):  # signs such as a half or a circled one are word characters, too
+        return np.zeros(0, dtype=np.uint32)
     codes = np.frombuffer(NOT_LETTERS.sub(" ", f" {text.lower()} ").encode("utf-32-le"), dtype=np.uint32)
     mixed = (codes[:-2] * np.uint32(0x9E3779B1)) ^ (codes[1:-1] * np.uint32(0x85EBCA77)) ^ (codes[2:] * np.uint32(0xC2B2AE3D))
     return (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16)
@@ -168,9 +170,8 @@ def in_one_language(documents: DataFrame, model: tuple[list[str], np.ndarray], l
     lowest = lowest_fit(likelihoods) if known else 0.0
     shared = documents.sparkSession.sparkContext.broadcast(np.ascontiguousarray(likelihoods.T))
 
-    def keep(batches):
-        for batch in batches:
-            found = [_main_share(text.as_py(), shared.value, lowest) for text in batch.column("text")]
-            yield batch.filter(pa.array([share >= least - 1e-9 for share in found], pa.bool_()))
+    @F.arrow_udf("boolean")
+    def known_enough(texts: pa.Array) -> pa.Array:
+        return pa.array([_main_share(text.as_py(), shared.value, lowest) >= least - 1e-9 for text in texts], pa.bool_())
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(known_enough("text"))

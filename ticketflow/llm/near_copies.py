@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.llm.tables import components, numbered, written
+from ticketflow.llm.tables import components, likely_among, looked_up, numbered, written
 
 WORDS = 5
 BANDS, DRAWS = 12, 3
@@ -30,7 +30,7 @@ BANDS, DRAWS = 12, 3
 AGREE = 16
 RARITY_BITS = 16
 #: Shingles and texts of a group that one task takes at most, and twice as many where two tiles meet.
-GROUP_SHINGLES = 2_000_000
+GROUP_SHINGLES = 1_000_000
 GROUP_TEXTS = 5000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,10 +128,12 @@ def _signatures(documents: DataFrame, rare) -> DataFrame:
                 keys.append(hashlib.blake2b(every.tobytes(), digest_size=16).digest() if len(every) else None)
                 drawn.append(signature(found, counts * _weights(found, rare.value)).tobytes() if len(every) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.binary()), pa.array(drawn, pa.binary())], ["doc_id", "text_key", "drawn"]
+                [batch.column(0), batch.column(2), pa.array(keys, pa.binary()), pa.array(drawn, pa.binary())],
+                ["_row_id", "doc_id", "text_key", "drawn"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, text_key binary, drawn binary")
+    rows = documents.select("_row_id", "text", F.col("doc_id").cast("long"))
+    return rows.mapInArrow(sign, "_row_id long, doc_id long, text_key binary, drawn binary")
 
 
 def tied(count: int, near) -> np.ndarray:
@@ -245,7 +247,8 @@ def _verified(documents: DataFrame, groups: DataFrame, rare, threshold: float) -
                 )
 
     schema = "doc_id long, group long, found binary, weights binary, n long"
-    texts = documents.select("doc_id", "text").join(groups, "doc_id").mapInArrow(weigh, schema)
+    grouped = likely_among(groups, "doc_id")
+    texts = documents.where(grouped("doc_id")).join(groups, "doc_id").mapInArrow(weigh, schema)
     texts = written(texts, "shingles")
     most = F.greatest(F.sum("n") / GROUP_SHINGLES, F.count("*") / GROUP_TEXTS)
     tiles = texts.groupBy("group").agg((1 + most).cast("long").alias("tiles"))
@@ -264,26 +267,29 @@ def _verified(documents: DataFrame, groups: DataFrame, rare, threshold: float) -
 
 def _classes(rows: DataFrame, threshold: float) -> DataFrame:
     """Class of each row: ``_row_id, doc_id, class_id, class_size, kept``; works by ``_row_id`` alone."""
-    spark = rows.sparkSession
     by_row = rows.select(F.col("_row_id").alias("doc_id"), "text")
-    rare = spark.sparkContext.broadcast(rarity(by_row))
-    signed = written(_signatures(by_row, rare), "signatures")
-    worded = signed.where("text_key is not null")
-    first = worded.groupBy("text_key").agg(F.min("doc_id").alias("text_id"))
-    texts = worded.join(first, "text_key").where("doc_id = text_id").select("doc_id", "drawn")
-    groups = components(_candidates(written(texts, "texts")))
-    groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    rare = rows.sparkSession.sparkContext.broadcast(rarity(by_row))
+    signed = written(_signatures(rows, rare), "signatures")
+    first = signed.where("text_key is not null").groupBy("text_key")
+    first = first.agg(F.min("_row_id").alias("text_id"), F.first("drawn").alias("drawn"), F.count("*").alias("copies"))
+    texts = written(first, "texts")
+    groups = components(_candidates(texts.select(F.col("text_id").alias("doc_id"), "drawn")))
+    groups = written(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "groups")
     linked = components(_verified(by_row, groups, rare, threshold))
-    classes = signed.select("doc_id", "text_key").join(first, "text_key", "left")
-    classes = classes.withColumn("text_id", F.coalesce("text_id", "doc_id"))
-    classes = classes.join(linked.withColumnRenamed("node", "text_id"), "text_id", "left")
-    classes = classes.select(F.col("doc_id").alias("_row_id"), F.coalesce("component", "text_id").alias("class"))
-    classes = classes.join(rows.select("_row_id", "doc_id"), "_row_id")
+    # Texts without a copy of any kind are their own class and need no look-up.
+    known = texts.join(linked.withColumnRenamed("node", "text_id"), "text_id", "left").where("copies > 1 or component is not null")
+    known = known.select("text_key", F.coalesce("component", "text_id").alias("class"))
+    classes = looked_up(signed.select("_row_id", "doc_id", "text_key"), known, "text_key")
+    classes = written(classes.select("_row_id", "doc_id", F.coalesce("class", "_row_id").alias("class")), "classes")
     # The smallest id is kept; rows without one come last.
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row_id")
-    sizes = classes.groupBy("class").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
-    return classes.join(sizes, "class").select(
-        "_row_id", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("_row_id") == F.col("first._row_id")).alias("kept")
+    sizes = classes.groupBy("class").agg(F.min(order).alias("first"), F.count("*").alias("class_size")).where("class_size > 1")
+    return looked_up(classes, sizes, "class").select(
+        "_row_id",
+        "doc_id",
+        F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+        F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size"),
+        F.coalesce(F.col("_row_id") == F.col("first._row_id"), F.lit(True)).alias("kept"),
     )
 
 
@@ -302,5 +308,6 @@ def group_copies(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 def one_of_each(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents, with all their columns, that ``group_copies`` keeps."""
     rows = numbered(documents)
-    kept = _classes(rows, threshold).where("kept").select("_row_id")
-    return rows.join(kept, "_row_id", "left_semi").select(*documents.columns)
+    dropped = written(_classes(rows, threshold).where("not kept").select("_row_id"), "dropped")
+    doubtful = likely_among(dropped, "_row_id")("_row_id")
+    return rows.where(~doubtful).union(rows.where(doubtful).join(dropped, "_row_id", "left_anti").select(*rows.columns)).select(*documents.columns)

@@ -14,6 +14,7 @@ import base64
 import functools
 import os
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from ticketflow.llm.tables import written
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 1
+#: Texts that are one token wherever they stand.
+SPECIAL = {"<|endoftext|>": 50256}
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -34,15 +37,14 @@ PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 def _encoder(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def tokenize(documents: DataFrame, ranks_file: str | None = None, size: int = 2048) -> DataFrame:
     """Pieces of at most ``size`` token ids: ``doc_id, start, length, doc_tokens, ids``.
 
     ``ids`` holds unsigned 32-bit little-endian ids. Each document ends with id
-    1, so a null or empty text gives one piece of one id. Strings that look like
-    special tokens are ordinary text. ``ranks_file`` defaults to
+    1, so a null or empty text gives one piece of one id. ``ranks_file`` defaults to
     ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
     """
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -54,7 +56,7 @@ def tokenize(documents: DataFrame, ranks_file: str | None = None, size: int = 20
                 part = batch.slice(first, 500)
                 doc, start, length, total, ids = [], [], [], [], []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True):
-                    found = np.append(encoder.encode_to_numpy(text.as_py() or ""), END_ID).astype("<u4")
+                    found = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
                     for at in range(0, len(found), size):
                         piece = found[at : at + size]
                         doc.append(doc_id)
@@ -108,34 +110,40 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> tuple[np.ndarray, np.nda
     return table[:, 0].copy(), table[:, 1].copy(), table[:, 2].copy()
 
 
+@F.arrow_udf(T.LongType())
+def _nth_of_length(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """How many pieces of the same length the task has had before each piece."""
+    seen: dict[int, int] = defaultdict(int)
+    for batch in lengths:
+        before = []
+        for length in batch.to_pylist():
+            before.append(seen[length])
+            seen[length] += 1
+        yield pa.array(before, pa.int64())
+
+
 def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id, start, length``.
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length``.
 
     Other columns are kept as they are, so pieces that carry their ids come back
-    as ready sequences. Pieces of one length are ranked in hashed slices whose
-    number follows the number of pieces: no length, however frequent, is sorted
-    in one task. An empty table gives an empty table.
+    as ready sequences. The tasks that write the pieces number those of each
+    length; with the counts of the other tasks this gives each piece its rank, so no
+    pieces are sorted or compared. An empty table gives an empty table.
     """
-    pieces = written(pieces, "pieces")
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    slices = 64 + sum(histogram.values()) // 100_000
+    numbered = pieces.withColumn("_part", F.spark_partition_id()).withColumn("_nth", _nth_of_length("length"))
+    numbered = written(numbered, "pieces")
+    counts = written(numbered.groupBy("length", "_part").count(), "piece_counts")
+    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places = pieces.sparkSession.sparkContext.broadcast(_places(plan_packs(histogram, size)))
-    sliced = pieces.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "start"), F.lit(slices)))
-    before = Window.partitionBy("length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    counts = sliced.groupBy("length", "_slice").count()
-    counts = counts.select("length", "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("length", "_slice").orderBy("doc_id", "start")) - 1
-    ranked = sliced.withColumn("_rank", within.cast("long")).join(counts, ["length", "_slice"])
-    ranked = ranked.select(*pieces.columns, (F.col("_rank") + F.col("_before")).alias("_rank"))
-
-    def place(batches):
+    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("length", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    ranked = numbered.join(counts, ["length", "_part"]).withColumn("_rank", F.col("_nth") + F.col("_before"))
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
         first, sequence, offset = places.value
-        for batch in batches:
-            rank = batch.column("_rank").to_numpy(zero_copy_only=False)
-            key = (batch.column("length").to_numpy(zero_copy_only=False) << 48) + rank
-            at = np.searchsorted(first, key, "right") - 1
-            columns = [*batch.columns[:-1], pa.array(sequence[at] + key - first[at]), pa.array(offset[at])]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
-
-    schema = T.StructType([*pieces.schema.fields, *T._parse_datatype_string("sequence_id long, offset long").fields])
-    return ranked.mapInArrow(place, schema)
+        key = (lengths.to_numpy(zero_copy_only=False) << 48) + ranks.to_numpy(zero_copy_only=False)
+        at = np.searchsorted(first, key, "right") - 1
+        return pa.StructArray.from_arrays([pa.array(sequence[at] + key - first[at]), pa.array(offset[at])], ["sequence_id", "offset"])
+
+    return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.sequence_id", "_place.offset")

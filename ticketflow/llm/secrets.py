@@ -76,14 +76,14 @@ def describe(candidates: DataFrame, documents: DataFrame, common: int = 3) -> Da
     words = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word"))
     words = words.where(F.length("word").between(3, 40) & ~F.col("word").rlike("[^a-z]")).groupBy("word").count()
     known = asked.join(words.where(F.col("count") >= common), "word", "left_semi")
-    covered = candidates.select("doc_id", "ordinal", F.explode("pieces").alias("word")).join(known, "word")
-    covered = covered.groupBy("doc_id", "ordinal").agg(F.sum(F.length("word")).alias("covered"))
+    covered = candidates.select("value", "pieces").distinct().select("value", F.explode("pieces").alias("word")).join(known, "word")
+    covered = covered.groupBy("value").agg(F.sum(F.length("word")).alias("covered"))
     size = F.length("value")
 
     def told(column: str, pattern: str) -> Column:
         return F.coalesce(F.col(column).rlike(pattern), F.lit(False)).cast("double")
 
-    return candidates.drop("pieces").join(covered, ["doc_id", "ordinal"], "left").select(
+    return candidates.drop("pieces").join(covered, "value", "left").select(
         *candidates.drop("pieces").columns,
         F.log2(size).alias("size"),
         (F.regexp_count("value", F.lit(CHANGE)) / size).alias("changes"),

@@ -137,7 +137,7 @@ def replace(documents: DataFrame, key: str) -> DataFrame:
     part in any join. Ids may be null or repeated.
     """
     has = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
-    rows = numbered(documents.where(has))
+    rows = numbered(documents.where(has), copy=True)
     found = rows.select("_row_id", F.posexplode(matches("text", ENTITY)).alias("ordinal", "value"))
     found = found.withColumn("kind", _kind("value")).withColumn("identity", _identity("kind", "value"))
     found = written(found, "entities")

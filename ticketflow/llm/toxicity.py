@@ -11,9 +11,11 @@ the text, so a long text needs more of them.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -24,14 +26,18 @@ from pyspark.sql import functions as F
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁһαβεικνορτυχ", "abekmhopctyxijsdhabeikvoptux", strict=True))
 SUBSTITUTES = dict(zip("013457@$", "oieastas", strict=True))
-FOLD = str.maketrans(LOOKALIKES | SUBSTITUTES)
-WORD = re.compile(r"[^\W_]+")
+#: Accents, soft hyphens and characters without width, which can hide a word.
+UNSEEN = dict.fromkeys([0xAD, 0xFEFF, *range(0x300, 0x370), *range(0x200B, 0x2010), *range(0x2060, 0x2065)])
+FOLD = str.maketrans(LOOKALIKES | SUBSTITUTES) | UNSEEN
+MARKS = re.compile(r"[\W_]+")
 SHORTEST, LONGEST = 4, 12
 
 
 def fold(text: str) -> str:
-    """Lower case, one letter per look-alike, words parted by one space, with a space at either end."""
-    return f" {' '.join(text.lower().translate(FOLD).split())} "
+    """Lower-case letters without accents, one per look-alike, words parted by one space, with a space at either end."""
+    if not text.isascii():
+        text = unicodedata.normalize("NFKD", text)
+    return MARKS.sub(" ", f" {text.lower().translate(FOLD)} ")
 
 
 @dataclass(frozen=True)
@@ -77,7 +83,7 @@ def _labelled_terms(labelled: DataFrame) -> DataFrame:
         texts: dict[bool, Counter] = {False: Counter(), True: Counter()}
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                words = set(WORD.findall(fold(text.as_py() or "")))
+                words = set(fold(text.as_py() or "").split())
                 begun = {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
                 texts[bool(toxic)].update(begun | {""})
         terms = sorted(texts[False].keys() | texts[True].keys())
@@ -103,12 +109,31 @@ def _surprise(toxic: np.ndarray, clean: np.ndarray, all_toxic: float, all_clean:
     return 2 * out
 
 
+def harmless_phrases(labelled: DataFrame, terms: Iterable[str], least: int = 3) -> set[str]:
+    """Two-word phrases with one of the terms that stand in at least ``least`` clean texts and in no toxic one."""
+    begins = tuple(terms)
+
+    def pairs(batches):
+        for batch in batches:
+            found = []
+            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                words = fold(text.as_py() or "").split()
+                near = {f"{a} {b}" for a, b in pairwise(words) if a.startswith(begins) or b.startswith(begins)}
+                found += [(phrase, int(bool(toxic))) for phrase in near]
+            columns = [pa.array([p for p, _ in found], pa.string()), pa.array([t for _, t in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["phrase", "toxic"])
+
+    counts = labelled.select("text", "toxic").mapInArrow(pairs, "phrase string, toxic long").groupBy("phrase")
+    counts = counts.agg(F.count("*").alias("n"), F.max("toxic").alias("toxic"))
+    return {r["phrase"] for r in counts.where((F.col("toxic") == 0) & (F.col("n") >= least)).collect()}
+
+
 def learn(labelled: DataFrame, exceptions: Iterable[str] = (), least: float = 40.0) -> Lexicon:
     """Lexicon and score curve from a bounded sample of rows ``text, toxic`` (0 or 1).
 
     A term enters if its surprise among toxic texts is at least ``least``; of terms
     that begin alike only the most telling one enters. ``exceptions`` are
-    phrases in which a term is harmless. Labels of only one kind give an empty
+    phrases in which a term is harmless, besides those that the clean texts show. Labels of only one kind give an empty
     lexicon, with which every text scores near 0.
     """
     rows = labelled.where("toxic is not null").select("text", "toxic")
@@ -130,6 +155,8 @@ def learn(labelled: DataFrame, exceptions: Iterable[str] = (), least: float = 40
                 del weights[t]
             weights[row.term] = row.surprise
     ratio = {r.term: np.log((r.toxic + 0.5) / (sizes["toxic"] + 1) * (sizes["clean"] + 1) / (r.clean + 0.5)) for r in seen.itertuples()}
+    if weights:
+        excused |= harmless_phrases(rows, weights)
     plain = Lexicon({t: float(ratio[t]) for t in weights}, excused)
     rates = _rates(rows, plain, "toxic").toPandas()
     slope, middle = _curve(rates["rate"].to_numpy(float), rates["toxic"].to_numpy(float))
