@@ -6,8 +6,6 @@ with the same columns; the last returns the pieces of the packed sequences.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +13,6 @@ from ticketflow.llm import decontamination, language, near_copies, packing, secr
 from ticketflow.llm.tables import numbered, read, ship_package, written
 
 
-def _by_row(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The result of a step that tells documents apart by ``doc_id``, for documents whose ids may be null or repeated."""
-    rows = numbered(docs).withColumnsRenamed({"doc_id": "_given_id", "_row_id": "doc_id"})
-    return step(rows).withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled documents teach, such as bare numbers."""
     ship_package(spark)
@@ -34,14 +26,15 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    benchmark = read(spark, sf_dir, "benchmark")
-    return _by_row(docs, lambda rows: decontamination.without_passages(rows, benchmark))
+    return decontamination.without_passages(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all documents, with a mark in place of each secret."""
-    masked = _by_row(docs, lambda rows: secrets.redact(rows, secrets.scan(rows)))
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    # Ids may be null or repeated, so documents are told apart by their number.
+    rows = numbered(docs).withColumnsRenamed({"doc_id": "_given_id", "_row_id": "doc_id"})
+    masked = secrets.redact(rows, secrets.scan(rows)).withColumn("doc_id", F.col("_given_id"))
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
