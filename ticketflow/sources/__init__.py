@@ -12,8 +12,6 @@ from ticketflow.sources.landing import (
     read_tickets_json,
 )
 from ticketflow.sources.files import (
-    clean_headers,
-    flatten_tickets,
     load_folder,
     read_automobile_files,
     read_people_files,
@@ -26,8 +24,6 @@ __all__ = [
     "PEOPLE_FILES",
     "TICKET_FILES",
     "TicketTables",
-    "clean_headers",
-    "flatten_tickets",
     "load_folder",
     "read_automobile_files",
     "read_people_files",

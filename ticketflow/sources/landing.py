@@ -3,8 +3,8 @@
 Landed files arrive as rows of ``(file_name, arrived_at, body)``. A file is
 routed by a glob on its name, and each name is loaded once, from its earliest
 arrival (a re-delivery carries the same body). Bodies are parsed by Spark's
-own ``from_json``, ``from_csv`` and ``from_xml`` against declared schemas, so
-nothing is inferred: a plate such as ``007123`` stays text, and a field of the
+own ``from_json`` and ``from_xml`` against declared schemas, and people lines by
+their header, so nothing is inferred: a plate such as ``007123`` stays text, and a field of the
 wrong type becomes null while the rest of its record is kept.
 
 Each body is one row, so parsing spreads over files. A single file must fit in
@@ -32,15 +32,10 @@ KINDS = [("tickets", TICKET_FILES), ("people", PEOPLE_FILES), ("automobiles", AU
 # Ticket fields that must hold a JSON number or boolean.
 TYPED_TICKET_FIELDS = ["recorded_mph_over_limit", "school_zone_ind", "speed_limit", "work_zone_ind"]
 
-# CSV options: '|' separated, '"' quoted with '""' for a quote inside a value.
-# An empty quoted value stays empty text; nullValue is set to a character that
-# never occurs so that no value is turned into null by its text.
-PEOPLE_CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
-
 XML_OPTIONS = {"ignoreSurroundingSpaces": "true", "mode": "PERMISSIVE"}
 
-# Fields of a people line that are matched to its header; files with further columns are read up to here.
-MOST_FIELDS = 40
+# A field of a people line with the '|' before it: in double quotes, with '""' for a quote inside, or plain.
+PEOPLE_FIELD = r'\|("(?:[^"]++|"")*+"|[^|]*+)'
 
 WHOLE_NUMBER = r"^[+-]?\d+\z"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
@@ -159,8 +154,26 @@ def landed_tickets(landing: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- people
 
 
-def _clean_header(name: Column) -> Column:
-    return F.trim(F.regexp_replace(name, '"', ""))
+def clean_header(name: Column) -> Column:
+    """A column name without byte-order mark, double quotes and surrounding white space."""
+    return F.trim(F.regexp_replace(name, '["\ufeff]', ""))
+
+
+def line_fields(line: Column | str) -> Column:
+    """The fields of a people line, however many: an empty one is null, an empty quoted one is empty text."""
+    raw = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(PEOPLE_FIELD), F.lit(1))
+
+    def value(field: Column) -> Column:
+        inside = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"') & (F.length(field) > 1), inside).when(field != "", field)
+
+    return F.transform(raw, value)
+
+
+def birth_date(text: Column) -> tuple[Column, Column]:
+    """The date if the text is a real ``yyyy-MM-dd`` one, and whether it is a text but no such date."""
+    date = F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return date, F.coalesce((text != "") & date.isNull(), F.lit(False))
 
 
 def people_lines(files: DataFrame) -> DataFrame:
@@ -171,7 +184,7 @@ def people_lines(files: DataFrame) -> DataFrame:
     lines = files.select(
         "file_name", "first_arrived_at", F.split(F.col("body"), r"\r?\n").alias("_lines")
     )
-    header = F.transform(F.split(F.element_at("_lines", 1), r"\|"), _clean_header)
+    header = F.transform(F.split(F.element_at("_lines", 1), r"\|"), clean_header)
     return (
         lines.select("file_name", "first_arrived_at", header.alias("header"),
                      F.posexplode("_lines").alias("pos", "line"))
@@ -188,30 +201,20 @@ def _field_count(line: Column) -> Column:
 def people_records(files: DataFrame) -> DataFrame:
     """Parsed people lines with ``file_name``, ``first_arrived_at`` and a ``_fault`` flag.
 
-    Header names lose their quotes and surrounding spaces and map values to
-    columns by name. ``_fault`` marks a line whose field count is not nine or
-    whose non-empty birth date is not a real ``yyyy-MM-dd`` date.
+    Values belong to the first column of their name in the file's own header;
+    a name that the header lacks gives nulls. ``_fault`` marks a line whose field
+    count is not nine or whose non-empty birth date is not a real ``yyyy-MM-dd`` date.
     """
-    positional = ", ".join(f"_c{i} string" for i in range(MOST_FIELDS))
-    parsed = people_lines(files).select(
-        "file_name", "first_arrived_at", "line", "header",
-        F.from_csv("line", positional, PEOPLE_CSV_OPTIONS).alias("v"),
-    )
-    values = F.map_from_arrays(
-        F.slice("header", 1, MOST_FIELDS),
-        F.slice(F.array(*[F.col("v")[f"_c{i}"] for i in range(MOST_FIELDS)]), 1, F.size("header")),
-    )
-    named = parsed.select("file_name", "first_arrived_at", "line", values.alias("m"))
-    dob_text = F.col("m")["date_of_birth"]
-    dob = F.when(dob_text.rlike(ISO_DATE), F.try_to_date(dob_text, "yyyy-MM-dd"))
-    bad_date = dob_text.isNotNull() & (dob_text != "") & dob.isNull()
-    fault = (_field_count(F.col("line")) != len(PEOPLE_COLUMNS)) | bad_date
+    # One row per line as a generator, so that the fields are cut once and not per column.
+    named = people_lines(files).withColumn("_v", F.explode(F.array(line_fields("line"))))
+    values = {c: F.get("_v", (F.array_position("header", c) - 1).cast("int")) for c in PEOPLE_COLUMNS}
+    dob, bad_date = birth_date(values["date_of_birth"])
     return named.select(
-        *[F.col("m")[c].alias(c) for c in PEOPLE_COLUMNS[:-1]],
+        *[values[c].alias(c) for c in PEOPLE_COLUMNS[:-1]],
         dob.alias("date_of_birth"),
         "file_name",
         "first_arrived_at",
-        fault.alias("_fault"),
+        ((_field_count(F.col("line")) != len(PEOPLE_COLUMNS)) | bad_date).alias("_fault"),
     )
 
 
@@ -228,9 +231,8 @@ def read_people_csv(landing: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- automobiles
 
-_XML_TEXT_SCHEMA = "automobile array<struct<{}>>".format(
-    ", ".join(f"{f.name} string" for f in AUTOMOBILES)
-)
+AUTOMOBILE_TEXTS = ", ".join(f"{f.name} string" for f in AUTOMOBILES)
+_XML_TEXT_SCHEMA = f"automobile array<struct<{AUTOMOBILE_TEXTS}>>"
 
 
 def automobile_records(files: DataFrame) -> DataFrame:
@@ -241,7 +243,14 @@ def automobile_records(files: DataFrame) -> DataFrame:
     reads as null while the row stays.
     """
     doc = F.from_xml("body", _XML_TEXT_SCHEMA, XML_OPTIONS)
-    elements = files.select("file_name", "first_arrived_at", F.explode(doc["automobile"]).alias("a"))
+    return typed_automobiles(files.select("file_name", "first_arrived_at", F.explode(doc["automobile"]).alias("a")))
+
+
+def typed_automobiles(elements: DataFrame, broken: Column | None = None) -> DataFrame:
+    """The columns of elements ``a`` read as text, with ``file_name``, ``first_arrived_at`` and ``_fault``.
+
+    Elements for which ``broken`` holds are faulty, besides those with a wrong year.
+    """
     a = F.col("a")
     year = a["year"]
     return elements.select(
@@ -252,7 +261,7 @@ def automobile_records(files: DataFrame) -> DataFrame:
         F.when(year.rlike(WHOLE_NUMBER), year.try_cast("bigint")).alias("year"),
         "file_name",
         "first_arrived_at",
-        (year.isNotNull() & ~year.rlike(WHOLE_NUMBER)).alias("_fault"),
+        ((year.isNotNull() & ~year.rlike(WHOLE_NUMBER)) | (F.lit(False) if broken is None else broken)).alias("_fault"),
     )
 
 
