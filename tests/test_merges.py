@@ -2,10 +2,11 @@
 
 import datetime as dt
 import json
+import time
 
 from ticketflow.operators import merge, versions
 from ticketflow.plans import ingest
-from ticketflow.schemas import AUTOMOBILES, PEOPLE, TICKET_COLUMNS
+from ticketflow.schemas import AUTOMOBILES, LANDING_FILES, PEOPLE, TICKET_COLUMNS
 from tests.fixtures import TICKETS
 
 D1, D2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
@@ -69,19 +70,26 @@ def test_incremental_load_resumes_after_a_stop(spark, tmp_path):
             for i in range(1, 6)]
     rows.append(("20240101000000_speeding_tickets_1.json", dt.datetime(2024, 1, 9), _envelope(["T1a", "T1b"])))
     rows.append(("20240106000000_speeding_tickets_6.json", dt.datetime(2024, 1, 6), '{"speeding_tickets": [{"id'))
-    landing = spark.createDataFrame(rows, "file_name string, arrived_at timestamp, body string")
-    table = str(tmp_path / "tickets")
-    assert ingest.load_new_ticket_files(landing, table, 2) == 2
-    # A run that stops before its batch commits leaves a folder without the marker.
-    spark.createDataFrame([("junk",)], "x string").write.parquet(f"{table}/batch=000001/tickets")
-    while ingest.load_new_ticket_files(landing, table, 2):
-        pass
-    got = ingest.read_incremental_tickets(spark, table).collect()
-    assert sorted(r.id for r in got) == sorted(f"T{i}{s}" for i in range(1, 6) for s in "ab")
-    loaded = {r.source_file: r.loaded_at for r in got}
+    folders = [str(tmp_path / name) for name in ("landing", "tickets", "progress")]
+
+    def arrive(some):
+        spark.createDataFrame(some, LANDING_FILES).repartition(len(some)).write.mode("append").parquet(folders[0])
+
+    arrive(rows[:4])
+    stopped = ingest.start_ticket_load(spark, *folders, files_per_batch=1)
+    while not stopped.recentProgress and stopped.isActive:
+        time.sleep(0.05)
+    stopped.stop()
+    ingest.start_ticket_load(spark, *folders, files_per_batch=1).awaitTermination()
+    assert len({r.source_file for r in ingest.read_loaded_tickets(spark, folders[1]).collect()}) == 4
+    arrive(rows[4:])
+    for _ in range(2):  # the second run finds nothing new
+        ingest.start_ticket_load(spark, *folders).awaitTermination()
+        got = ingest.read_loaded_tickets(spark, folders[1])
+        assert got.columns == TICKET_COLUMNS
+        assert sorted(r.id for r in got.collect()) == sorted(f"T{i}{s}" for i in range(1, 6) for s in "ab")
+    loaded = {r.source_file: r.loaded_at for r in got.collect()}
     assert loaded["20240101000000_speeding_tickets_1.json"] == dt.datetime(2024, 1, 1)
-    assert ingest.load_new_ticket_files(landing, table, 2) == 0
-    assert [c for c in ingest.read_incremental_tickets(spark, table).columns] == TICKET_COLUMNS
 
 
 def test_corrections_list_changed_fields(spark):

@@ -9,10 +9,10 @@ their output folder as an argument.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ticketflow.functions.calendar import event_fields, with_event_fields
 from ticketflow.functions.fees import fee
@@ -21,7 +21,7 @@ from ticketflow.operators.quality import DEFAULT_AS_OF
 from ticketflow.plans.workspace import new_work_dir, write_tables
 from ticketflow.sources import landing as landed
 from ticketflow.sources.tables import load_table
-from ticketflow.schemas import TICKET_COLUMNS, TICKETS
+from ticketflow.schemas import LANDING_FILES, TICKET_COLUMNS, TICKETS
 
 # ------------------------------------------------------------ parsing landed files
 
@@ -96,93 +96,44 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ incremental ticket loading
 
-# Each batch folder lists the file names it loaded, with their first arrival.
-LOADED_FILES = "file_name string, first_arrived_at timestamp"
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Batch folders of ``table_dir`` whose write finished (they hold ``_SUCCESS``), in load order.
-
-    Only folder names are listed, one per run, never table data. A folder
-    left by a run that stopped before committing has no marker and is
-    ignored; it is never removed.
-    """
-    fs, root = _hadoop_fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(status.getPath().toString())
-    return sorted(out)
-
-
-def load_new_ticket_files(landing: DataFrame, table_dir: str, max_files: int | None = None) -> int:
-    """Append the tickets of ticket files not loaded yet, in arrival order; return the files loaded.
-
-    A run takes the earliest-arriving ``max_files`` new file names (all when
-    ``None``), skipping names whose tickets are already in a committed batch,
-    and writes them as one new batch folder. A batch counts only once its
-    write has committed, so a run that stops midway leaves only an
-    uncommitted folder, which readers ignore; the next run loads the same
-    files into a new folder. Unreadable files add no rows
-    but are still recorded as loaded in the batch's file list.
+def start_ticket_load(
+    spark: SparkSession, landing_path: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Append the tickets of landed ticket files not loaded yet, and stop when none is left.
+
+    ``landing_path`` holds the landed files as Parquet, to which new ones are added
+    as they arrive. Spark's file source keeps in ``checkpoint_dir`` which of them
+    were read and its file sink which rows count, so a run that was stopped is
+    taken up where it left off, and a second run at the same time fails instead of
+    loading a file twice. A file name is loaded once, from its earliest arrival;
+    unreadable files add no rows. ``files_per_batch`` limits the Parquet files
+    that one micro-batch takes.
     """
-    spark = landing.sparkSession
-    batches = committed_batches(spark, table_dir)
-    files = landed._of_kind(landed.first_deliveries(landing), landed.TICKET_FILES)
-    if batches:
-        done = spark.read.schema(LOADED_FILES).parquet(*[f"{b}/files" for b in batches]).select("file_name").distinct()
-        files = files.join(done, "file_name", "left_anti")
-    if max_files is not None:
-        # The earliest arrivals among the new names; only names and times are ordered.
-        first = files.select("file_name", "first_arrived_at").orderBy("first_arrived_at", "file_name").limit(max_files)
-        files = files.join(first.select("file_name"), "file_name", "left_semi")
-    batch_files = files
-    # Each attempt gets a new folder, so a retry never touches what an earlier attempt left.
-    batch = f"{table_dir.rstrip('/')}/batch={len(batches):06d}-{uuid.uuid4().hex}"
-    batch_files = batch_files.cache()
-    try:
-        n = batch_files.count()
-        if n == 0:
-            return 0
-        rows = landed.ticket_elements(batch_files).select(
-            *[F.col("t")[c].alias(c) for c in TICKET_COLUMNS[:8]],
-            F.col("file_name").alias("source_file"),
-            F.col("first_arrived_at").alias("loaded_at"),
-        )
-        write_tables({f"{batch}/files": batch_files.select("file_name", "first_arrived_at"), f"{batch}/tickets": rows})
-        # The batch-level marker is written last; until it exists the batch does not count.
-        fs, marker = _hadoop_fs(spark, f"{batch}/_SUCCESS")
-        fs.create(marker, True).close()
-        return n
-    finally:
-        batch_files.unpersist()
-
-
-def read_incremental_tickets(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The incrementally loaded ticket table: the tickets of every committed batch."""
-    batches = committed_batches(spark, table_dir)
-    return spark.read.schema(TICKETS).parquet(*[f"{b}/tickets" for b in batches]).select(*TICKET_COLUMNS)
-
-
-def incremental_ticket_ingest(spark: SparkSession, tables_dir: str, files_per_run: int | None = None) -> DataFrame:
-    """Load the landed ticket files over repeated runs until none is new, all new ones per run by default."""
-    landing = load_table(spark, tables_dir, "landing_files")
-    table_dir = new_work_dir(spark, "ticket_table")
-    while load_new_ticket_files(landing, table_dir, files_per_run):
-        pass
-    if not committed_batches(spark, table_dir):
-        return landed.landed_tickets(landing.limit(0))
-    return read_incremental_tickets(spark, table_dir)
+    arrivals = spark.readStream.schema(LANDING_FILES)
+    if files_per_batch is not None:
+        arrivals = arrivals.option("maxFilesPerTrigger", files_per_batch)
+    # Names and times alone tell which delivery of a file is its first.
+    firsts = spark.read.schema(LANDING_FILES).parquet(landing_path).groupBy(F.col("file_name").alias("_name"))
+    firsts = firsts.agg(F.min("arrived_at").alias("first_arrived_at"))
+    is_first = (F.col("file_name") == F.col("_name")) & (F.col("arrived_at") == F.col("first_arrived_at"))
+    files = arrivals.parquet(landing_path).where(landed.file_kind() == "tickets")
+    files = files.join(firsts, is_first).dropDuplicates(["file_name"])
+    writer = landed.loaded_tickets(files).writeStream.format("parquet").option("path", table_dir)
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+
+
+def read_loaded_tickets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ticket table that ``start_ticket_load`` appends to; rows of unfinished batches do not show."""
+    return spark.read.schema(TICKETS).parquet(table_dir)
+
+
+def incremental_ticket_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed ticket files that are new since the last run into the ticket table."""
+    work = new_work_dir(spark, "ticket_load")
+    # As a pattern, because a stream reads a lone file only through one.
+    landing_path = f"{tables_dir.rstrip('/')}/landing_files*.parquet"
+    start_ticket_load(spark, landing_path, f"{work}/tickets", f"{work}/progress").awaitTermination()
+    return read_loaded_tickets(spark, f"{work}/tickets")
 
 
 # ------------------------------------------------------------ merges

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketflow.functions.calendar import times_by_layout
-from ticketflow.operators import estimates, fees, integrity, leaderboards, profiling, quality, registry, trends, versions
+from ticketflow.operators import estimates, fees, integrity, leaderboards, profiling, quality, registry, slips, trends, versions
 from ticketflow.operators.quality import DEFAULT_AS_OF
 from ticketflow.plans.workspace import new_work_dir, write_tables
 from ticketflow.sources.tables import load_table
@@ -117,6 +117,12 @@ def missing_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.missing_plates(t["tickets"], t["automobiles"])
 
 
+def suggest_registered_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered plates at most one typing slip away from each ticket plate that is missing from the register."""
+    t = _three(spark, tables_dir)
+    return slips.suggest_registered_plates(t["tickets"], t["automobiles"])
+
+
 def missing_officers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Officer ids on tickets that match no police officer, and whether someone else holds them."""
     t = _three(spark, tables_dir)

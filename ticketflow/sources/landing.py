@@ -143,7 +143,11 @@ def landed_tickets(landing: DataFrame) -> DataFrame:
 
     ``source_file`` is the file name and ``loaded_at`` its earliest arrival.
     """
-    files = _of_kind(first_deliveries(landing), TICKET_FILES)
+    return loaded_tickets(_of_kind(first_deliveries(landing), TICKET_FILES))
+
+
+def loaded_tickets(files: DataFrame) -> DataFrame:
+    """The ticket elements of files ``(file_name, first_arrived_at, body)`` in the stored ticket table's shape."""
     return ticket_elements(files).select(
         *_ticket_columns(),
         F.col("file_name").alias("source_file"),
