@@ -93,6 +93,13 @@ def test_audit_sample_holds_for_each_of_many_officers(spark):
     assert 59_000 < sum(got.values()) < 61_000
 
 
+def test_audit_sample_is_fair_to_officers_with_few_tickets(spark):
+    for size in (1, 20):
+        officer = F.floor(F.col("id") / size).cast("string")
+        drawn = estimates.audit_sample(spark.range(400_000).select(officer.alias("officer_id"), "id")).count()
+        assert abs(drawn - 4000) < 4 * math.sqrt(4000)
+
+
 def test_load_latency_quantiles_within_rank_error(spark, data_dir):
     from ticketflow.functions.calendar import with_event_fields
 

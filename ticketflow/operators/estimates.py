@@ -141,8 +141,9 @@ def audit_sample(valid: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
     """A random sample of valid tickets for manual audit, in proportion per officer id.
 
     Four times the rows are drawn at random; of these each officer keeps their share,
-    rounded up or down at random, so that officers with few tickets are audited
-    too. Only the drawn rows are shuffled, and a large officer's are split into
+    rounded up or down at random. An officer whose share is below one row keeps each
+    row with the chance ``fraction``, so that officers with few tickets are audited as
+    often as others. Only the drawn rows are shuffled, and a large officer's are split into
     random parts with a share each. The same input files and seed give the same
     sample.
     """
@@ -159,4 +160,7 @@ def audit_sample(valid: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
     )
     upto = [F.floor((F.col("_part") + i) * F.col("_share") / F.col("_parts")) for i in (0, 1)]
     place = F.row_number().over(Window.partitionBy("officer_id", "_part").orderBy("_order"))
-    return shared.withColumn("_place", place).where(F.col("_place") <= upto[1] - upto[0]).select(*valid.columns)
+    expected = F.col("_n") * fraction
+    by_chance = (F.col("_order") < fraction / min(1.0, 4 * fraction)) & (F.col("_place") <= expected + 4 * F.sqrt(expected) + 1)
+    kept = F.when(expected < 1, by_chance).otherwise(F.col("_place") <= upto[1] - upto[0])
+    return shared.withColumn("_place", place).where(kept).select(*valid.columns)

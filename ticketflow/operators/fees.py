@@ -176,10 +176,12 @@ def repeat_offender_plates(valid: DataFrame, min_tickets: int = 10) -> DataFrame
 def minor_owner_tickets(valid: DataFrame, automobiles: DataFrame, people: DataFrame, adult_age: int = 18) -> DataFrame:
     """Tickets of owners younger than ``adult_age`` on the ticket's day; a negative age is a birth after the ticket.
 
-    The registers are joined first and reduced to owners who could have been
-    minors at any ticket: a ticket meets only those.
+    Tickets meet only owners who could have been minors at any of them: those
+    born less than ``adult_age`` years before the first ticket, or later.
     """
-    born = people.where("date_of_birth IS NOT NULL").select(
+    earliest = with_event_fields(valid).agg(F.min("event_time")).scalar()
+    latest_adult = F.date_sub(F.add_months(utc_date(earliest), -12 * adult_age), 1)
+    born = people.where(F.col("date_of_birth") >= latest_adult).select(
         F.col("id").alias("person_id"), "first_name", "last_name", "date_of_birth"
     )
     owners = automobiles.select("license_plate", "person_id").join(born, "person_id")

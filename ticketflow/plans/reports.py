@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketflow.functions.calendar import times_by_layout
-from ticketflow.operators import estimates, fees, integrity, leaderboards, profiling, quality, registry, slips, trends, versions
+from ticketflow.operators import estimates, fees, findings, integrity, leaderboards, profiling, quality, registry, slips, trends, versions
 from ticketflow.operators.quality import DEFAULT_AS_OF
 from ticketflow.plans.workspace import new_work_dir, write_tables
 from ticketflow.sources.tables import load_table
@@ -306,6 +306,11 @@ def year_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.year_month_trend(_valid(spark, tables_dir))
 
 
+def trend_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of the year in which ticketing peaks and months from which it lies on another level, overall and per officer."""
+    return findings.trend_findings(_valid(spark, tables_dir))
+
+
 def yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each year's valid tickets against the year before."""
     return trends.yearly_change(_valid(spark, tables_dir))
