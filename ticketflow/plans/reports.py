@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketflow.functions.calendar import times_by_layout
-from ticketflow.operators import estimates, fees, findings, integrity, leaderboards, profiling, quality, registry, slips, trends, versions
+from ticketflow.operators import estimates, fees, findings, integrity, leaderboards, profiling, quality, registry, slips, stops, trends, versions
 from ticketflow.operators.quality import DEFAULT_AS_OF
 from ticketflow.plans.workspace import new_work_dir, write_tables
 from ticketflow.sources.tables import load_table
@@ -407,3 +407,8 @@ def plate_owner_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrations of plates with several owners, with the valid tickets and fees that fall to each."""
     valid = quality.valid_tickets(load_table(spark, tables_dir, "tickets"), keep_event_fields=True)
     return fees.fees_by_registration(valid, load_table(spark, tables_dir, "registrations"))
+
+
+def double_ticketed_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops stored as several tickets of one plate, each at most ten minutes after the one before."""
+    return stops.double_ticketed_stops(load_table(spark, tables_dir, "tickets"))
