@@ -289,6 +289,16 @@ def test_secrets(spark):
     assert secrets.scan(docs.limit(0)).count() == 0
 
 
+def test_secrets_assigned_to_a_name(spark):
+    # Made-up credentials of forms that are no long runs of letters and digits.
+    told = ['password = "Tr0ub4dor&3"', "PWD: 'k9!x'", 'passphrase="correct horse battery"', "api_key=Zx9$kQ2#mm7", '"secret": "a1B2-c3D4"']
+    plain = ["the token was green", "at 10:45 we met", "value = 17", "pwd: ", "see commit 0123456789abcdef0123 now", "checksum 99887766554433221100 held"]
+    docs = documents(spark, [*ODD, *told * 5, *plain * 5])
+    masked = {r.doc_id: r.text for r in secrets.redact(docs, secrets.scan(docs)).collect()}
+    hidden = ['password = "[secret]"', "PWD: '[secret]'", 'passphrase="[secret]"', "api_key=[secret]", '"secret": "[secret]"']
+    assert [masked[i] for i in range(len(masked))] == [*ODD, *hidden * 5, *plain * 5]
+
+
 def test_surrogates(spark):
     texts = [*ODD, "Mail anna.b7@shop.example.com or ANNA.B7@SHOP.EXAMPLE.COM", "Call +1 (503) 555-0199 or +1 503-555-0199", "From 10.1.2.3 by Anna Schmidt", "Иван Петров and Peter Miller", "10.1.2.3"]
     rows = {r.doc_id: r for r in surrogates.replace(documents(spark, texts), "k").collect()}

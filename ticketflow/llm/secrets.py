@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by form, false alarms removed by a random forest.
 
-A candidate is a long run of letters, digits and base64 signs with a digit in it.
+A candidate is a long run of letters, digits and base64 signs with a digit in it, or
+whatever is assigned to the name of a credential, such as ``password = "..."``.
 The forest judges it by its length, by how often it changes between letters,
 cases and digits, by how much of it is words of the corpus, by the path it was
 found under and by the words next to it. It is trained on labelled findings.
@@ -22,7 +23,14 @@ from pyspark.sql import functions as F
 from ticketflow.llm.spans import between, matches, woven
 from ticketflow.llm.tables import written
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}"
+LONG = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}"
+#: Names of credentials and the sign that assigns a value to them, right before that value.
+NAMED = r"""(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credentials?)["']?\s{0,3}[=:]\s{0,3}["']?"""
+#: The two short looks behind come first, as they rule out nearly every place.
+ASSIGNED = (
+    rf"""(?<=[=:\s"'])(?<=[=:]\s{{0,3}}["']?)(?<={NAMED})(?:(?<=")[^"\r\n]{{4,200}}(?=")|(?<=')[^'\r\n]{{4,200}}(?=')|(?!(?i:bearer|basic)\s)(?<!["'])[^\s"',;]{{4,}})"""
+)
+CANDIDATE = f"{ASSIGNED}|{LONG}"
 CONTEXT = 60
 CHANGE = r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])"
 #: Words next to a value that tell what it is.
@@ -35,8 +43,8 @@ FEATURES = ["size", "changes", "digits", "worded", "in_sample_path", "credential
 
 
 def _has_candidate() -> Column:
-    """Whether ``text`` has a candidate; a text without digits is dismissed by a cheap look."""
-    return F.coalesce(F.col("text").rlike("[0-9]") & F.col("text").rlike(CANDIDATE), F.lit(False))
+    """Whether ``text`` has a candidate; a text without digits and assignments is dismissed by a cheap look."""
+    return F.coalesce(F.col("text").rlike("[0-9=:]") & F.col("text").rlike(CANDIDATE), F.lit(False))
 
 
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
@@ -101,12 +109,13 @@ def describe(candidates: DataFrame, documents: DataFrame, common: int = 3) -> Da
 def label_known(described: DataFrame) -> DataFrame:
     """Findings whose kind is beyond doubt, with ``label`` 1 for secrets and 0 for false alarms.
 
-    Secrets: keys in an issuer's published form, and mixed values assigned to a
-    credential's name. False alarms: plain numbers, checksums named as such and
+    Secrets: keys in an issuer's published form, and mixed or quoted values assigned
+    to a credential's name. False alarms: plain numbers, checksums named as such and
     values that are mostly words. All other findings are left to the forest.
     """
     mixed = F.col("value").rlike("[A-Za-z]") & (F.col("changes") > 0.1)
-    secret = F.col("value").rlike(ISSUED) | (mixed & (F.col("credential") * F.col("assigned") > 0))
+    quoted = (F.col("quoted") > 0) & F.col("before").rlike(f"{NAMED}$")
+    secret = F.col("value").rlike(ISSUED) | (mixed & (F.col("credential") * F.col("assigned") > 0)) | quoted
     harmless = F.col("value").rlike(r"^[0-9_=/+-]+$") | (F.col("checksum") > 0) | (F.col("worded") > 0.6)
     label = F.when(secret & (F.col("sample") == 0), 1.0).when(harmless & ~secret, 0.0)
     return described.withColumn("label", label).where("label is not null")
