@@ -317,6 +317,28 @@ def test_surrogates(spark):
     assert surrogates.replace(documents(spark, []), "k").count() == 0
 
 
+def test_surrogates_of_introduced_people(spark):
+    # Made-up people and numbers; 4539578763621486 has the check digit of a card number, the other number has not.
+    texts = [
+        "Frau Olivia McDonald met Mr. Brown. McDonald left, Olivia too.",
+        "Dear Olivia McDonald, call (212) 555-0123 or 212-555-0123.",
+        "Card 4539 5787 6362 1486, order 4539578763621487.",
+        "Dear Sir, the Brown fox and Dr Who Knows; hello World",
+        "Dear Customer, on 2024-01-15 we sent 1700000000000.",
+    ]
+    rows = {r.doc_id: r for r in surrogates.replace(documents(spark, texts), "k").collect()}
+    words = rows[0].text.replace(".", "").replace(",", "").split()
+    given, surname = words[1:3]
+    assert words[0] == "Frau" and given in surrogates.GIVEN["latin", "f"] and surname != "McDonald"
+    assert words[6] == surname and words[8] == given and words[4] == "Mr" and words[5] not in ("Brown", surname) and rows[0].n_replaced == 4
+    assert rows[1].text.startswith(f"Dear {given} {surname}, call (2") and "555-0123" not in rows[1].text
+    card = rows[2].text[5:24]
+    assert card != texts[2][5:24] and spark.range(1).select(F.call_function("luhn_check", F.lit(card.replace(" ", "")))).first()[0]
+    assert rows[2].text[24:] == texts[2][24:] and rows[2].n_replaced == 1
+    assert rows[3].text.startswith("Dear Sir, the Brown fox and Dr ") and rows[3].text.endswith("; hello World")
+    assert rows[4].text == texts[4] and rows[4].n_replaced == 0
+
+
 def test_surrogates_with_null_and_repeated_ids(spark):
     texts = ["From 10.1.2.3 to 10.4.5.6", "By a.b@shop.example.com", "From 10.1.2.3 to 10.4.5.6"]
     plain = surrogates.replace(documents(spark, texts), "k").orderBy("doc_id").collect()

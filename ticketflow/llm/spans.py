@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def matches(text: str, pattern: str) -> Column:
-    """All matches in order."""
+def matches(text: str, pattern: str | Column) -> Column:
+    """All matches in order; the pattern may be a column, to differ from text to text."""
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def between(text: str, pattern: str) -> Column:
+def between(text: str, pattern: str | Column) -> Column:
     """The text before, between and after the matches: one more than there are matches."""
-    return F.split(text, pattern, -1)
+    return F.split(text, F.lit(pattern), -1)
 
 
 def woven(gaps: Column, fillers: Column) -> Column:
