@@ -112,12 +112,8 @@ def start_ticket_load(
     arrivals = spark.readStream.schema(LANDING_FILES)
     if files_per_batch is not None:
         arrivals = arrivals.option("maxFilesPerTrigger", files_per_batch)
-    # Names and times alone tell which delivery of a file is its first.
-    firsts = spark.read.schema(LANDING_FILES).parquet(landing_path).groupBy(F.col("file_name").alias("_name"))
-    firsts = firsts.agg(F.min("arrived_at").alias("first_arrived_at"))
-    is_first = (F.col("file_name") == F.col("_name")) & (F.col("arrived_at") == F.col("first_arrived_at"))
-    files = arrivals.parquet(landing_path).where(landed.file_kind() == "tickets")
-    files = files.join(firsts, is_first).dropDuplicates(["file_name"])
+    landing = spark.read.schema(LANDING_FILES).parquet(landing_path)
+    files = landed.new_arrivals(arrivals.parquet(landing_path).where(landed.file_kind() == "tickets"), landing)
     writer = landed.loaded_tickets(files).writeStream.format("parquet").option("path", table_dir)
     return writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
 

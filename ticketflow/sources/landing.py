@@ -86,6 +86,18 @@ def first_deliveries(landing: DataFrame) -> DataFrame:
     return joined.select("file_name", "first_arrived_at", "deliveries", "body")
 
 
+def new_arrivals(arrivals: DataFrame, landing: DataFrame) -> DataFrame:
+    """Of a stream of landed files those whose name did not come before, with ``first_arrived_at``.
+
+    ``landing`` is the landed table read as a whole. It only rules deliveries out:
+    a file that it does not show yet passes.
+    """
+    firsts = landing.groupBy(F.col("file_name").alias("_name")).agg(F.min("arrived_at").alias("_first"))
+    again = (F.col("file_name") == F.col("_name")) & (F.col("arrived_at") > F.col("_first"))
+    files = arrivals.join(firsts, again, "left_anti").dropDuplicates(["file_name"])
+    return files.select("file_name", F.col("arrived_at").alias("first_arrived_at"), "body")
+
+
 def _of_kind(files: DataFrame, glob: str) -> DataFrame:
     return files.filter(matches(F.col("file_name"), glob))
 

@@ -1,9 +1,9 @@
 """Structured Streaming jobs over tickets and landed files as they arrive.
 
 Every job reads a streaming DataFrame, keeps its progress and state in a
-checkpoint folder, and writes sinks that stay exactly-once across restarts:
-either Spark's file sink, whose commit log records each micro-batch, or
-``foreachBatch`` writes into a new folder per batch attempt, of which readers
-take one committed attempt per batch id. A ``read_*`` function next to each job turns its sinks into the
-final result as a batch DataFrame.
+checkpoint folder, and survives restarts without losing or repeating rows.
+Rows that never change go to Spark's file sink. Running counts and totals are
+appended as changes with the number of their micro-batch, so a batch written
+twice counts once. A ``read_*`` function next to each job turns its tables into
+the final result as a batch DataFrame.
 """
