@@ -10,7 +10,7 @@ import pytest
 from tests.fixtures import LOADED, TICKETS
 from ticketflow.operators import billing, profiling
 from ticketflow.plans import deliveries
-from ticketflow.plans.billing import read_monthly_summary, refresh_summary, run_billing
+from ticketflow.plans.billing import read_monthly_summary, refresh_summary, run_billing, store_summary
 from ticketflow.sources import landing
 
 REGISTRATIONS = "registration_id long, license_plate string, person_id string, registered_on date"
@@ -58,21 +58,26 @@ def test_a_ticket_is_charged_once_to_the_owner_of_that_day(spark, tmp_path):
 def test_only_changed_months_are_written_again(spark, tmp_path):
     summary = str(tmp_path / "summary")
 
-    def refresh(rows, name, first=False):
-        table = refresh_summary(spark.createDataFrame(rows, TICKETS), summary, str(tmp_path / name), first)
+    def refresh(rows, new, version):
+        sides = [spark.createDataFrame(some, TICKETS) for some in (rows, new)]
+        table = refresh_summary(*sides, summary, str(tmp_path / str(version)), version)
         return {tuple(r)[:2]: tuple(r)[2:] for r in table.collect()}
 
+    def stored():
+        return {tuple(r)[:2]: tuple(r)[2:4] for r in read_monthly_summary(spark, summary).collect()}
+
     january, unread = ticket("a", "P", "2022-01-05"), ticket("u", "P", "soon")
-    assert refresh([january, unread, ticket("b", "P", "2022-02-05")], "1", first=True) == {
-        (2022, 1): (1, 30, 0, 0, True), (2022, 2): (1, 30, 0, 0, True), (None, None): (1, 30, 0, 0, True)}
-    moved = [january, unread, ticket("b", "P", "2022-03-05", work=True)]
-    assert refresh(moved, "2") == {
+    first = [january, unread, ticket("b", "P", "2022-02-05")]
+    store_summary(spark.createDataFrame(first, TICKETS), summary)
+    assert stored() == {(2022, 1): (1, 30), (2022, 2): (1, 30), (None, None): (1, 30)}
+    new = [january, ticket("b", "P", "2022-03-05", work=True, loaded=LOADED + dt.timedelta(days=1))]
+    assert refresh(first, new, 1) == {
         (2022, 1): (1, 30, 1, 30, False), (None, None): (1, 30, 1, 30, False),
         (2022, 2): (0, 0, 1, 30, True), (2022, 3): (1, 60, 0, 0, True)}
     assert spark.read.parquet(summary).where("month = 1").count() == 1
-    again = refresh(moved, "3")
+    again = refresh([january, unread, new[1]], new, 2)
     assert again == {k: (*v, *v, False) for k, v in {(2022, 1): (1, 30), (None, None): (1, 30), (2022, 3): (1, 60)}.items()}
-    assert read_monthly_summary(spark, summary).count() == 4
+    assert len(stored()) == 4
 
 
 HEADER = "id|first_name|last_name|sex|address|phone_number|profession|company|date_of_birth"

@@ -76,23 +76,33 @@ def _as_text(column: str, dtype: T.DataType) -> Column:
 def value_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per column: how many values differ, the smallest, the largest and the most frequent one.
 
-    Nulls are no values. Of equally frequent values the smallest counts. Each
-    column is read and counted on its own, so a scan reads one column and a
-    frequent value is added up before the shuffle.
+    Nulls are no values. Of equally frequent values the smallest counts. A table
+    is read once: each row is counted under the value of every column, which
+    is added up before the shuffle, and one row per table is left of the counts.
     """
     parts = []
     for name, df in tables.items():
-        for field in df.schema.fields:
-            counts = df.select(F.col(f"`{field.name}`").alias("v")).where("v IS NOT NULL").groupBy("v").count()
-            found = counts.agg(
-                F.count(F.lit(1)).alias("distinct_values"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                F.min(F.struct((-F.col("count")).alias("less"), "v")).alias("top"),
-            ).select("distinct_values", "lo", "hi", F.col("top.v").alias("often"), (-F.col("top.less")).alias("n"))
-            parts.append(found.select(
-                F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "distinct_values",
-                _as_text("lo", field.dataType).alias("min_value"), _as_text("hi", field.dataType).alias("max_value"),
-                _as_text("often", field.dataType).alias("top_value"), F.coalesce("n", F.lit(0)).alias("top_count"),
-            ))
+        fields = {f"v{i}": field for i, field in enumerate(df.schema.fields)}
+        values = df.toDF(*fields)
+        # In the counts of one column all other columns are null.
+        counts = values.groupingSets([[v] for v in fields], *fields).agg(F.count(F.lit(1)).alias("n"))
+        found = counts.agg(*[
+            F.struct(
+                F.count(v).alias("distinct_values"), F.min(v).alias("lo"), F.max(v).alias("hi"),
+                F.min(F.when(F.col(v).isNotNull(), F.struct((-F.col("n")).alias("less"), F.col(v).alias("often")))).alias("top"),
+            ).alias(v)
+            for v in fields
+        ])
+        rows = [
+            F.struct(
+                F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), F.col(f"{v}.distinct_values"),
+                _as_text(f"{v}.lo", field.dataType).alias("min_value"), _as_text(f"{v}.hi", field.dataType).alias("max_value"),
+                _as_text(f"{v}.top.often", field.dataType).alias("top_value"),
+                F.coalesce(-F.col(f"{v}.top.less"), F.lit(0)).alias("top_count"),
+            )
+            for v, field in fields.items()
+        ]
+        parts.append(found.select(F.inline(F.array(*rows))))
     return reduce(DataFrame.unionByName, parts)
 
 
