@@ -276,6 +276,21 @@ def test_vectors_against_all_pairs(spark, monkeypatch):
     assert vectors.link_near_copies(table.limit(0)).count() == 0
 
 
+def test_vectors_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE", 40)
+    steps = {}
+
+    def write(df, name):
+        steps[name] = df._jdf.queryExecution().executedPlan().toString()
+        return tables.written(df, name)
+
+    monkeypatch.setattr(vectors, "written", write)
+    rows = np.random.default_rng(3).normal(size=(400, 12)).tolist()
+    assert vectors.link_near_copies(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).count() == 400
+    # However many tiles a vector is compared with, the search takes it from the written tiles.
+    assert "hashpartitioning" not in steps["similar"]
+
+
 def test_secrets(spark):
     values = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
     texts = [*ODD, *[f'so token = "{v}" it was' for v in values[:30]], *[f"in commit {v} we fixed" for v in values[30:]]]

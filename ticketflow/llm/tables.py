@@ -20,6 +20,8 @@ from ticketflow.plans.workspace import new_work_dir
 
 #: Rows sent to Python at once: texts are long, and every task holds a few such batches.
 BATCH_ROWS = 1000
+#: Bytes sent to Python at once, about, for rows that hold many values each.
+BATCH_BYTES = 32 << 20
 #: Bits of a filter of row numbers at most (16 MB), and its bits per number.
 FILTER_BITS, BITS_PER_ROW = 1 << 27, 16
 SALTS = 16
@@ -30,6 +32,7 @@ def ship_package(spark: SparkSession) -> None:
     if any("ticketflow" in name for name in spark.sparkContext._python_includes):
         return
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     root = Path(ticketflow.__file__).parent
     target = os.path.join(tempfile.mkdtemp(prefix="ticketflow-code-"), "ticketflow")
     spark.sparkContext.addPyFile(shutil.make_archive(target, "zip", root.parent, root.name))

@@ -1,12 +1,12 @@
 """Near copies among vectors by cosine similarity.
 
 Unit vectors with a cosine of at least ``c`` are at most ``2 - 2c`` apart
-(squared). Vectors are rotated to their principal axes and split into blocks,
-each with a part of that budget in proportion to its variance: two similar
-vectors stay within the budget of at least one block. Per block, vectors are laid
-out in cells along its leading axis, as wide as its budget reaches; cells are cut
-into tiles, and tiles of equal or neighbouring cells meet in one task each. The
-pairs found there are checked exactly.
+(squared), and no farther along any axes. Vectors are laid out in cells along
+their principal axes, and the vectors of a cell are packed into tiles: one row
+each, with its bounds along the axes. Tiles whose bounds are near enough meet in
+a join that reads them where they are stored. So every vector is shuffled and
+written once, however many tiles its own is compared with. Pairs found in single
+precision are checked in double precision.
 
 Equal vectors are reduced to one before the search.
 """
@@ -14,79 +14,118 @@ Equal vectors are reduced to one before the search.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from ticketflow.llm.tables import components, written
 
-BLOCKS = 4
+#: Principal axes that cells follow, and those along which tiles have bounds.
+CELL_AXES, BOUND_AXES = 3, 8
+#: Vectors in a tile, about.
 TILE = 6000
 
 
-def _usable(batch: pa.RecordBatch) -> list[np.ndarray | None]:
-    """Vectors in double precision; None where nothing can be compared."""
+def _usable(column: pa.Array, kind: str) -> list[bytes | None]:
+    """Vectors as bytes of numbers of that kind; None where nothing can be compared."""
     out = []
-    for value in batch.column(1):
+    for value in column:
         vector = np.array(value.as_py() if value.is_valid else [], dtype=np.float64) + 0.0
         with np.errstate(over="ignore"):
-            out.append(vector if np.isfinite(vector).all() and 0 < (vector**2).sum() < np.inf else None)
+            good = np.isfinite(vector).all() and 0 < (vector**2).sum() < np.inf
+        out.append(vector.astype(kind).tobytes() if good else None)
     return out
 
 
-def _keyed(vectors: DataFrame) -> DataFrame:
+def _units(raw: list[bytes], kind: str, count: int | None = None) -> np.ndarray:
+    """Unit vectors in double precision, one per row; ``count`` says how many ``raw`` holds if not one per entry."""
+    vectors = np.frombuffer(b"".join(raw), dtype=kind).reshape(count or len(raw), -1).astype(np.float64)
+    return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+
+
+def principal_axes(vectors: DataFrame, kind: str) -> np.ndarray:
+    """The axes along which the unit vectors spread most, as columns, the strongest first."""
+
+    def square(batches):
+        for batch in batches:
+            raw = [v for v in _usable(batch.column(0), kind) if v is not None]
+            if raw:
+                units = _units(raw, kind)
+                yield pa.RecordBatch.from_arrays([pa.array([(units.T @ units).tobytes()])], ["moments"])
+
+    sums = vectors.select("embedding").mapInArrow(square, "moments binary").rdd
+    moments = sums.map(lambda r: np.frombuffer(r["moments"])).treeAggregate(np.zeros(1), np.add, np.add)
+    size = int(len(moments) ** 0.5)
+    return np.linalg.eigh(moments.reshape(size, size))[1][:, ::-1][:, :BOUND_AXES]
+
+
+def _keyed(vectors: DataFrame, kind: str, axes: np.ndarray, reach: float) -> DataFrame:
+    """Vectors as bytes with a key that equal ones share, and their cell; all null where nothing can be compared."""
+
     def key(batches):
         for batch in batches:
-            raw = [None if v is None else v.tobytes() for v in _usable(batch)]
+            raw = _usable(batch.column(1), kind)
             keys = [None if r is None else hashlib.blake2b(r, digest_size=16).digest() for r in raw]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.binary()), pa.array(raw, pa.binary())], ["vec_id", "key", "vector"]
-            )
+            cells = [None] * len(raw)
+            good = [i for i, r in enumerate(raw) if r is not None]
+            if good:
+                places = np.floor(_units([raw[i] for i in good], kind) @ axes[:, :CELL_AXES] / reach).astype(int)
+                for i, place in zip(good, places.tolist(), strict=True):
+                    cells[i] = " ".join(map(str, place))
+            columns = [batch.column(0), pa.array(keys, pa.binary()), pa.array(raw, pa.binary()), pa.array(cells, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "key", "vector", "cell"])
 
-    return vectors.select("vec_id", "embedding").mapInArrow(key, "vec_id long, key binary, vector binary")
+    return vectors.select("vec_id", "embedding").mapInArrow(key, "vec_id long, key binary, vector binary, cell string")
 
 
-def _units(raw) -> np.ndarray:
-    vectors = np.frombuffer(b"".join(raw), dtype=np.float64).reshape(len(raw), -1)
-    return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+def _packed(keyed: DataFrame, kind: str, axes: np.ndarray) -> DataFrame:
+    """Distinct vectors in tiles: ``name, ids, copies, vectors, low, high``, the last two being bounds along the axes."""
+    usable = keyed.where("key is not null")
+    # A coordinate of a unit vector lies between -1 and 1, so the cells are few at any number of vectors.
+    sizes = usable.groupBy("cell").agg(F.ceil(F.approx_count_distinct("key") / TILE).alias("tiles"))
+    distinct = usable.groupBy("cell", "key").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    )
+    dealt = distinct.join(F.broadcast(sizes), "cell").withColumn("tile", F.pmod(F.xxhash64("key"), F.greatest("tiles", F.lit(1))))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        raw = rows["vector"].tolist()
+        places = _units(raw, kind) @ axes
+        name = f"{rows['cell'].iloc[0]} {rows['tile'].iloc[0]}"
+        ids, copies = (rows[c].to_numpy(np.int64).tobytes() for c in ("first_id", "copies"))
+        tile = [name, ids, copies, b"".join(raw), places.min(axis=0), places.max(axis=0)]
+        return pd.DataFrame([tile], columns=["name", "ids", "copies", "vectors", "low", "high"])
 
+    schema = "name string, ids binary, copies binary, vectors binary, low array<double>, high array<double>"
+    return dealt.select("cell", "tile", "first_id", "copies", "vector").groupBy("cell", "tile").applyInPandas(pack, schema)
 
-def plan_blocks(moments: np.ndarray, budget: float) -> tuple[np.ndarray, list[slice], np.ndarray]:
-    """Rotation, the axes of each block, and the blocks' budgets, from the sum of outer products."""
-    values, axes = np.linalg.eigh(moments)
-    count = min(BLOCKS, len(values))
-    # Deal the axes out from the strongest on, so that every block leads with a strong one.
-    dealt = [np.arange(len(values))[::-1][i::count] for i in range(count)]
-    edges = np.cumsum([0, *map(len, dealt)])
-    shares = np.array([max(values[d].sum(), 1e-9) for d in dealt])
-    blocks = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-    return axes[:, np.concatenate(dealt)], blocks, shares / shares.sum() * budget * (1 + 1e-9)
-
-
-def pairs_within(x, y, same: bool, block: int, plan, cosine: float):
-    """Yield index pairs of similar rows of ``x`` and ``y`` for which ``block`` is the first within its budget."""
-    axes, blocks, budgets = plan
-    turned_x, turned_y = x @ axes, y @ axes
-    part_x, part_y = (t[:, blocks[block]].astype(np.float32) for t in (turned_x, turned_y))
-    far_y = (part_y**2).sum(axis=1)
+
+def _apart(axes: int) -> Column:
+    """Squared distance of the bounds of tiles ``x`` and ``y``, which no two of their vectors fall short of."""
+    gaps = [
+        F.greatest(F.col("x.low")[i] - F.col("y.high")[i], F.col("y.low")[i] - F.col("x.high")[i], F.lit(0.0)) for i in range(axes)
+    ]
+    return sum((gap * gap for gap in gaps), F.lit(0.0))
+
+
+def similar_pairs(x: np.ndarray, y: np.ndarray, same: bool, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield index pairs of unit vectors of ``x`` and ``y`` of at least that cosine; of the ``same`` ones each pair once."""
+    rough_x, rough_y = x.astype(np.float32), y.astype(np.float32)
+    least = np.float32(cosine - 1e-7 * (x.shape[1] + 10))  # less than single precision can lose
     for low in range(0, len(x), 512):
-        near = part_x[low : low + 512]
-        apart = (near**2).sum(axis=1)[:, None] + far_y - 2 * near @ part_y.T
-        rows, columns = np.nonzero(apart <= budgets[block] + 1e-5)
+        rows, columns = np.nonzero(rough_x[low : low + 512] @ rough_y.T >= least)
         rows += low
         if same:
             rows, columns = rows[rows < columns], columns[rows < columns]
         for at in range(0, len(rows), 50_000):
             i, j = rows[at : at + 50_000], columns[at : at + 50_000]
             good = np.einsum("ij,ij->i", x[i], y[j]) >= cosine
-            i, j = i[good], j[good]
-            gaps = (turned_x[i] - turned_y[j]) ** 2
-            within = np.stack([gaps[:, b].sum(axis=1) <= most for b, most in zip(blocks, budgets, strict=True)])
-            first = within.argmax(axis=0) == block
-            yield i[first], j[first]
+            yield i[good], j[good]
 
 
 def _tied(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -103,6 +142,25 @@ def _tied(count: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         label = after
 
 
+def _links(ids, copies, units, same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Linked vectors of two tiles: id, smallest id reached within the tiles, and number of links."""
+    shift = 0 if same else len(ids[0])
+    if not same:
+        ids, copies = [np.concatenate(ids)], [np.concatenate(copies)]
+    ids, copies = ids[0], copies[0]
+    order = np.argsort(ids, kind="stable")
+    place = np.empty_like(order)  # Numbered by id, the smallest number reached is that of the smallest id.
+    place[order] = np.arange(len(ids))
+    links, label = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+    for i, j in similar_pairs(*units, same, cosine):
+        j = j + shift
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        label = _tied(len(ids), np.concatenate([np.arange(len(ids)), place[i]]), np.concatenate([label, place[j]]))
+    linked = links > 0
+    return ids[linked], ids[order][label[place]][linked], links[linked]
+
+
 def link_near_copies(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Links of each vector: ``vec_id, n_links, component_id, kept``.
 
@@ -111,72 +169,28 @@ def link_near_copies(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     of that id is ``kept``. Vectors that are null, zero or not finite link with
     nothing. All vectors have one length.
     """
-    spark = vectors.sparkSession
-    keyed = written(_keyed(vectors), "vectors")
-    distinct = keyed.where("key is not null").groupBy("key")
-    distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    distinct = written(distinct, "distinct_vectors")
-
-    def square(batches):
+    kind = "f4" if isinstance(vectors.schema["embedding"].dataType.elementType, FloatType) else "f8"
+    axes = principal_axes(vectors, kind)
+    reach = (2 - 2 * cosine) ** 0.5 * (1 + 1e-6)
+    keyed = _keyed(vectors, kind, axes, reach)
+    tiles = written(_packed(keyed, kind, axes), "tiles")
+    near = (F.col("x.name") <= F.col("y.name")) & (_apart(axes.shape[1]) <= reach**2)
+    met = tiles.alias("x").join(tiles.alias("y"), near)
+
+    def compare(batches):
         for batch in batches:
-            if batch.num_rows:
-                units = _units(batch.column(0).to_pylist())
-                yield pa.RecordBatch.from_arrays([pa.array([(units.T @ units).tobytes()])], ["moments"])
-
-    sums = distinct.select("vector").mapInArrow(square, "moments binary").rdd
-    moments = sums.map(lambda r: np.frombuffer(r["moments"])).treeAggregate(np.zeros(1), np.add, np.add)
-    size = int(len(moments) ** 0.5)
-    plan = plan_blocks(moments.reshape(size, size), 2 - 2 * cosine)
-    shared = spark.sparkContext.broadcast(plan)
-    widths = np.sqrt(plan[2]) * (1 + 1e-6)
-
-    def lay_out(batches):
-        axes, blocks, _ = shared.value
-        for batch in batches:
-            if batch.num_rows:
-                leading = _units(batch.column(3).to_pylist()) @ axes[:, [b.start for b in blocks]]
-                cells = np.floor(leading / widths).astype(np.int64)
-                yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int64())))
-
-    schema = "key binary, first_id long, copies long, vector binary, cells array<long>"
-    placed = distinct.mapInArrow(lay_out, schema).select("first_id", "copies", "vector", F.posexplode("cells").alias("block", "cell"))
-    # A coordinate of a unit vector lies between -1 and 1, so the cells are few at any number of vectors.
-    counts = placed.groupBy("block", "cell").count().collect()
-    tiles = {f"{r['block']}:{r['cell']}": 1 + r["count"] // TILE for r in counts} or {"": 1}
-    tile_count = F.create_map(*[F.lit(x) for item in tiles.items() for x in item])
-
-    def tiles_of(cell):
-        return F.coalesce(tile_count[F.concat_ws(":", "block", cell)], F.lit(0)).cast("long")
-
-    placed = placed.withColumn("tile", F.pmod(F.xxhash64("first_id"), tiles_of(F.col("cell"))))
-    own = F.struct(F.col("cell").alias("cell"), F.col("tile").alias("tile"))
-    met = placed.withColumn("other_cell", F.explode(F.array(*[F.col("cell") + i for i in (-1, 0, 1)])))
-    met = met.withColumn("partners", tiles_of(F.col("other_cell"))).where("partners > 0")
-    met = met.withColumn("other_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("partners") - 1)))
-    other = F.struct(F.col("other_cell").alias("cell"), F.col("other_tile").alias("tile"))
-    met = met.select(
-        "first_id", "copies", "vector", "block", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), (own > other).alias("upper")
-    )
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["upper", "first_id"])
-        ids, copies = rows["first_id"].to_numpy(), rows["copies"].to_numpy()
-        units, split = _units(rows["vector"].tolist()), int((~rows["upper"]).sum())
-        same = rows["low"].iloc[0] == rows["high"].iloc[0]
-        x, y, shift = (units, units, 0) if same else (units[:split], units[split:], split)
-        links, label = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for i, j in pairs_within(x, y, same, int(rows["block"].iloc[0]), shared.value, cosine):
-            j = j + shift
-            np.add.at(links, i, copies[j])
-            np.add.at(links, j, copies[i])
-            label = _tied(len(ids), np.concatenate([np.arange(len(ids)), i]), np.concatenate([label, j]))
-        reached = pd.Series(ids).groupby(label).transform("min").to_numpy()
-        return pd.DataFrame({"a": ids, "b": reached, "links": links})[links > 0]
-
-    found = written(met.groupBy("block", "low", "high").applyInPandas(compare, "a long, b long, links long"), "similar")
+            for i in range(batch.num_rows):
+                names, ids, copies, raw = ([batch.column(c + side)[i].as_py() for side in (0, 1)] for c in (0, 2, 4, 6))
+                ids, copies = ([np.frombuffer(v, dtype=np.int64) for v in values] for values in (ids, copies))
+                found = _links(ids, copies, [_units([v], kind, len(n)) for v, n in zip(raw, ids, strict=True)], names[0] == names[1], cosine)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["a", "b", "links"])
+
+    met = met.select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("name", "ids", "copies", "vectors") for side in "xy"])
+    found = written(met.mapInArrow(compare, "a long, b long, links long"), "similar")
     links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "first_id")
     reached = components(found).withColumnRenamed("node", "first_id")
-    merged = distinct.select("key", "first_id", "copies").join(links, "first_id", "left").join(reached, "first_id", "left")
+    distinct = keyed.where("key is not null").groupBy("key").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    merged = distinct.join(links, "first_id", "left").join(reached, "first_id", "left")
     merged = merged.select(
         "key",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
