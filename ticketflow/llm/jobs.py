@@ -48,10 +48,10 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of each document by a lexicon learned from up to 8,000 labelled documents."""
+    """Toxicity of each document by a lexicon learned from all labelled documents that are not held out."""
     documents = read(spark, tables_dir, "documents")
     labels = read(spark, tables_dir, "labels").where(~_held_out(5, 0)).select("doc_id", "toxic")
-    lexicon = toxicity.learn(labelled_texts(documents, labels, 8000))
+    lexicon = toxicity.learn(labelled_texts(documents, labels))
     return toxicity.score(documents, lexicon).select("doc_id", _held_out(5, 0).alias("held_out"), "score", "predicted")
 
 
@@ -88,10 +88,10 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality of each document by a ranking learned from up to 8,000 labelled documents."""
+    """Quality of each document by a ranking learned from all labelled documents that are not held out."""
     documents = read(spark, tables_dir, "documents")
     labels = read(spark, tables_dir, "labels").where(~_held_out(3, 1)).select("doc_id", "quality")
-    ranking = quality.learn(labelled_texts(documents, labels, 8000))
+    ranking = quality.learn(labelled_texts(documents, labels))
     return quality.score(documents, ranking).select("doc_id", _held_out(3, 1).alias("held_out"), "score", "predicted")
 
 

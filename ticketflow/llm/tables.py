@@ -121,15 +121,14 @@ def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(salted, [key, "_salt"], "left").drop("_salt")
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Texts with their labels, for fitting a model: about ``most`` rows at most, drawn by a hash of ``doc_id``.
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All texts that have a label, with it, for fitting a model.
 
-    The draw is made among the labels, so its size is bounded before it meets
-    the documents, and no text is moved for the join.
+    Texts without one are sifted out ahead of the join, so they are not moved for it.
     """
-    share = min(1.0, most / max(1, labels.count()))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    return written(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled")
+    told = likely_among(labels, "doc_id")
+    texts = documents.select("doc_id", "text").where(told(F.col("doc_id").cast("long")))
+    return written(texts.join(labels, "doc_id"), "labelled")
 
 
 def components(links: DataFrame) -> DataFrame:

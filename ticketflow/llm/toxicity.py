@@ -31,6 +31,8 @@ UNSEEN = dict.fromkeys([0xAD, 0xFEFF, *range(0x300, 0x370), *range(0x200B, 0x201
 FOLD = str.maketrans(LOOKALIKES | SUBSTITUTES) | UNSEEN
 MARKS = re.compile(r"[\W_]+")
 SHORTEST, LONGEST = 4, 12
+#: Terms that a task counts before it passes the counts on.
+TERMS_HELD = 300_000
 
 
 def fold(text: str) -> str:
@@ -79,18 +81,24 @@ def rate(text: str | None, terms: ahocorasick.Automaton) -> float:
 def _labelled_terms(labelled: DataFrame) -> DataFrame:
     """By term: in how many clean and toxic texts it begins a word; the rows of term '' count the texts."""
 
+    def counts(texts: dict[bool, Counter]) -> pa.RecordBatch:
+        terms = sorted(texts[False].keys() | texts[True].keys())
+        columns = [pa.array(terms, pa.string()), *(pa.array([texts[k][t] for t in terms], pa.int64()) for k in (False, True))]
+        return pa.RecordBatch.from_arrays(columns, ["term", "clean", "toxic"])
+
     def count(batches):
         texts: dict[bool, Counter] = {False: Counter(), True: Counter()}
         for batch in batches:
+            if len(texts[False]) + len(texts[True]) > TERMS_HELD:
+                yield counts(texts)
+                texts = {False: Counter(), True: Counter()}
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 words = set(fold(text.as_py() or "").split())
                 begun = {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
                 texts[bool(toxic)].update(begun | {""})
-        terms = sorted(texts[False].keys() | texts[True].keys())
-        columns = [pa.array(terms), *(pa.array([texts[k][t] for t in terms], pa.int64()) for k in (False, True))]
-        yield pa.RecordBatch.from_arrays(columns, ["term", "clean", "toxic"])
+        yield counts(texts)
 
-    parts = labelled.select("text", "toxic").repartition(16).mapInArrow(count, "term string, clean long, toxic long")
+    parts = labelled.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long")
     return parts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
@@ -129,7 +137,7 @@ def harmless_phrases(labelled: DataFrame, terms: Iterable[str], least: int = 3)
 
 
 def learn(labelled: DataFrame, exceptions: Iterable[str] = (), least: float = 40.0) -> Lexicon:
-    """Lexicon and score curve from a bounded sample of rows ``text, toxic`` (0 or 1).
+    """Lexicon and score curve from rows ``text, toxic`` (0 or 1).
 
     A term enters if its surprise among toxic texts is at least ``least``; of terms
     that begin alike only the most telling one enters. ``exceptions`` are
@@ -142,12 +150,19 @@ def learn(labelled: DataFrame, exceptions: Iterable[str] = (), least: float = 40
     sizes = stats.where("term = ''").first()
     if not sizes or not sizes["toxic"] or not sizes["clean"]:
         return Lexicon({}, excused, 1.0, 10.0)
-    # The sample is bounded, and so are the terms that come to the driver.
-    lift = F.col("toxic") * float(sizes["clean"]) > 2 * F.col("clean") * float(sizes["toxic"])
-    seen = stats.where((F.col("toxic") >= 5) & lift & (F.col("term") != "")).toPandas()
-    seen["surprise"] = _surprise(seen.toxic.to_numpy(float), seen.clean.to_numpy(float), sizes["toxic"], sizes["clean"])
+    all_toxic, all_clean = sizes["toxic"], sizes["clean"]
+
+    def telling(parts):
+        for part in parts:
+            part["surprise"] = _surprise(part.toxic.to_numpy(float), part.clean.to_numpy(float), all_toxic, all_clean)
+            yield part[part.surprise >= least]
+
+    # Only terms fit for the lexicon come to the driver.
+    lift = F.col("toxic") * float(all_clean) > 2 * F.col("clean") * float(all_toxic)
+    seen = stats.where((F.col("toxic") >= 5) & lift & (F.col("term") != ""))
+    seen = seen.mapInPandas(telling, "term string, clean long, toxic long, surprise double").toPandas()
     weights: dict[str, float] = {}
-    for row in seen[seen.surprise >= least].sort_values("surprise", ascending=False, kind="stable").itertuples():
+    for row in seen.sort_values(["surprise", "term"], ascending=[False, True]).itertuples():
         kin = [t for t in weights if t.startswith(row.term) or row.term.startswith(t)]
         longer = [t for t in kin if row.surprise == weights[t] and row.term.startswith(t)]
         if not kin or longer:
@@ -158,20 +173,20 @@ def learn(labelled: DataFrame, exceptions: Iterable[str] = (), least: float = 40
     if weights:
         excused |= harmless_phrases(rows, weights)
     plain = Lexicon({t: float(ratio[t]) for t in weights}, excused)
-    rates = _rates(rows, plain, "toxic").toPandas()
-    slope, middle = _curve(rates["rate"].to_numpy(float), rates["toxic"].to_numpy(float))
+    rates = _rates(rows, plain, "toxic").groupBy(F.round("rate", 3).alias("rate"))
+    rates = rates.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas().sort_values("rate")
+    slope, middle = _curve(*(rates[c].to_numpy(float) for c in ("rate", "toxic", "clean")))
     return Lexicon(plain.weights, excused, slope, middle)
 
 
-def _curve(rates: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The rate that parts the labels with the fewest errors, and a steepness fit to its size."""
-    order = np.argsort(rates, kind="stable")
-    rates, labels = rates[order], labels[order]
-    errors = np.append(0, np.cumsum(labels)) + np.append(np.cumsum((1 - labels)[::-1])[::-1], 0)
+def _curve(rates: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
+    """The rate that parts the labels with the fewest errors, and a steepness fit to its size.
+
+    ``rates`` ascend; the others say how many texts of each label have that rate.
+    """
+    errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
     edges = np.append(np.insert((rates[1:] + rates[:-1]) / 2, 0, rates[0] - 1), rates[-1] + 1)
-    usable = np.insert(np.append(rates[1:] > rates[:-1], True), 0, True)
-    best = np.flatnonzero(usable & (errors == errors[usable].min()))
-    middle = max(float(np.median(edges[best])), 1e-3)
+    middle = max(float(np.median(edges[errors == errors.min()])), 1e-3)
     return 4 / middle, middle
 
 
