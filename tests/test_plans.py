@@ -37,3 +37,10 @@ def test_tickets_are_aggregated_before_the_owner_join(spark, data_dir):
     agg_on_plate = [i for i, line in enumerate(lines) if line.lstrip(" :+-").startswith("Aggregate [license_plate")]
     joins = [i for i, line in enumerate(lines) if "Join" in line]
     assert agg_on_plate and max(agg_on_plate) > min(joins)
+
+
+def test_large_shuffles_are_dealt_into_many_parts(spark, tmp_path):
+    spark.range(10).selectExpr("string(id) AS id", "'x' AS license_plate").write.parquet(f"{tmp_path}/tickets.parquet")
+    for job in (reports.dedupe_tickets, reports.latest_ticket_versions):
+        plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert ", 200)" in plan.split("hashpartitioning(")[1].split("\n")[0], plan
