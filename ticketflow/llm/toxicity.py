@@ -173,7 +173,7 @@ def learn(labelled: DataFrame, exceptions: Iterable[str] = (), least: float = 40
     if weights:
         excused |= harmless_phrases(rows, weights)
     plain = Lexicon({t: float(ratio[t]) for t in weights}, excused)
-    rates = _rates(rows, plain, "toxic").groupBy(F.round("rate", 3).alias("rate"))
+    rates = _rates(rows, plain, "toxic").groupBy("rate")
     rates = rates.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas().sort_values("rate")
     slope, middle = _curve(*(rates[c].to_numpy(float) for c in ("rate", "toxic", "clean")))
     return Lexicon(plain.weights, excused, slope, middle)
