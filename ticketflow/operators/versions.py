@@ -28,13 +28,13 @@ def latest_per_key(
     repeats included, when ``keep_null_keys`` is set.
     """
     cols = df.columns
-    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
-                      *[F.col(c) for c in cols])
+    # Each column travels once: the key beside the struct, the others in it, those of order_by first.
+    compared = [*order_by, *[c for c in cols if c != key and c not in order_by]]
     best = (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max(ranked).alias("_best"))
-        .select(*[F.col("_best")[c].alias(c) for c in cols])
+        .agg(F.max(F.struct(*compared)).alias("_best"))
+        .select(*[F.col(c) if c == key else F.col("_best")[c].alias(c) for c in cols])
     )
     if not keep_null_keys:
         return best
