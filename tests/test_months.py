@@ -29,3 +29,10 @@ def test_months_close_once(spark):
     late = [ticket("2022-03-09", "2022-05-01"), ticket("2021-01-09", "2022-05-02"), ticket("2022-05-09", "2022-05-10")]
     assert load(4, late) == [(2021, 1, 0, 0, 1), (2022, 3, 3, 120, 1)]
     assert spark.read.schema(months.PUBLISHED).parquet(f"{out}/published").count() == 1
+
+
+def test_closing_time_is_worked_out_once_per_ticket(spark):
+    arrivals = months.with_closing_time(spark.createDataFrame([], TICKETS), 30, dt.date(2024, 6, 30))
+    used = arrivals.where("loaded_at < closes_at").groupBy("closes_at", "event_month").count()
+    plan = used._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("last_day(") == 1 and plan.count("RLIKE") == 1

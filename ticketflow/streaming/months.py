@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketflow.functions.calendar import with_event_fields
+from ticketflow.functions.calendar import EVENT_COLUMNS, with_event_fields
 from ticketflow.functions.fees import fee
 from ticketflow.operators import quality
 from ticketflow.operators.quality import DEFAULT_AS_OF
@@ -21,12 +21,20 @@ def with_closing_time(tickets: DataFrame, grace_days: int, as_of: dt.date) -> Da
     """Add the calendar fields and ``closes_at``, when the ticket's month closes in UTC.
 
     Tickets that don't count, being invalid or without a readable time, close when they are loaded.
+    Each step is a one-row generator: a plain column would be worked out again, with all
+    it rests on, wherever it is used.
     """
+
+    def once(rows: DataFrame, **columns: Column) -> DataFrame:
+        kept = [c for c in rows.columns if c not in columns]
+        return rows.select(*kept, F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
     counts = quality.passes(quality.ticket_rules(as_of)) & F.col("event_time").isNotNull()
     month_end = F.last_day(F.make_date("event_year", "event_month", F.lit(1)))
     closes = F.timestamp_seconds(F.unix_date(F.date_add(month_end, 1 + grace_days)).cast("long") * 86400)
-    fields = with_event_fields(tickets).withColumn("counts", counts)
-    return fields.withColumn("closes_at", F.when(F.col("counts"), closes).otherwise(F.col("loaded_at")))
+    fields = with_event_fields(tickets)
+    fields = once(fields, **{c: F.col(c) for c in EVENT_COLUMNS})
+    return once(once(fields, counts=counts), closes_at=F.when(F.col("counts"), closes).otherwise(F.col("loaded_at")))
 
 
 def start_month_closing(
