@@ -3,6 +3,7 @@
 import pytest
 
 from ticketflow.plans import reports
+from ticketflow.sources import tables
 
 
 def plan(df) -> str:
@@ -44,3 +45,12 @@ def test_large_shuffles_are_dealt_into_many_parts(spark, tmp_path):
     for job in (reports.dedupe_tickets, reports.latest_ticket_versions):
         plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
         assert ", 200)" in plan.split("hashpartitioning(")[1].split("\n")[0], plan
+
+
+def test_a_task_reads_a_small_part_of_a_stored_table(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    fresh, own = spark.newSession(), spark.newSession()
+    own.conf.set(setting, "64m")
+    for session in (fresh, own):
+        tables.deal_finely(session)
+    assert int(fresh.conf.get(setting)) <= 16 << 20 and own.conf.get(setting) == "64m"
