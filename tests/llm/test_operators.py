@@ -166,6 +166,12 @@ def test_toxicity(spark):
     assert {r.predicted for r in toxicity.score(documents(spark, ODD), empty).collect()} == {0}
 
 
+def test_toxicity_counts_only_terms_that_can_enter(spark):
+    rows = [("grobnik rare" if i == 0 else "grobnik here", 1) for i in range(6)] + [(f"{i:04d}w grobnik", 0) for i in range(3)] + [(f"clean{i}", 0) for i in range(40)]
+    counted = toxicity._labelled_terms(spark.createDataFrame(rows, "text string, toxic int")).collect()
+    assert {r.term: (r.clean, r.toxic) for r in counted} == {**{"grobnik"[:n]: (3, 6) for n in range(4, 8)}, "here": (0, 5)}
+
+
 def test_toxicity_learns_harmless_phrases(spark):
     rows = [(f"{story(i, 50)} grobnik {story(i + 900, 9)}", 1) for i in range(120)]
     rows += [(f"{story(i, 50)} {'grobnik valley' if i < 210 else ''}", 0) for i in range(200, 320)]

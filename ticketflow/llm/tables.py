@@ -122,13 +122,22 @@ def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """All texts that have a label, with it, for fitting a model.
+    """All texts that have a label, with it, for fitting a model; ``labels`` has ``doc_id`` and a column that is mostly 0 or 1.
 
-    Texts without one are sifted out ahead of the join, so they are not moved for it.
+    Filters tell the labels where the texts lie, so that texts are not moved for them.
+    Ids for which the filters are wrong, and the few that cannot be told from those, go through a join.
     """
-    told = likely_among(labels, "doc_id")
-    texts = documents.select("doc_id", "text").where(told(F.col("doc_id").cast("long")))
-    return written(texts.join(labels, "doc_id"), "labelled")
+    label = next(c for c in labels.columns if c != "doc_id")
+    key = F.col("doc_id").cast("long")
+    some, positive = likely_among(labels, "doc_id"), likely_among(labels.where(F.col(label) == 1), "doc_id")
+    texts = documents.select("doc_id", "text").where(some(key))
+    told = positive(key).cast(labels.schema[label].dataType)
+    truth = labels.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"), F.max(label).alias("_label"))
+    checked = texts.select("doc_id", told.alias("_told")).join(truth, "doc_id", "left")
+    wrong = written(checked.where("_n IS NULL OR _n > 1 OR NOT _told <=> _label").select("doc_id"), "untold")
+    doubtful = likely_among(wrong, "doc_id")
+    joined = texts.where(doubtful(key)).join(labels, "doc_id").select("doc_id", "text", label)
+    return written(texts.where(~doubtful(key)).select("doc_id", "text", told.alias(label)).union(joined), "labelled")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketflow.llm.tables import likely_among, written
+
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁһαβεικνορτυχ", "abekmhopctyxijsdhabeikvoptux", strict=True))
 SUBSTITUTES = dict(zip("013457@$", "oieastas", strict=True))
@@ -33,6 +35,8 @@ MARKS = re.compile(r"[\W_]+")
 SHORTEST, LONGEST = 4, 12
 #: Terms that a task counts before it passes the counts on.
 TERMS_HELD = 300_000
+#: Toxic texts that must hold a term before it can enter the lexicon.
+LEAST_TOXIC = 5
 
 
 def fold(text: str) -> str:
@@ -78,28 +82,39 @@ def rate(text: str | None, terms: ahocorasick.Automaton) -> float:
     return 100 * total / (folded.count(" ") + 20)
 
 
-def _labelled_terms(labelled: DataFrame) -> DataFrame:
-    """By term: in how many clean and toxic texts it begins a word; the rows of term '' count the texts."""
+def _terms(texts: DataFrame) -> DataFrame:
+    """``term, texts``: in how many of the texts a term begins a word, in one or more rows per term."""
 
-    def counts(texts: dict[bool, Counter]) -> pa.RecordBatch:
-        terms = sorted(texts[False].keys() | texts[True].keys())
-        columns = [pa.array(terms, pa.string()), *(pa.array([texts[k][t] for t in terms], pa.int64()) for k in (False, True))]
-        return pa.RecordBatch.from_arrays(columns, ["term", "clean", "toxic"])
+    def counts(texts: Counter) -> pa.RecordBatch:
+        columns = [pa.array(texts.keys(), pa.string()), pa.array(texts.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["term", "texts"])
 
     def count(batches):
-        texts: dict[bool, Counter] = {False: Counter(), True: Counter()}
+        found: Counter = Counter()
         for batch in batches:
-            if len(texts[False]) + len(texts[True]) > TERMS_HELD:
-                yield counts(texts)
-                texts = {False: Counter(), True: Counter()}
-            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+            if len(found) > TERMS_HELD:
+                yield counts(found)
+                found = Counter()
+            for text in batch.column(0):
                 words = set(fold(text.as_py() or "").split())
-                begun = {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
-                texts[bool(toxic)].update(begun | {""})
-        yield counts(texts)
+                found.update({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
+        yield counts(found)
+
+    return texts.select("text").mapInArrow(count, "term string, texts long")
 
-    parts = labelled.select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long")
-    return parts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+def _labelled_terms(labelled: DataFrame) -> DataFrame:
+    """``term, clean, toxic``: in how many clean and toxic texts each term begins a word that could enter the lexicon.
+
+    Most words are rare. Terms of clean texts are sifted by those that enough toxic texts
+    hold, so that only their counts are moved.
+    """
+    toxic = _terms(labelled.where("toxic <> 0")).groupBy("term").agg(F.sum("texts").alias("toxic"))
+    toxic = written(toxic.where(F.col("toxic") >= LEAST_TOXIC), "toxic-terms")
+    shared = likely_among(toxic.select(F.xxhash64("term").alias("hash")), "hash")
+    clean = _terms(labelled.where("toxic = 0")).where(shared(F.xxhash64("term")))
+    clean = clean.groupBy("term").agg(F.sum("texts").alias("clean"))
+    return toxic.join(clean, "term", "left").select("term", F.coalesce("clean", F.lit(0)).alias("clean"), "toxic")
 
 
 def _surprise(toxic: np.ndarray, clean: np.ndarray, all_toxic: float, all_clean: float) -> np.ndarray:
@@ -119,14 +134,16 @@ def _surprise(toxic: np.ndarray, clean: np.ndarray, all_toxic: float, all_clean:
 
 def harmless_phrases(labelled: DataFrame, terms: Iterable[str], least: int = 3) -> set[str]:
     """Two-word phrases with one of the terms that stand in at least ``least`` clean texts and in no toxic one."""
-    begins = tuple(terms)
+    begins = frozenset(terms)
+    lengths = sorted({len(t) for t in begins})
 
     def pairs(batches):
         for batch in batches:
             found = []
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 words = fold(text.as_py() or "").split()
-                near = {f"{a} {b}" for a, b in pairwise(words) if a.startswith(begins) or b.startswith(begins)}
+                telling = {w for w in set(words) if any(w[:n] in begins for n in lengths)}
+                near = {f"{a} {b}" for a, b in pairwise(words) if a in telling or b in telling}
                 found += [(phrase, int(bool(toxic))) for phrase in near]
             columns = [pa.array([p for p, _ in found], pa.string()), pa.array([t for _, t in found], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["phrase", "toxic"])
@@ -146,9 +163,8 @@ def learn(labelled: DataFrame, exceptions: Iterable[str] = (), least: float = 40
     """
     rows = labelled.where("toxic is not null").select("text", "toxic")
     excused = frozenset(fold(x).strip() for x in exceptions)
-    stats = _labelled_terms(rows)
-    sizes = stats.where("term = ''").first()
-    if not sizes or not sizes["toxic"] or not sizes["clean"]:
+    sizes = rows.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") != 0).alias("toxic")).first()
+    if not sizes["toxic"] or not sizes["clean"]:
         return Lexicon({}, excused, 1.0, 10.0)
     all_toxic, all_clean = sizes["toxic"], sizes["clean"]
 
@@ -159,7 +175,7 @@ def learn(labelled: DataFrame, exceptions: Iterable[str] = (), least: float = 40
 
     # Only terms fit for the lexicon come to the driver.
     lift = F.col("toxic") * float(all_clean) > 2 * F.col("clean") * float(all_toxic)
-    seen = stats.where((F.col("toxic") >= 5) & lift & (F.col("term") != ""))
+    seen = _labelled_terms(rows).where(lift)
     seen = seen.mapInPandas(telling, "term string, clean long, toxic long, surprise double").toPandas()
     weights: dict[str, float] = {}
     for row in seen.sort_values(["surprise", "term"], ascending=[False, True]).itertuples():
