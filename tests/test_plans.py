@@ -2,6 +2,7 @@
 
 import pytest
 
+from ticketflow.operators import merge
 from ticketflow.plans import reports
 from ticketflow.sources import tables
 
@@ -47,6 +48,12 @@ def test_large_shuffles_are_dealt_into_many_parts(spark, tmp_path):
         assert ", 200)" in plan.split("hashpartitioning(")[1].split("\n")[0], plan
 
 
+def test_merged_tickets_are_dealt_into_many_parts(spark, data_dir):
+    tickets = tables.load_table(spark, f"{data_dir}/sf0.001", "tickets")
+    text = plan(merge.upsert_tickets(tickets, tickets.limit(5)))
+    assert "hashpartitioning(id" in text and ", 200)" in text.split("hashpartitioning(id")[1].split("\n")[0], text
+
+
 def test_a_task_reads_a_small_part_of_a_stored_table(spark):
     setting = "spark.sql.files.maxPartitionBytes"
     fresh, own = spark.newSession(), spark.newSession()
