@@ -46,6 +46,25 @@ def test_refreshed_answers_equal_a_full_run(spark, data_dir):
     assert group_values(upkeep.read_totals(spark, f"{out}/t", 3)) == group_values(report.totals(now, people, autos))
 
 
+def test_tickets_that_did_not_land_are_not_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def tickets(ids, day):
+        at = dt.datetime(2024, 1, day)
+        return session.createDataFrame([(i, "P", "O", 5, False, 30, "2023-01-01", False, f"{day}.json", at) for i in ids], TICKETS)
+
+    stored = tickets([None, *map(str, range(5000))], 2)
+    # Of the landed ones 10 are corrections, 10 are older than what is stored and 10 are new.
+    landed = tickets([None, *map(str, range(10)), *map(str, range(5000, 5010))], 3).union(tickets(map(str, range(10, 20)), 1))
+    kept = {r.id for r in report.may_have_landed(stored, landed).collect()} - {None}
+    assert {str(i) for i in range(20)} <= kept and len(kept) < 40
+    changes = report.ticket_changes(stored, landed)
+    assert "SortMergeJoin" not in changes._jdf.queryExecution().executedPlan().toString()
+    expected = [(-1, str(i), "2.json") for i in range(10)] + [(1, str(i), "3.json") for i in [*range(10), *range(5000, 5010)]]
+    assert values(changes.select("change", "id", "source_file")) == sorted(expected, key=repr)
+
+
 def test_profile_by_days(spark, data_dir):
     tickets = load_table(spark, f"{data_dir}/sf0.001", "tickets")
     middle = dt.datetime(2022, 6, 1, tzinfo=UTC)

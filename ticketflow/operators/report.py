@@ -55,21 +55,40 @@ GROUP = ["question", "id", "first_name", "last_name", "year", "month"]
 NAMED = {"top_officer": 1, "top_months": 3, "top_payers": 10}
 
 
+#: Bits that landed ids are hashed to. A row holds 64 of them, so every task can get them all.
+ID_BITS = 1 << 25
+
+
+def may_have_landed(tickets: DataFrame, landed: DataFrame) -> DataFrame:
+    """The tickets whose id is in ``landed``, and a few others whose id falls on the same bit.
+
+    However many ids landed, their bits fill at most half a million rows. Every task gets
+    these and sifts the tickets it reads, so tickets of other ids are not shuffled.
+    """
+    place = f"(xxhash64(id) & {ID_BITS - 1})"
+    word, bit = F.expr(f"shiftright({place}, 6)"), F.expr(f"shiftleft(1L, CAST({place} & 63 AS INT))")
+    words = landed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    found = tickets.withColumn("_word", word).join(F.broadcast(words), "_word")
+    return found.where(F.col("_bits").bitwiseAND(bit) != 0).select(*tickets.columns)
+
+
 def ticket_changes(tickets: DataFrame, landed: DataFrame) -> DataFrame:
     """What landed tickets change: superseded versions with ``change`` -1, new latest versions with +1.
 
-    Only ids in ``landed`` are looked up in ``tickets``, and one aggregate per id finds
-    both versions. Landed tickets that are no later than the stored version change nothing.
+    One aggregate per id finds both versions. An id that did not land has the same version
+    before and after, as have landed tickets that are no later than the stored version;
+    these change nothing.
     """
     new = landed.where("id IS NOT NULL").select(*TICKET_COLUMNS, F.lit(True).alias("_landed"))
-    old = tickets.select(*TICKET_COLUMNS, F.lit(False).alias("_landed")).join(new.select("id").distinct(), "id", "left_semi")
-    version = F.struct(F.col("loaded_at").alias("_at"), F.col("source_file").alias("_file"), *TICKET_COLUMNS)
-    both = old.select(*new.columns).union(new).groupBy("id").agg(
+    old = may_have_landed(tickets.where("id IS NOT NULL"), new).select(*TICKET_COLUMNS, F.lit(False).alias("_landed"))
+    # The id stands beside the versions; those are compared by load time and file first.
+    version = F.struct("loaded_at", "source_file", *[c for c in TICKET_COLUMNS if c not in ("id", "loaded_at", "source_file")])
+    both = old.union(new).groupBy("id").agg(
         F.max(F.when(~F.col("_landed"), version)).alias("before"), F.max(version).alias("after")
     )
     signed = [F.struct(F.lit(sign).alias("change"), F.col(side).alias("ticket")) for sign, side in ((-1, "before"), (1, "after"))]
-    changed = both.where("NOT before <=> after").select(F.inline(F.array(*signed))).where("ticket IS NOT NULL")
-    return changed.select("change", *[f"ticket.{c}" for c in TICKET_COLUMNS])
+    changed = both.where("NOT before <=> after").select("id", F.inline(F.array(*signed))).where("ticket IS NOT NULL")
+    return changed.select("change", *["id" if c == "id" else f"ticket.{c}" for c in TICKET_COLUMNS])
 
 
 def totals(valid: DataFrame, people: DataFrame, automobiles: DataFrame) -> DataFrame:
