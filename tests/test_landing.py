@@ -9,6 +9,7 @@ import xml.etree.ElementTree as ET
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ticketflow.plans import ingest
 from ticketflow.sources import landing
@@ -65,6 +66,18 @@ def made_up(spark):
     return landing_df(spark, rows)
 
 
+def test_files_stored_together_are_parsed_in_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(f"{i}_speeding_tickets_{i}.json", T0, TICKETS_OK) for i in range(40)]
+    landing_df(session, rows).coalesce(1).write.parquet(f"{tmp_path}/landed")
+    files = session.read.parquet(f"{tmp_path}/landed")
+    for threshold in ("10m", "-1"):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        tickets = landing.landed_tickets(files).withColumn("task", F.spark_partition_id()).collect()
+        assert len(tickets) == 120 and len({t.task for t in tickets}) > 4
+
+
 def test_globs():
     assert re.match(glob_regex("*speeding_tickets_*.json"), "x_speeding_tickets_1.json")
     assert not re.match(glob_regex("*speeding_tickets_*.json"), "x_speeding_tickets_1.json.part")

@@ -74,14 +74,18 @@ def first_deliveries(landing: DataFrame) -> DataFrame:
     on names and times only, then joined back to pick the body, so large bodies
     are not dragged through the aggregate; the (name, time) side is small and
     adaptive execution broadcasts it when its measured size allows.
+
+    The files are dealt out by name, because bodies are parsed where they lie
+    and stored ones often lie together: one task may read thousands of them.
     """
     firsts = landing.groupBy(F.col("file_name").alias("_name")).agg(
         F.min("arrived_at").alias("first_arrived_at"), F.count(F.lit(1)).alias("deliveries")
     )
-    # (file_name, arrived_at) identifies a delivery, so each name joins exactly once.
-    joined = landing.join(
+    # (file_name, arrived_at) identifies a delivery, so each name joins exactly once. The times are
+    # not compared with "=", which would make them a key of the join and deal the bodies out again.
+    joined = landing.repartition("file_name").join(
         firsts,
-        (F.col("file_name") == F.col("_name")) & (F.col("arrived_at") == F.col("first_arrived_at")),
+        (F.col("file_name") == F.col("_name")) & (F.col("arrived_at") <= F.col("first_arrived_at")),
     )
     return joined.select("file_name", "first_arrived_at", "deliveries", "body")
 
